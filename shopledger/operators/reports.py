@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.functions.columns import city_label, money, report_name
+from shopledger.functions.columns import city_label, display_name, money, report_name
 from shopledger.functions.parsing import date_from_text
 from shopledger.schemas import MONEY_TYPE, OPEN_OR_CANCELLED, UNKNOWN_CITY
 
@@ -256,3 +256,15 @@ def reconcile_report_totals(customers: DataFrame, orders: DataFrame,
         & ((F.col("city_total") + F.col("orphan_completed_total")) == F.col("completed_total")),
         F.lit(False)))
 
+
+
+def display_names(customers: DataFrame) -> DataFrame:
+    """(id, display_name): name parts joined by single spaces, NULL and empty parts left out."""
+    return customers.select("id", display_name().alias("display_name"))
+
+
+def namesakes(customers: DataFrame, unknown_city: str = UNKNOWN_CITY) -> DataFrame:
+    """(name, city, customers) for report names and city labels held by two or more customers."""
+    labelled = customers.select("id", report_name().alias("name"), city_label("city", unknown_city).alias("city"))
+    return (labelled.groupBy("name", "city").agg(F.count("id").alias("customers"))
+            .where(F.col("customers") > 1))

@@ -78,3 +78,23 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of report totals and whether they balance."""
     d = ShopData(spark, data_dir)
     return reports.reconcile_report_totals(d.customers(), d.orders())
+
+
+def display_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's display name from the parts that are present."""
+    return reports.display_names(ShopData(spark, data_dir).customers())
+
+
+def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report names and city labels shared by two or more customers."""
+    return reports.namesakes(ShopData(spark, data_dir).customers())
+
+
+def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored customer row, copies included, read under the fixed schema."""
+    return ShopData(spark, data_dir).raw("shop_customers")
+
+
+def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored order row, copies included, read under the fixed schema."""
+    return ShopData(spark, data_dir).raw("shop_orders")
