@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import quality
 from shopledger.schemas import DEFAULT_CLOCK, FEEDS
+from shopledger.session import scratch_folder
 from shopledger.sources.tables import ShopData
 
 
@@ -67,10 +68,20 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_batch(d.feed("customer_batch"), d.feed("order_batch"), d.customers())
 
 
-def quarantine_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order row with the rules it breaks."""
+def quarantine_order_batch(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Split raw orders into a load area and a quarantine area; return (seq, accepted, rules).
+
+    Rows are judged once and written in one pass, partitioned by area:
+    ``<out_root>/area=load`` holds loadable rows with their typed values,
+    ``<out_root>/area=quarantine`` the other rows with the rules they break.
+    """
+    out_root = out_root or scratch_folder(spark, "order-quarantine")
     d = ShopData(spark, data_dir)
-    return quality.quarantine_order_batch(d.feed("order_batch"), d.customers())
+    ruled = quality.order_batch_rules(d.feed("order_batch"), d.customers())
+    area = F.when(F.size("rules") == 0, F.lit("load")).otherwise(F.lit("quarantine")).alias("area")
+    ruled.select("*", area).write.mode("errorifexists").partitionBy("area").parquet(out_root)
+    stored = spark.read.parquet(out_root)
+    return stored.select("seq", (F.col("area") == "load").alias("accepted"), "rules")
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +91,23 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                      d.feed("order_requests"), d.feed("signup_batch"), d.customers())
 
 
-def drop_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies of landing rows per feed."""
+def drop_redelivered_rows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write each landing feed without redelivered copies; count rows read, kept and removed.
+
+    ``<out_root>/<feed>`` receives one row per seq.
+    """
+    out_root = out_root or scratch_folder(spark, "distinct-feeds")
     d = ShopData(spark, data_dir)
-    return quality.redelivery_counts({f: d.raw(f) for f in FEEDS})
+    for feed in FEEDS:
+        d.feed(feed).write.mode("errorifexists").parquet(f"{out_root}/{feed}")
+    counts = [d.raw(f).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f).alias("feed"), "rows")
+              .join(spark.read.parquet(f"{out_root}/{f}").agg(F.count(F.lit(1)).alias("distinct_rows"))
+                    .select(F.lit(f).alias("feed"), "distinct_rows"), "feed")
+              for f in FEEDS]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.withColumn("removed", F.col("rows") - F.col("distinct_rows"))
 
 
 def repeated_signups(spark: SparkSession, data_dir: str) -> DataFrame:
