@@ -77,7 +77,8 @@ def add_orders(order_requests: DataFrame, customers: DataFrame, start_after: int
     return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"))
 
 
-def onboard_customers(signups: DataFrame, customer_after: int, order_after: int, clock: Column) -> LoadResult:
+def onboard_customers(signups: DataFrame, customer_after: int, order_after: int, clock: Column,
+                      order_by: list[str] | None = None) -> LoadResult:
     """A new customer and a first pending order per valid sign-up.
 
     Both halves are checked before either is numbered.  Sign-ups are
@@ -88,10 +89,12 @@ def onboard_customers(signups: DataFrame, customer_after: int, order_after: int,
     """
     ruled = Q.signup_rules(signups)
     good = ruled.where(F.size("rules") == 0)
-    rows = good.select("seq", *_stored_names(good), F.col("amount_value").alias("amount"))
-    numbered = number_rows(rows, ["seq"], 0, id_col="position")
+    keys = order_by or ["seq"]
+    extra = [k for k in keys if k != "seq"]
+    rows = good.select("seq", *extra, *_stored_names(good), F.col("amount_value").alias("amount"))
+    numbered = number_rows(rows, keys, 0, id_col="position")
     accepted = numbered.select(
-        "seq",
+        "seq", *extra,
         (F.col("position") + F.lit(customer_after)).alias("customer_id"),
         (F.col("position") + F.lit(order_after)).alias("order_id"),
         *NAME_COLUMNS, "amount",

@@ -17,4 +17,5 @@ def sql_restatements() -> dict[str, str]:
     Keyed by job name; each statement reads the tables as views under their
     table names.  Tests compare every job with its statement.
     """
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    found = sorted(_HERE.glob("*.sql")) + sorted(_HERE.parent.joinpath("streaming").glob("*.sql"))
+    return {p.stem: p.read_text() for p in found}

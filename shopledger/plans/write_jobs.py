@@ -187,10 +187,12 @@ def new_order_notices(spark: SparkSession, data_dir: str, store_root: str | None
     return ingest.new_order_notices(added, store.customers())
 
 
-def onboard_signups(spark: SparkSession, store: TableStore, signups: DataFrame,
-                    clock: str = DEFAULT_CLOCK) -> DataFrame:
+def onboard_signups(spark: SparkSession, store: TableStore, signups: DataFrame, clock: str = DEFAULT_CLOCK,
+                    order_by: list[str] | None = None, feed_name: str | None = None) -> DataFrame:
+    """Onboard sign-ups, numbered in ``order_by`` order; with ``feed_name``, record their drops."""
     snap = store.snapshot()
-    result = ingest.onboard_customers(signups, snap.customer_high, snap.order_high, clock_column(clock))
+    result = ingest.onboard_customers(signups, snap.customer_high, snap.order_high, clock_column(clock),
+                                      order_by=order_by or ["seq"])
     rf, receipt = _side(spark, store, "receipts/signup_batch", result.accepted)
     xf = _write_side(store, "rejected/signup_batch", result.rejected)
     new_customers, new_orders = ingest.signup_tables(receipt)
@@ -198,8 +200,9 @@ def onboard_signups(spark: SparkSession, store: TableStore, signups: DataFrame,
     cf = store.write_folder("customers", new_customers)
     of = store.write_folder("orders", new_orders)
     highs = receipt.agg(F.max("customer_id"), F.max("order_id")).first()
+    drops = {feed_name: _drop_ids(signups)} if feed_name else None
     store.commit(append={"customers": [cf], "orders": [of]}, customer_high=highs[0], order_high=highs[1],
-                 sides={"receipts/signup_batch": [rf], "rejected/signup_batch": [xf]},
+                 drops=drops, sides={"receipts/signup_batch": [rf], "rejected/signup_batch": [xf]},
                  note="onboard sign-ups", base=snap)
     return receipt
 

@@ -1,0 +1,24 @@
+"""Landing a feed's drops into a folder, the way an upstream system delivers them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_groups(feed: DataFrame, order_col: str, groups: int) -> list[tuple]:
+    """Split the distinct values of ``order_col`` into ``groups`` consecutive ranges (lo, hi).
+
+    Only the distinct drop numbers reach the driver, one per daily drop.
+    """
+    values = sorted(r[0] for r in feed.select(order_col).distinct().collect() if r[0] is not None)
+    if not values:
+        return []
+    size = max(1, -(-len(values) // groups))
+    return [(values[i], values[min(i + size, len(values)) - 1]) for i in range(0, len(values), size)]
+
+
+def land(feed: DataFrame, landing_dir: str, order_col: str, lo, hi) -> None:
+    """Append the rows with lo <= order_col <= hi to the landing folder as new files."""
+    part = feed.where(F.col(order_col).between(F.lit(lo), F.lit(hi)))
+    part.write.mode("append").parquet(landing_dir)
