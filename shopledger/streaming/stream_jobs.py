@@ -12,11 +12,8 @@ from shopledger.operators import reports
 from shopledger.plans import write_jobs
 from shopledger.schemas import (CUSTOMER_BATCH, CUSTOMER_DELETIONS, DEFAULT_CLOCK, MONEY_TYPE, ORDER_BATCH,
                                 ORDER_REQUESTS, SIGNUP_BATCH)
-from shopledger.session import scratch_folder
 from shopledger.sources.report_table import ReportTable
 from shopledger.sources.store import TableStore
-from shopledger.sources.tables import ShopData
-from shopledger.streaming.landing import drop_groups, land
 
 
 def _read_landing(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
@@ -90,65 +87,9 @@ class OrderIngest:
         return _start(_read_landing(self.spark, landing_dir, ORDER_BATCH), self.apply, checkpoint)
 
 
-def run_landed_stream(spark: SparkSession, feed: DataFrame, order_col: str, start, landing_dir: str,
-                      checkpoint: str, groups: int = 4, stop_after_groups: int | None = None) -> None:
-    """Land a feed group by group and let a stream keep up after each group.
-
-    ``start(landing_dir, checkpoint)`` starts the streaming query.  Stopping
-    after some groups and calling again with the same folders resumes the
-    query from its checkpoint.
-    """
-    spans = drop_groups(feed, order_col, groups)
-    if stop_after_groups is not None:
-        spans = spans[:stop_after_groups]
-    if not spans:
-        return
-    # The file source needs its folder to exist before the query starts.
-    _land_once(spark, feed, landing_dir, order_col, *spans[0])
-    query = start(landing_dir, checkpoint)
-    try:
-        for lo, hi in spans:
-            _land_once(spark, feed, landing_dir, order_col, lo, hi)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def _land_once(spark: SparkSession, feed: DataFrame, landing_dir: str, order_col: str, lo, hi) -> None:
-    if not _landed(spark, landing_dir, order_col, lo, hi):
-        land(feed, landing_dir, order_col, lo, hi)
-
-
-def _landed(spark: SparkSession, landing_dir: str, order_col: str, lo, hi) -> bool:
-    from shopledger.session import path_exists
-    if not path_exists(spark, landing_dir):
-        return False
-    return not spark.read.parquet(landing_dir).where(F.col(order_col).between(F.lit(lo), F.lit(hi))).isEmpty()
-
-
-def _order_stream(spark: SparkSession, data_dir: str, work: str | None, groups: int) -> OrderIngest:
-    work = work or scratch_folder(spark, "order-stream")
-    store = write_jobs.open_store(spark, data_dir, f"{work}/store")
-    job = OrderIngest(spark, store, f"{work}/reports")
-    feed = ShopData(spark, data_dir).feed("order_batch")
-    run_landed_stream(spark, feed, "batch_id", job.start, f"{work}/landing", f"{work}/checkpoint", groups)
-    return job
-
-
-def stream_order_ingest(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4) -> DataFrame:
-    """Raw-order drops loaded as they land; the rows appended over the whole stream."""
-    job = _order_stream(spark, data_dir, work, groups)
-    return write_jobs.committed_receipts(job.store, "order_batch", write_jobs.ORDER_RECEIPT)
-
-
-def stream_status_report(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4) -> DataFrame:
-    """The status report kept current while raw-order drops stream in."""
-    return _order_stream(spark, data_dir, work, groups).status_table.read()
-
-
-def stream_city_report(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4) -> DataFrame:
-    """The city report kept current while raw-order drops stream in."""
-    return _order_stream(spark, data_dir, work, groups).city_table.read()
+def order_receipts(store: TableStore) -> DataFrame:
+    """Rows appended by every committed order drop of the stream."""
+    return write_jobs.committed_receipts(store, "order_batch", write_jobs.ORDER_RECEIPT)
 
 
 # ---------------------------------------------------------------------------
@@ -159,22 +100,20 @@ CUSTOMER_RECEIPT = ("seq bigint, batch_id bigint, id bigint, first_name string,
                     "last_name string, city string, created_at timestamp_ntz")
 
 
-def stream_customer_load(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4,
-                         clock: str = DEFAULT_CLOCK) -> DataFrame:
-    """Customer drops loaded as they land, with consecutive ids across the stream."""
-    work = work or scratch_folder(spark, "customer-stream")
-    store = write_jobs.open_store(spark, data_dir, f"{work}/store")
+def start_customer_load(spark: SparkSession, store: TableStore, landing_dir: str, checkpoint: str,
+                        clock: str = DEFAULT_CLOCK) -> StreamingQuery:
+    """Load customer drops as they land, all-or-nothing per drop, ids consecutive across the stream."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         feed = batch.dropDuplicates(["seq"])
         if not feed.join(store.committed_drops("customer_batch"), "batch_id", "left_anti").isEmpty():
             write_jobs.load_customer_drops(spark, store, feed, clock)
 
-    def start(landing: str, checkpoint: str) -> StreamingQuery:
-        return _start(_read_landing(spark, landing, CUSTOMER_BATCH), apply, checkpoint)
+    return _start(_read_landing(spark, landing_dir, CUSTOMER_BATCH), apply, checkpoint)
+
 
-    feed = ShopData(spark, data_dir).feed("customer_batch")
-    run_landed_stream(spark, feed, "batch_id", start, f"{work}/landing", f"{work}/checkpoint", groups)
+def customer_receipts(store: TableStore) -> DataFrame:
+    """Rows appended by every committed customer drop."""
     return write_jobs.committed_receipts(store, "customer_batch", CUSTOMER_RECEIPT)
 
 
@@ -183,11 +122,12 @@ SIGNUP_RECEIPT = ("seq bigint, batch_id bigint, customer_id bigint, order_id big
                   "order_date date, created_at timestamp_ntz")
 
 
-def stream_signup_onboarding(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4,
-                             clock: str = DEFAULT_CLOCK) -> DataFrame:
-    """Sign-ups onboarded as their drops land: a customer and a first order for each valid one."""
-    work = work or scratch_folder(spark, "signup-stream")
-    store = write_jobs.open_store(spark, data_dir, f"{work}/store")
+def start_signup_onboarding(spark: SparkSession, store: TableStore, landing_dir: str, checkpoint: str,
+                            clock: str = DEFAULT_CLOCK) -> StreamingQuery:
+    """Onboard sign-ups as their drops land: a customer and a first order for each valid one.
+
+    Ids continue across micro-batches in (batch_id, seq) order.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         feed = batch.dropDuplicates(["seq"]).join(store.committed_drops("signup_batch"), "batch_id", "left_anti")
@@ -195,11 +135,11 @@ def stream_signup_onboarding(spark: SparkSession, data_dir: str, work: str | Non
             return
         write_jobs.onboard_signups(spark, store, feed, clock, order_by=["batch_id", "seq"], feed_name="signup_batch")
 
-    def start(landing: str, checkpoint: str) -> StreamingQuery:
-        return _start(_read_landing(spark, landing, SIGNUP_BATCH), apply, checkpoint)
+    return _start(_read_landing(spark, landing_dir, SIGNUP_BATCH), apply, checkpoint)
+
 
-    feed = ShopData(spark, data_dir).feed("signup_batch")
-    run_landed_stream(spark, feed, "batch_id", start, f"{work}/landing", f"{work}/checkpoint", groups)
+def signup_receipts(store: TableStore) -> DataFrame:
+    """(seq, customer_id, order_id, amount, status, order_date) for every onboarded sign-up."""
     return store.side("receipts/signup_batch", SIGNUP_RECEIPT).select(
         "seq", "customer_id", "order_id", "amount", "status", "order_date")
 
@@ -211,27 +151,23 @@ def stream_signup_onboarding(spark: SparkSession, data_dir: str, work: str | Non
 DELETION_REPORT = "customer_id bigint, found boolean, orders_deleted bigint"
 
 
-def stream_deletion_cascade(spark: SparkSession, data_dir: str, work: str | None = None,
-                            groups: int = 4) -> DataFrame:
-    """Deletion requests applied as they arrive, in request-time order, to both tables together."""
-    work = work or scratch_folder(spark, "deletion-stream")
-    store = write_jobs.open_store(spark, data_dir, f"{work}/store")
+def start_deletion_cascade(spark: SparkSession, store: TableStore, landing_dir: str,
+                           checkpoint: str) -> StreamingQuery:
+    """Apply deletion requests as they land, removing each customer and their orders together."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
         # Requests already reported were applied by an earlier micro-batch: a
         # repeated request deletes nothing more.
-        done = store.side("receipts/customer_deletions", DELETION_REPORT).select("customer_id")
-        fresh = batch.join(done, "customer_id", "left_anti")
-        write_jobs.delete_customers(spark, store, fresh)
+        done = deletion_report(store).select("customer_id")
+        write_jobs.delete_customers(spark, store, batch.join(done, "customer_id", "left_anti"))
 
-    def start(landing: str, checkpoint: str) -> StreamingQuery:
-        return _start(_read_landing(spark, landing, CUSTOMER_DELETIONS), apply, checkpoint)
+    return _start(_read_landing(spark, landing_dir, CUSTOMER_DELETIONS), apply, checkpoint)
 
-    # Requests land grouped by the day they were made, in request-time order.
-    feed = ShopData(spark, data_dir).raw("customer_deletions").withColumn("request_day", F.to_date("requested_at"))
-    run_landed_stream(spark, feed, "request_day", start, f"{work}/landing", f"{work}/checkpoint", groups)
+
+def deletion_report(store: TableStore) -> DataFrame:
+    """(customer_id, found, orders_deleted) for every customer deleted so far."""
     return store.side("receipts/customer_deletions", DELETION_REPORT)
 
 
@@ -252,18 +188,14 @@ def dedupe_requests(stream: DataFrame, delay: str = "30 days") -> DataFrame:
     return timed.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["seq"]).select(*columns)
 
 
-def stream_request_dedup(spark: SparkSession, data_dir: str, work: str | None = None, groups: int = 4) -> DataFrame:
-    """Order requests from a stream, each distinct seq exactly once, written to a Parquet sink."""
-    work = work or scratch_folder(spark, "request-stream")
-    out = f"{work}/requests"
+def start_request_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Write each distinct order request once to a Parquet sink, as requests land."""
+    deduped = dedupe_requests(_read_landing(spark, landing_dir, ORDER_REQUESTS))
+    return (deduped.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
 
-    def start(landing: str, checkpoint: str) -> StreamingQuery:
-        deduped = dedupe_requests(_read_landing(spark, landing, ORDER_REQUESTS))
-        return (deduped.writeStream.format("parquet").option("path", out)
-                .option("checkpointLocation", checkpoint).outputMode("append").start())
 
-    feed = ShopData(spark, data_dir).raw("order_requests")
-    run_landed_stream(spark, feed, "batch_id", start, f"{work}/landing", f"{work}/checkpoint", groups)
+def read_requests(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(ORDER_REQUESTS).parquet(out)
 
 
@@ -286,18 +218,16 @@ def daily_revenue_with_watermark(stream: DataFrame, lag_days: int = 7) -> DataFr
             .select(F.to_date(F.col("window.start")).alias("order_date"), "orders", "revenue"))
 
 
-def stream_daily_revenue_late_rows(spark: SparkSession, data_dir: str, work: str | None = None,
-                                   groups: int = 4, lag_days: int = 7) -> DataFrame:
-    """Daily revenue by order date over the raw-order stream; days close after the watermark."""
-    work = work or scratch_folder(spark, "daily-stream")
-    out = f"{work}/daily"
+DAILY = "order_date date, orders bigint, revenue decimal(20,2)"
+
 
-    def start(landing: str, checkpoint: str) -> StreamingQuery:
-        daily = daily_revenue_with_watermark(_read_landing(spark, landing, ORDER_BATCH), lag_days)
-        return (daily.writeStream.format("parquet").option("path", out)
-                .option("checkpointLocation", checkpoint).outputMode("append").start())
+def start_daily_revenue(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
+                        lag_days: int = 7) -> StreamingQuery:
+    """Write each closed day's revenue once to a Parquet sink, as raw orders land."""
+    daily = daily_revenue_with_watermark(_read_landing(spark, landing_dir, ORDER_BATCH), lag_days)
+    return (daily.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
 
-    feed = ShopData(spark, data_dir).feed("order_batch")
-    run_landed_stream(spark, feed, "batch_id", start, f"{work}/landing", f"{work}/checkpoint", groups)
-    return spark.read.schema("order_date date, orders bigint, revenue decimal(20,2)").parquet(out)
 
+def read_daily(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(DAILY).parquet(out)

@@ -16,8 +16,8 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 STORAGE_JOBS = [
-    "orders_by_month", "revenue_between_partitioned", "append_orders_by_month", "jdbc_export_tables",
-    "jdbc_import_orders", "revenue_view_sql", "incremental_customer_revenue",
+    "orders_by_month", "revenue_between_partitioned", "append_orders_by_month", "revenue_view_sql",
+    "incremental_customer_revenue",
 ]
 
 
@@ -78,6 +78,15 @@ def test_view_reflects_later_appends(spark, small_dir, scratch):
     assert after.revenue - before.revenue == __import__("decimal").Decimal("12.34")
 
 
+def test_export_then_import_orders(spark, odd_dir):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    back = storage_jobs.jdbc_export_tables(spark, odd_dir, url, partitions=3)
+    expected = ShopData(spark, odd_dir).orders()
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+    again = storage_jobs.jdbc_import_orders(spark, url, partitions=5)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_customers_round_trip_through_database(spark, odd_dir):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     d = ShopData(spark, odd_dir)

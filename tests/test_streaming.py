@@ -7,56 +7,116 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopledger.plans import sql_restatements
-from shopledger.streaming import stream_jobs
+from shopledger.plans import write_jobs
+from shopledger.sources.tables import ShopData
+from shopledger.streaming import stream_jobs as S
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.oracle import assert_same_rows, rows_of_spark
+
+
+def deliver(spark, feed, key, start, work, parts=3, stop_after=None):
+    """Land a feed in ``parts`` ordered slices of ``key``, letting the stream catch up after each."""
+    values = sorted(r[0] for r in feed.select(key).distinct().collect())
+    size = -(-len(values) // parts)
+    slices = [(values[i], values[min(i + size, len(values)) - 1]) for i in range(0, len(values), size)]
+    landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
+    done = set()
+    if os.path.exists(f"{work}/delivered"):
+        done = set(open(f"{work}/delivered").read().split())
+    query = None
+    try:
+        for i, (lo, hi) in enumerate(slices[:stop_after] if stop_after else slices):
+            if str(i) not in done:
+                feed.where(F.col(key).between(lo, hi)).write.mode("append").parquet(landing)
+                with open(f"{work}/delivered", "a") as marks:
+                    marks.write(f"{i}\n")
+            if query is None:
+                query = start(landing, checkpoint)
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
 
 
-def _same(df, name, folder):
-    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), sql_restatements()[name]))
+def _same_as_batch_load(spark, receipts, folder, scratch):
+    batch = write_jobs.load_orders(spark, folder, f"{scratch}/batch-store")
+    assert_same_rows(rows_of_spark(receipts), rows_of_spark(batch))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_order_stream_with_reports(spark, scale, scratch):
+def test_order_stream_matches_batch_load(spark, scale, scratch):
     folder = os.path.join(data_root(), scale)
-    job = stream_jobs._order_stream(spark, folder, f"{scratch}/work", groups=3)
-    _same(stream_jobs.write_jobs.committed_receipts(job.store, "order_batch", stream_jobs.write_jobs.ORDER_RECEIPT),
-          "stream_order_ingest", folder)
-    _same(job.status_table.read(), "stream_status_report", folder)
-    _same(job.city_table.read(), "stream_city_report", folder)
+    store = write_jobs.open_store(spark, folder, f"{scratch}/store")
+    job = S.OrderIngest(spark, store, f"{scratch}/reports")
+    deliver(spark, ShopData(spark, folder).feed("order_batch"), "batch_id", job.start, scratch)
+    _same_as_batch_load(spark, S.order_receipts(store), folder, scratch)
+    assert_same_rows(rows_of_spark(job.status_table.read()),
+                     rows_of_spark(_batch_status(spark, store)))
+
+
+def _batch_status(spark, store):
+    from shopledger.operators import reports
+    return reports.status_report(store.orders())
 
 
 def test_order_stream_restart_changes_nothing(spark, small_dir, scratch):
-    work = f"{scratch}/work"
-    feed = stream_jobs.ShopData(spark, small_dir).feed("order_batch")
-    store = stream_jobs.write_jobs.open_store(spark, small_dir, f"{work}/store")
-    job = stream_jobs.OrderIngest(spark, store, f"{work}/reports")
-    # First run stops after two of five landing groups.
-    stream_jobs.run_landed_stream(spark, feed, "batch_id", job.start, f"{work}/landing", f"{work}/checkpoint",
-                                  groups=5, stop_after_groups=2)
+    feed = ShopData(spark, small_dir).feed("order_batch")
+    store = write_jobs.open_store(spark, small_dir, f"{scratch}/store")
+    job = S.OrderIngest(spark, store, f"{scratch}/reports")
+    deliver(spark, feed, "batch_id", job.start, scratch, parts=5, stop_after=2)
     partial = store.orders().count()
-    stream_jobs.run_landed_stream(spark, feed, "batch_id", job.start, f"{work}/landing", f"{work}/checkpoint",
-                                  groups=5)
+    # Restart from the same checkpoint: the rest of the drops arrive.
+    deliver(spark, feed, "batch_id", job.start, scratch, parts=5)
     assert store.orders().count() > partial
-    receipts = stream_jobs.write_jobs.committed_receipts(store, "order_batch", stream_jobs.write_jobs.ORDER_RECEIPT)
-    _same(receipts, "stream_order_ingest", small_dir)
-    _same(job.status_table.read(), "stream_status_report", small_dir)
+    _same_as_batch_load(spark, S.order_receipts(store), small_dir, scratch)
+    assert_same_rows(rows_of_spark(job.status_table.read()), rows_of_spark(_batch_status(spark, store)))
+    from shopledger.operators import reports
+    assert_same_rows(rows_of_spark(job.city_table.read()),
+                     rows_of_spark(reports.city_report(store.customers(), store.orders())))
+
+
+def test_customer_stream_matches_batch_load(spark, odd_dir, scratch):
+    store = write_jobs.open_store(spark, odd_dir, f"{scratch}/store")
+    deliver(spark, ShopData(spark, odd_dir).feed("customer_batch"), "batch_id",
+            lambda land, ck: S.start_customer_load(spark, store, land, ck), scratch)
+    batch = write_jobs.load_customers(spark, odd_dir, f"{scratch}/batch-store")
+    assert_same_rows(rows_of_spark(S.customer_receipts(store)), rows_of_spark(batch))
+
+
+def test_deletion_stream_matches_batch_delete(spark, odd_dir, scratch):
+    store = write_jobs.open_store(spark, odd_dir, f"{scratch}/store")
+    feed = ShopData(spark, odd_dir).raw("customer_deletions").withColumn("day", F.to_date("requested_at"))
+    deliver(spark, feed, "day", lambda land, ck: S.start_deletion_cascade(spark, store, land, ck), scratch)
+    batch = write_jobs.delete_customers_cascade(spark, odd_dir, f"{scratch}/batch-store")
+    assert_same_rows(rows_of_spark(S.deletion_report(store)), rows_of_spark(batch))
+
+
+def test_request_dedup_keeps_each_seq_once(spark, odd_dir, scratch):
+    out = f"{scratch}/out"
+    feed = ShopData(spark, odd_dir).raw("order_requests")
+    deliver(spark, feed, "batch_id", lambda land, ck: S.start_request_dedup(spark, land, out, ck), scratch)
+    assert_same_rows(rows_of_spark(S.read_requests(spark, out)), rows_of_spark(feed.distinct()))
 
 
-@pytest.mark.parametrize("name", ["stream_customer_load", "stream_signup_onboarding", "stream_deletion_cascade",
-                                  "stream_request_dedup"])
-def test_stream_matches_batch(spark, name, scratch):
-    folder = os.path.join(data_root(), "odd")
-    df = getattr(stream_jobs, name)(spark, folder, f"{scratch}/work", groups=3)
-    _same(df, name, folder)
+def test_signup_stream_numbers_in_drop_order(spark, odd_dir, scratch):
+    store = write_jobs.open_store(spark, odd_dir, f"{scratch}/store")
+    high_c, high_o = store.snapshot().customer_high, store.snapshot().order_high
+    deliver(spark, ShopData(spark, odd_dir).feed("signup_batch"), "batch_id",
+            lambda land, ck: S.start_signup_onboarding(spark, store, land, ck), scratch)
+    got = S.signup_receipts(store).join(ShopData(spark, odd_dir).feed("signup_batch").select("seq", "batch_id"), "seq")
+    rows = sorted(got.collect(), key=lambda r: (r.batch_id, r.seq))
+    assert [r.customer_id for r in rows] == list(range(high_c + 1, high_c + 1 + len(rows)))
+    assert [r.order_id for r in rows] == list(range(high_o + 1, high_o + 1 + len(rows)))
+    batch = write_jobs.returning_ids(spark, odd_dir, f"{scratch}/batch-store")
+    assert batch.count() == len(rows)
 
 
 def test_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
-    schema = stream_jobs.ORDER_BATCH
+    schema = S.ORDER_BATCH
 
     def rows(batch, received, items):
         return [(seq, batch, dt.datetime.fromisoformat(received), "1", amount, "pending", day)
@@ -70,9 +130,7 @@ def test_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
                                         (7, "2030-01-01", "9.00")]),
     ]
     spark.createDataFrame(drops[0], schema).write.parquet(landing)
-    daily = stream_jobs.daily_revenue_with_watermark(spark.readStream.schema(schema).parquet(landing), lag_days=7)
-    q = daily.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ck") \
-        .outputMode("append").start()
+    q = S.start_daily_revenue(spark, landing, out, f"{scratch}/ck", lag_days=7)
     try:
         q.processAllAvailable()
         for d in drops[1:]:
@@ -80,7 +138,7 @@ def test_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
             q.processAllAvailable()
     finally:
         q.stop()
-    got = {r.order_date.isoformat(): (r.orders, r.revenue) for r in spark.read.parquet(out).collect()}
+    got = {r.order_date.isoformat(): (r.orders, r.revenue) for r in S.read_daily(spark, out).collect()}
     # 2026-01-01 and 01-02 closed once the watermark passed them; the late 100.00 row was dropped.
     assert got["2026-01-01"] == (1, decimal.Decimal("10.00"))
     assert got["2026-01-02"] == (2, decimal.Decimal("7.50"))
