@@ -19,7 +19,7 @@ from shopledger.operators import ingest, keys
 from shopledger.schemas import DEFAULT_CLOCK, STATUS_LABELS
 from shopledger.session import scratch_folder
 from shopledger.sources.store import TableStore
-from shopledger.sources.tables import ShopData
+from shopledger.sources.tables import ShopData, table_path
 
 
 class RejectedLoad(ValueError):
@@ -32,12 +32,18 @@ def clock_column(clock: str = DEFAULT_CLOCK):
 
 
 def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
-    """The store at ``store_root``, created from the data folder's tables if it is new."""
+    """The store at ``store_root``, created from the data folder's tables if it is new.
+
+    The data folder's stored tables become the store's first version in
+    place; they must not change while the store is in use.
+    """
     root = store_root or scratch_folder(spark, "shop-store")
     store = TableStore(spark, root)
     if store.snapshot() is None:
         d = ShopData(spark, data_dir)
-        TableStore.create(spark, root, d.raw("shop_customers"), d.raw("shop_orders"))
+        # Check the exported files' schemas, then take them in place as the first version.
+        d.raw("shop_customers"), d.raw("shop_orders")
+        TableStore.create(spark, root, table_path(data_dir, "shop_customers"), table_path(data_dir, "shop_orders"))
     return store
 
 

@@ -39,6 +39,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("order_high", T.LongType()),
     T.StructField("drops", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
     T.StructField("sides", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("raw", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("note", T.StringType()),
 ])
 
@@ -57,6 +58,8 @@ class Snapshot:
     order_high: int
     drops: dict[str, list[int]] = field(default_factory=dict)
     sides: dict[str, list[str]] = field(default_factory=dict)
+    # Folders imported as they were exported, which may hold repeated rows.
+    raw: dict[str, list[str]] = field(default_factory=dict)
 
 
 class TableStore:
@@ -84,7 +87,8 @@ class TableStore:
         return Snapshot(r["version"], {"customers": list(r["customers"] or []), "orders": list(r["orders"] or [])},
                         r["customer_high"] or 0, r["order_high"] or 0,
                         {k: list(v) for k, v in (r["drops"] or {}).items()},
-                        {k: list(v) for k, v in (r["sides"] or {}).items()})
+                        {k: list(v) for k, v in (r["sides"] or {}).items()},
+                        {k: list(v) for k, v in (r["raw"] or {}).items()})
 
     def committed_drops(self, feed: str) -> DataFrame:
         """(batch_id) of every drop of ``feed`` committed so far, read from the whole log."""
@@ -94,13 +98,25 @@ class TableStore:
         return log.select(F.explode(F.element_at("drops", F.lit(feed))).alias("batch_id")).distinct()
 
     def table(self, name: str, snap: Snapshot | None = None) -> DataFrame:
-        """A table as of ``snap`` (default: the newest commit), under its fixed schema."""
+        """A table as of ``snap`` (default: the newest commit), under its fixed schema.
+
+        Imported folders that may hold repeated rows are read with one row
+        per id; folders the store wrote itself are read as they are.
+        """
         snap = snap if snap is not None else self.snapshot()
         schema = TABLE_SCHEMAS[name]
         folders = snap.folders[name] if snap else []
-        if not folders:
+        raw = set(snap.raw.get(name, [])) if snap else set()
+        clean = [f for f in folders if f not in raw]
+        parts = []
+        if clean:
+            parts.append(self.spark.read.schema(schema).parquet(*clean))
+        if raw:
+            parts.append(self.spark.read.schema(schema).parquet(*[f for f in folders if f in raw])
+                         .dropDuplicates(["id"]))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def side(self, kind: str, schema: T.StructType | str, snap: Snapshot | None = None) -> DataFrame:
         """Committed side outputs of one kind (load receipts, rejected rows)."""
@@ -127,7 +143,7 @@ class TableStore:
     def commit(self, *, append: dict[str, list[str]] | None = None, replace: dict[str, list[str]] | None = None,
                customer_high: int | None = None, order_high: int | None = None,
                drops: dict[str, list[int]] | None = None, sides: dict[str, list[str]] | None = None,
-               note: str = "", base: Snapshot | None = None) -> Snapshot:
+               raw: dict[str, list[str]] | None = None, note: str = "", base: Snapshot | None = None) -> Snapshot:
         """Make written folders visible in one step.
 
         ``append`` adds folders to a table, ``replace`` swaps a table's
@@ -143,6 +159,10 @@ class TableStore:
         all_sides = {k: list(v) for k, v in (base.sides if base else {}).items()}
         for kind, new in (sides or {}).items():
             all_sides[kind] = all_sides.get(kind, []) + list(new)
+        # Raw folders stay raw while they are part of their table.
+        all_raw = {k: [f for f in v if f in folders.get(k, [])] for k, v in (base.raw if base else {}).items()}
+        for name, new in (raw or {}).items():
+            all_raw[name] = all_raw.get(name, []) + list(new)
         version = (base.version if base else 0) + 1
         snap = Snapshot(
             version, folders,
@@ -150,9 +170,10 @@ class TableStore:
             max(base.order_high if base else 0, order_high or 0),
             {k: list(v) for k, v in (drops or {}).items()},
             all_sides,
+            all_raw,
         )
         row = (snap.version, folders["customers"], folders["orders"], snap.customer_high, snap.order_high,
-               snap.drops, all_sides, note)
+               snap.drops, all_sides, all_raw, note)
         entry = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
         target = f"{self.log_path}/commit={version:010d}"
         if path_exists(self.spark, target):
@@ -161,18 +182,21 @@ class TableStore:
         return snap
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, customers: DataFrame, orders: DataFrame,
+    def create(cls, spark: SparkSession, root: str, customers_path: str, orders_path: str,
                note: str = "import") -> "TableStore":
-        """A new store holding the distinct rows of two imported tables."""
+        """A new store whose first version is an exported snapshot, taken in place.
+
+        The exported files are not copied: they become the store's first
+        folders, marked as possibly holding repeated rows, so readers see one
+        row per id.  The first delete or reset writes clean folders.  The
+        snapshot must not change while the store refers to it.
+        """
         store = cls(spark, root)
         if store.snapshot() is not None:
             raise CommitConflict(f"{root} already holds a store")
-        c = customers.dropDuplicates(["id"])
-        o = orders.dropDuplicates(["id"])
-        cf, of = store.write_folder("customers", c), store.write_folder("orders", o)
-        # Read back the written folders: the high-water ids come from what is stored.
-        highs = spark.read.parquet(cf).agg(F.max("id")).first()[0] or 0, \
-            spark.read.parquet(of).agg(F.max("id")).first()[0] or 0
-        store.commit(replace={"customers": [cf], "orders": [of]}, customer_high=highs[0], order_high=highs[1],
-                     note=note)
+        highs = [spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).agg(F.max("id")).first()[0] or 0
+                 for name, path in (("customers", customers_path), ("orders", orders_path))]
+        store.commit(replace={"customers": [customers_path], "orders": [orders_path]},
+                     raw={"customers": [customers_path], "orders": [orders_path]},
+                     customer_high=highs[0], order_high=highs[1], note=note)
         return store

@@ -8,6 +8,8 @@ fails the read instead of turning into silent NULLs.
 
 from __future__ import annotations
 
+import os
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,41 @@ def _shape(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+_CHECKED: set[tuple] = set()
+
+
+def _listing(path: str) -> tuple | None:
+    """(name, size, mtime) of every file under a local path; None for other file systems."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return ((local, st.st_size, st.st_mtime_ns),)
+    out = []
+    for folder, _, files in os.walk(local):
+        for name in files:
+            st = os.stat(os.path.join(folder, name))
+            out.append((os.path.join(folder, name), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(out))
+
+
 def check_file_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Raise SchemaMismatch unless every file under ``path`` has the declared columns and types."""
+    """Raise SchemaMismatch unless every file under ``path`` has the declared columns and types.
+
+    A local folder whose files have not changed since a passed check is not
+    read again in the same process.
+    """
+    listing = _listing(path)
+    key = (path, declared.json(), listing) if listing is not None else None
+    if key is not None and key in _CHECKED:
+        return
+    _check_footers(spark, path, declared)
+    if key is not None:
+        _CHECKED.add(key)
+
+
+def _check_footers(spark: SparkSession, path: str, declared: T.StructType) -> None:
     try:
         found = spark.read.option("mergeSchema", "true").parquet(path).schema
     except (AnalysisException, SparkRuntimeException, Py4JJavaError) as exc:
