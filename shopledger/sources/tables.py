@@ -104,7 +104,11 @@ def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     matter.  The shuffle is on the key, which is unique, so it never skews.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    # Rows are hash-partitioned on the key first and de-duplicated after the
+    # shuffle.  With a unique key and few copies, a map-side partial
+    # aggregation would build a hash table per scan task that removes almost
+    # nothing; here the shuffle's layout already satisfies the aggregation.
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 class ShopData:
