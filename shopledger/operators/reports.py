@@ -108,6 +108,12 @@ def check_date_range(start_date, end_date) -> tuple[_dt.date, _dt.date]:
     return start, end
 
 
+def date_range_filter(start_date: str, end_date: str, column: str = "order_date") -> Column:
+    """``column`` between two validated report dates, both included, as literals the scan can use."""
+    start, end = check_date_range(start_date, end_date)
+    return F.col(column).between(date_literal(start), date_literal(end))
+
+
 def revenue_between(orders: DataFrame, start_date: str, end_date: str) -> DataFrame:
     """Total revenue of orders dated from start to end, both days included, all statuses.
 
@@ -115,8 +121,7 @@ def revenue_between(orders: DataFrame, start_date: str, end_date: str) -> DataFr
     reversed dates raise ValueError before any job runs.  Both bounds are
     literals, so they reach the Parquet scan as pushed filters.
     """
-    start, end = check_date_range(start_date, end_date)
-    return (orders.where(F.col("order_date").between(date_literal(start), date_literal(end)))
+    return (orders.where(date_range_filter(start_date, end_date))
             .agg(money(F.sum("amount")).alias("dates_revenue")))
 
 

@@ -26,7 +26,7 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders and revenue per city label."""
     d = ShopData(spark, data_dir)
-    return reports.city_report(d.customers(), d.orders())
+    return reports.city_report(d.customers(), d.orders(where=reports.is_completed("status")))
 
 
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_between(spark: SparkSession, data_dir: str, start_date: str = DEFAULT_START,
                     end_date: str = DEFAULT_END) -> DataFrame:
     """Revenue of orders dated within a closed range of days."""
-    return reports.revenue_between(ShopData(spark, data_dir).orders(), start_date, end_date)
+    return reports.revenue_between(
+        ShopData(spark, data_dir).orders(where=reports.date_range_filter(start_date, end_date)), start_date, end_date)
 
 
 def revenue_between_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

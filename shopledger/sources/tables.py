@@ -12,7 +12,7 @@ import os
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopledger.schemas import TABLES
@@ -126,9 +126,16 @@ class ShopData:
         """Distinct stored customers, one row per id."""
         return distinct_by(self.raw("shop_customers"), "id")
 
-    def orders(self) -> DataFrame:
-        """Distinct stored orders, one row per id."""
-        return distinct_by(self.raw("shop_orders"), "id")
+    def orders(self, where: Column | None = None) -> DataFrame:
+        """Distinct stored orders, one row per id, optionally only those matching ``where``.
+
+        The row filter is applied before copies are removed.  Copies are
+        identical rows, so the result is the same, but the filter then
+        reaches the Parquet scan and shrinks the shuffle that removes copies;
+        above the de-duplication it could not be pushed down.
+        """
+        raw = self.raw("shop_orders")
+        return distinct_by(raw if where is None else raw.where(where), "id")
 
     def feed(self, name: str) -> DataFrame:
         """A landing feed with redelivered copies removed, one row per seq."""
