@@ -273,3 +273,37 @@ def namesakes(customers: DataFrame, unknown_city: str = UNKNOWN_CITY) -> DataFra
     labelled = customers.select("id", report_name().alias("name"), city_label("city", unknown_city).alias("city"))
     return (labelled.groupBy("name", "city").agg(F.count("id").alias("customers"))
             .where(F.col("customers") > 1))
+
+
+def monthly_cohort_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per (cohort month, order month): ordering customers, orders and revenue.
+
+    A customer's cohort is the month of ``created_at``.  Orders are first
+    reduced to one row per customer and order month, so the join with the
+    customers carries at most one row per customer and month.
+    """
+    per = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count("id").alias("n"), F.sum("amount").alias("rev"))
+    cohorts = customers.select(F.col("id").alias("customer_id"),
+                               F.trunc(F.to_date("created_at"), "month").alias("cohort_month"))
+    return (per.join(cohorts, "customer_id").groupBy("cohort_month", "order_month")
+            .agg(F.count("customer_id").alias("customers"), F.sum("n").cast("bigint").alias("orders"),
+                 money(F.sum("rev")).alias("revenue")))
+
+
+def top_customers_by_city(customers: DataFrame, orders: DataFrame, k: int = 3, spread: int = 64,
+                          unknown_city: str = UNKNOWN_CITY) -> DataFrame:
+    """The ``k`` customers with the highest revenue per city label, ties by id; the limit is the report.
+
+    Ranking runs in two rounds: within (city, one of ``spread`` buckets of
+    ids) and then within the city over at most k * spread survivors, so a
+    city holding a large share of all customers is never sorted in one task.
+    """
+    rev = customer_revenue(customers, orders, unknown_city)
+    order = [F.col("revenue").desc(), F.col("id").asc()]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(spread))
+    first = (rev.withColumn("_bucket", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("city", "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("city").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("city", F.col("rank").cast("int"), "id", "name", "revenue")

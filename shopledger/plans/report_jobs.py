@@ -99,3 +99,15 @@ def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order row, copies included, read under the fixed schema."""
     return ShopData(spark, data_dir).raw("shop_orders")
+
+
+def monthly_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer sign-up month and order month."""
+    d = ShopData(spark, data_dir)
+    return reports.monthly_cohort_revenue(d.customers(), d.orders())
+
+
+def top_customers_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k highest-revenue customers of every city label."""
+    d = ShopData(spark, data_dir)
+    return reports.top_customers_by_city(d.customers(), d.orders(), k)

@@ -78,11 +78,11 @@ def load_customer_drops(spark: SparkSession, store: TableStore, customer_batch:
     snap = store.snapshot()
     feed = _pending(customer_batch, store, "customer_batch")
     result = ingest.load_customers(feed, snap.customer_high, clock_column(clock))
+    # The receipt folder is also the table's new folder: table reads take only the table's columns.
     rf, receipt = _side(spark, store, "receipts/customer_batch", result.accepted)
     xf, rejected = _side(spark, store, "rejected/customer_batch", result.rejected)
-    folder = store.write_folder("customers", receipt)
     high = receipt.agg(F.max("id")).first()[0]
-    store.commit(append={"customers": [folder]}, customer_high=high,
+    store.commit(append={"customers": [rf]}, customer_high=high,
                  drops={"customer_batch": _drop_ids(receipt, rejected)},
                  sides={"receipts/customer_batch": [rf], "rejected/customer_batch": [xf]},
                  note="load customers", base=snap)
@@ -97,14 +97,14 @@ def load_order_drops(spark: SparkSession, store: TableStore, order_batch: DataFr
     if batch_ids is not None:
         feed = feed.where(F.col("batch_id").isin(*batch_ids))
     result = ingest.load_orders(feed, store.customers(snap), snap.order_high)
+    # The receipt folder is also the table's new folder: table reads take only the table's columns.
     rf, receipt = _side(spark, store, "receipts/order_batch", result.accepted)
     xf, rejected = _side(spark, store, "rejected/order_batch", result.rejected)
-    folder = store.write_folder("orders", receipt)
     if fail_before_commit:
         raise RuntimeError("stopped before commit")
     high = receipt.agg(F.max("id")).first()[0]
     judged = batch_ids if batch_ids is not None else _drop_ids(receipt, rejected)
-    store.commit(append={"orders": [folder]}, order_high=high, drops={"order_batch": judged},
+    store.commit(append={"orders": [rf]}, order_high=high, drops={"order_batch": judged},
                  sides={"receipts/order_batch": [rf], "rejected/order_batch": [xf]},
                  note="load orders", base=snap)
     return receipt
@@ -144,7 +144,7 @@ ORDER_RECEIPT = "seq bigint, batch_id bigint, id bigint, customer_id bigint, amo
 
 
 def restartable_order_load(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                           drops_per_commit: int = 32, stop_after_commits: int | None = None) -> DataFrame:
+                           drops_per_commit: int = 64, stop_after_commits: int | None = None) -> DataFrame:
     """Load raw-order drops in batch_id order, a few drops per atomic commit.
 
     A run may stop anywhere: data written without a commit stays invisible,
@@ -177,9 +177,8 @@ def add_order_requests(spark: SparkSession, store: TableStore, requests: DataFra
     result = ingest.add_orders(requests, store.customers(snap), snap.order_high, clock_column(clock))
     rf, receipt = _side(spark, store, "receipts/order_requests", result.accepted)
     xf = _write_side(store, "rejected/order_requests", result.rejected)
-    folder = store.write_folder("orders", receipt)
     high = receipt.agg(F.max("id")).first()[0]
-    store.commit(append={"orders": [folder]}, order_high=high,
+    store.commit(append={"orders": [rf]}, order_high=high,
                  sides={"receipts/order_requests": [rf], "rejected/order_requests": [xf]},
                  note="add orders", base=snap)
     return receipt

@@ -15,7 +15,8 @@ from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 REPORT_JOBS = [
     "customer_revenue", "customer_report", "city_report", "status_report", "revenue_between",
     "revenue_between_ranges", "daily_revenue", "status_revenue_by_month", "city_status_matrix",
-    "customers_without_orders", "orphan_orders", "reconcile_report_totals",
+    "customers_without_orders", "orphan_orders", "reconcile_report_totals", "monthly_cohort_revenue",
+    "top_customers_by_city",
 ]
 ORDERED = {"customer_report", "city_report", "status_report"}
 
@@ -62,3 +63,10 @@ def test_revenue_filters_reach_the_scan(spark, small_dir):
     df = report_jobs.revenue_between(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "order_date" in plan
+
+
+def test_top_k_is_the_same_however_ids_are_spread(spark, small_dir):
+    d = ShopData(spark, small_dir)
+    one = reports.top_customers_by_city(d.customers(), d.orders(), k=5, spread=1)
+    many = reports.top_customers_by_city(d.customers(), d.orders(), k=5, spread=97)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
