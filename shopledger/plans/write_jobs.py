@@ -256,7 +256,10 @@ def reset_store(spark: SparkSession, store: TableStore, customer_list: DataFrame
         raise RejectedLoad(f"reset rejected; first violations: {[tuple(r) for r in sample]}")
     cf = store.write_folder("customers", result.customers)
     of = store.write_folder("orders", result.orders)
-    new = store.commit(replace={"customers": [cf], "orders": [of]}, note="reset", base=snap)
+    # Ids restart: the next customer and order ids follow the renumbered lists.
+    n, m = spark.read.parquet(cf).count(), spark.read.parquet(of).count()
+    new = store.commit(replace={"customers": [cf], "orders": [of]}, customer_high=n, order_high=m,
+                       restart_ids=True, note="reset", base=snap)
     return store.orders(new)
 
 

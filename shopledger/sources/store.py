@@ -143,12 +143,14 @@ class TableStore:
     def commit(self, *, append: dict[str, list[str]] | None = None, replace: dict[str, list[str]] | None = None,
                customer_high: int | None = None, order_high: int | None = None,
                drops: dict[str, list[int]] | None = None, sides: dict[str, list[str]] | None = None,
-               raw: dict[str, list[str]] | None = None, note: str = "", base: Snapshot | None = None) -> Snapshot:
+               raw: dict[str, list[str]] | None = None, note: str = "", base: Snapshot | None = None,
+               restart_ids: bool = False) -> Snapshot:
         """Make written folders visible in one step.
 
         ``append`` adds folders to a table, ``replace`` swaps a table's
         folders for new ones, ``sides`` adds folders of side outputs.
-        High-water ids only ever grow.
+        High-water ids only ever grow, except that ``restart_ids`` (a full
+        reset that renumbers both tables from 1) sets them to the given values.
         """
         base = base if base is not None else self.snapshot()
         folders = {k: list(v) for k, v in (base.folders if base else {"customers": [], "orders": []}).items()}
@@ -164,10 +166,12 @@ class TableStore:
         for name, new in (raw or {}).items():
             all_raw[name] = all_raw.get(name, []) + list(new)
         version = (base.version if base else 0) + 1
+        keep_c = 0 if restart_ids or not base else base.customer_high
+        keep_o = 0 if restart_ids or not base else base.order_high
         snap = Snapshot(
             version, folders,
-            max(base.customer_high if base else 0, customer_high or 0),
-            max(base.order_high if base else 0, order_high or 0),
+            max(keep_c, customer_high or 0),
+            max(keep_o, order_high or 0),
             {k: list(v) for k, v in (drops or {}).items()},
             all_sides,
             all_raw,
