@@ -191,11 +191,19 @@ def running_revenue_calendar(orders: DataFrame, extra_days: DataFrame | None = N
         edges = edges.union(extra_days.select("day"))
     span = edges.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    dense = calendar.join(days, "day", "left")
-    # Ordered over the calendar only; its size is the date span, not the order count.
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return dense.select("day", F.sum(F.coalesce("day_revenue", F.lit(0))).over(w)
-                        .cast(MONEY_TYPE).alias("through"))
+    dense = (calendar.join(days, "day", "left")
+             .select("day", F.trunc("day", "month").alias("month"),
+                     F.coalesce("day_revenue", F.lit(0)).alias("day_revenue")))
+    # Prefix sums in two levels: within each month (one window partition per
+    # month), plus the total of all earlier months from the per-month table,
+    # which has one row per month of the span.
+    within = dense.withColumn("within", F.sum("day_revenue").over(
+        Window.partitionBy("month").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
+    months = dense.groupBy("month").agg(F.sum("day_revenue").alias("month_revenue"))
+    earlier = months.select("month", F.coalesce(F.sum("month_revenue").over(
+        Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    return within.join(earlier, "month").select(
+        "day", (F.col("before") + F.col("within")).cast(MONEY_TYPE).alias("through"))
 
 
 def status_revenue_by_month(orders: DataFrame) -> DataFrame:
