@@ -315,3 +315,26 @@ def top_customers_by_city(customers: DataFrame, orders: DataFrame, k: int = 3, s
              .where(F.col("_r") <= k))
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("city").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("city", F.col("rank").cast("int"), "id", "name", "revenue")
+
+
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """(customer_id, orders, median_days): median days between a customer's consecutive orders.
+
+    Orders are first reduced to (customer, order day, count) rows, so even a
+    customer holding a third of all orders has at most one row per calendar
+    day when the window looks at the previous day.  A day with c orders
+    contributes c - 1 gaps of 0 days and one gap to the previous order day;
+    the exact median is taken over those gaps with their counts as weights.
+    Customers with a single order have no gap and no row.
+    """
+    days = orders.groupBy("customer_id", "order_date").agg(F.count("id").alias("n"))
+    prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", F.datediff("order_date", prev))
+    weighted = gaps.select("customer_id", F.col("gap").alias("days"), F.lit(1).alias("weight")) \
+        .where(F.col("days").isNotNull()) \
+        .unionByName(gaps.where(F.col("n") > 1).select("customer_id", F.lit(0).alias("days"),
+                                                       (F.col("n") - 1).alias("weight")))
+    per = weighted.groupBy("customer_id").agg(
+        F.expr("percentile(days, 0.5, weight)").alias("median_days"),
+        (F.sum("weight") + 1).cast("bigint").alias("orders"))
+    return per.select("customer_id", "orders", "median_days")

@@ -111,3 +111,8 @@ def top_customers_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     """The k highest-revenue customers of every city label."""
     d = ShopData(spark, data_dir)
     return reports.top_customers_by_city(d.customers(), d.orders(), k)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days between consecutive orders of every customer with two or more orders."""
+    return reports.repeat_purchase_interval(ShopData(spark, data_dir).orders())
