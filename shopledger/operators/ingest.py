@@ -163,11 +163,11 @@ def reset_tables(customer_list: DataFrame, order_list: DataFrame, clock: Column)
     new_ids = cust.select(F.col("seq").alias("customer_seq"), F.col("id").alias("customer_id"))
     ords = number_rows(order_list, ["seq"], 0).join(new_ids, "customer_seq", "left")
     c = F.col
-    customer_bad = cust.select(F.lit("customers").alias("list"), "seq", Q._tagged({
+    customer_bad = cust.select(F.lit("customers").alias("list"), "seq", Q.tagged_rules({
         Q.NOT_NULL: c("first_name").isNull() | c("last_name").isNull(),
-        Q.LENGTH: Q._any_too_long(),
+        Q.LENGTH: Q.any_text_too_long(),
     }).alias("rules"))
-    order_bad = ords.select(F.lit("orders").alias("list"), "seq", Q._tagged({
+    order_bad = ords.select(F.lit("orders").alias("list"), "seq", Q.tagged_rules({
         Q.NOT_NULL: c("amount").isNull() | c("status").isNull() | c("order_date").isNull(),
         Q.AMOUNT: (c("amount") < F.lit(0)) | (c("amount") > F.lit(P.MAX_AMOUNT).cast("decimal(10,2)")),
         Q.STATUS: ~c("status").isin(*STATUS_LABELS),

@@ -24,7 +24,7 @@ NOT_NULL, TYPE, FOREIGN_KEY, AMOUNT, STATUS, DATE, LENGTH = (
     "not_null", "type", "foreign_key", "amount", "status", "date", "length")
 
 
-def _tagged(rules: dict[str, Column]) -> Column:
+def tagged_rules(rules: dict[str, Column]) -> Column:
     """Sorted array of the names of the rules whose condition is true."""
     tags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sorted(rules.items())]
     return F.array_sort(F.array_compact(F.array(*tags)))
@@ -64,7 +64,7 @@ def order_batch_rules(order_batch: DataFrame, customers: DataFrame) -> DataFrame
         STATUS: c("status").isNotNull() & ~c("status").isin(*STATUS_LABELS),
         DATE: c("order_date").isNotNull() & c("order_day").isNull(),
     }
-    return flagged.withColumn("rules", _tagged(rules)).drop("known")
+    return flagged.withColumn("rules", tagged_rules(rules)).drop("known")
 
 
 def customer_batch_rules(customer_batch: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def customer_batch_rules(customer_batch: DataFrame) -> DataFrame:
     c = F.col
     rules = {
         NOT_NULL: c("first_name").isNull() | c("last_name").isNull(),
-        LENGTH: _any_too_long(),
+        LENGTH: any_text_too_long(),
     }
-    return customer_batch.withColumn("rules", _tagged(rules))
+    return customer_batch.withColumn("rules", tagged_rules(rules))
 
 
 def order_request_rules(order_requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def order_request_rules(order_requests: DataFrame, customers: DataFrame) -> Data
         FOREIGN_KEY: c("customer_id").isNotNull() & ~c("known"),
         AMOUNT: P.double_amount_rule("amount"),
     }
-    return (flagged.withColumn("rules", _tagged(rules))
+    return (flagged.withColumn("rules", tagged_rules(rules))
             .withColumn("amount_value", P.amount_from_double("amount")).drop("known"))
 
 
@@ -96,15 +96,15 @@ def signup_rules(signups: DataFrame) -> DataFrame:
     c = F.col
     rules = {
         NOT_NULL: c("first_name").isNull() | c("last_name").isNull() | c("amount").isNull(),
-        LENGTH: _any_too_long(),
+        LENGTH: any_text_too_long(),
         TYPE: P.double_not_finite("amount"),
         AMOUNT: P.double_amount_rule("amount"),
     }
-    return (signups.withColumn("rules", _tagged(rules))
+    return (signups.withColumn("rules", tagged_rules(rules))
             .withColumn("amount_value", P.amount_from_double("amount")))
 
 
-def _any_too_long() -> Column:
+def any_text_too_long() -> Column:
     fits = [P.fits_length(name, MAX_TEXT_LENGTH) for name in NAME_COLUMNS]
     ok = fits[0]
     for f in fits[1:]:
@@ -303,7 +303,7 @@ def audit_stored_tables(customers_raw: DataFrame, orders_raw: DataFrame) -> Data
 
     cust = customers.agg(
         F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("not_null"),
-        F.count_if(_any_too_long()).alias("length"))
+        F.count_if(any_text_too_long()).alias("length"))
     orphans = orders.join(c_ids, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("rows"))
     ords = orders.agg(
         F.count_if(~F.col("status").isin(*STATUS_LABELS) | F.col("status").isNull()).alias("status"),

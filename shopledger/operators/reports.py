@@ -11,6 +11,7 @@ exact decimal sum, returned as DECIMAL(20,2).
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,8 +91,6 @@ def parse_report_date(text) -> _dt.date:
 
     Raises ValueError for NULL, malformed or impossible dates.
     """
-    import re
-
     if not isinstance(text, str) or not re.fullmatch(r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
         raise ValueError(f"not a year-month-day date: {text!r}")
     y, m, d = (int(p) for p in text.split("-"))
