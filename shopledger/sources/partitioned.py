@@ -64,11 +64,18 @@ def write_orders_by_month(orders: DataFrame, path: str, mode: str = "errorifexis
      .write.mode(mode).partitionBy(PARTITION).parquet(path))
 
 
-def append_orders_by_month(new_orders: DataFrame, path: str) -> None:
-    """Add orders to the folder; only the months they fall in get new files."""
+def append_orders_by_month(new_orders: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Add orders to the folder; only the months they fall in get new files.
+
+    New orders usually share one month (the day they were added), so rows
+    are range-partitioned on (order_month, id): that month is written by
+    many tasks, each a slice of ids, rather than by one.
+    """
+    spark = new_orders.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     monthly = with_order_month(new_orders)
-    # New rows go only to their own months; no other month folder is opened.
-    monthly.repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
+    (monthly.repartitionByRange(n, PARTITION, "id").sortWithinPartitions(PARTITION, "id")
+     .write.mode("append").partitionBy(PARTITION).parquet(path))
 
 
 def read_orders_by_month(spark: SparkSession, path: str) -> DataFrame:

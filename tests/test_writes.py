@@ -104,3 +104,41 @@ def test_identical_signups_become_separate_customers(spark, small_dir, scratch):
     got = write_jobs.onboard_signups(spark, store, signups).orderBy("seq").collect()
     assert [(r.customer_id, r.order_id) for r in got] == [(high_c + 1, high_o + 1), (high_c + 2, high_o + 2)]
     assert store.customers().where(F.col("id") > high_c).count() == 2
+
+
+def test_daily_drops_in_one_step_equal_the_jobs_in_order(spark, small_dir, scratch):
+    from shopledger.operators import reports
+    from shopledger.plans import daily_jobs
+
+    published = daily_jobs.apply_daily_drops(spark, small_dir, f"{scratch}/a", f"{scratch}/reports",
+                                             days_per_step=100000)
+    store = write_jobs.open_store(spark, small_dir, f"{scratch}/b")
+    d = ShopData(spark, small_dir)
+    write_jobs.delete_customers(spark, store, d.raw("customer_deletions"))
+    write_jobs.load_customer_drops(spark, store, d.feed("customer_batch"))
+    write_jobs.load_order_drops(spark, store, d.feed("order_batch"))
+    write_jobs.add_order_requests(spark, store, d.feed("order_requests"))
+    write_jobs.onboard_signups(spark, store, d.feed("signup_batch"), order_by=["batch_id", "seq"],
+                               feed_name="signup_batch")
+    expected = reports.status_report(store.orders())
+    assert [tuple(r) for r in published.collect()] == [tuple(r) for r in expected.collect()]
+    city = spark.read.parquet(f"{scratch}/reports/city_report")
+    assert city.count() == reports.city_report(store.customers(), store.orders()).count()
+    totals = reports.reconcile_report_totals(store.customers(), store.orders()).first()
+    assert totals.balanced
+
+
+def test_daily_steps_keep_ids_consecutive(spark, small_dir, scratch):
+    from shopledger.plans import daily_jobs
+
+    daily_jobs.apply_daily_drops(spark, small_dir, f"{scratch}/a", f"{scratch}/reports", days_per_step=120)
+    store = TableStore(spark, f"{scratch}/a")
+    # Every order id handed out, whether or not a later deletion removed the order.
+    assigned = (store.side("receipts/order_batch", write_jobs.ORDER_RECEIPT).select("id")
+                .union(store.side("receipts/order_requests", "seq bigint, id bigint").select("id"))
+                .union(store.side("receipts/signup_batch", "seq bigint, order_id bigint")
+                       .select(F.col("order_id").alias("id"))))
+    ids = sorted(r.id for r in assigned.collect())
+    high = ShopData(spark, small_dir).raw("shop_orders").agg(F.max("id")).first()[0]
+    assert ids == list(range(high + 1, high + 1 + len(ids)))
+    assert store.snapshot().order_high == high + len(ids)
