@@ -24,20 +24,31 @@ class ReportTable:
         self.root = root.rstrip("/")
         self.key = key
 
+    def latest_version(self) -> int | None:
+        """The newest stored version, or None for an empty report."""
+        return self._latest_version()
+
     def _latest_version(self) -> int | None:
         if not path_exists(self.spark, self.root):
             return None
         return self.spark.read.parquet(self.root).agg(F.max(VERSION)).first()[0]
 
-    def write_base(self, rows: DataFrame) -> None:
+    def write_base(self, rows: DataFrame, version: int = 0) -> None:
         if self._latest_version() is not None:
             raise RuntimeError(f"{self.root} already holds a report")
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}=0")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={version}")
+
+    def upsert(self, changed: DataFrame, version: int | None = None) -> int:
+        """Store changed rows as a new version (default: the next number); returns it.
 
-    def upsert(self, changed: DataFrame) -> int:
-        """Store changed rows as a new version; returns the version number."""
+        A caller may number versions after something else, such as the
+        commit of the source tables the report reflects; versions must rise.
+        """
         latest = self._latest_version()
-        version = 0 if latest is None else latest + 1
+        if version is None:
+            version = 0 if latest is None else latest + 1
+        elif latest is not None and version <= latest:
+            raise RuntimeError(f"version {version} is not after {latest} in {self.root}")
         changed.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={version}")
         return version
 

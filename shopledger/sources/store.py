@@ -75,11 +75,13 @@ class TableStore:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def snapshot(self) -> Snapshot | None:
-        """The newest commit, or None for an empty store."""
+    def snapshot(self, version: int | None = None) -> Snapshot | None:
+        """The newest commit (or commit ``version``), or None for an empty store."""
         if not path_exists(self.spark, self.log_path):
             return None
         log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+        if version is not None:
+            log = log.where(F.col("version") == F.lit(version))
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not rows:
             return None

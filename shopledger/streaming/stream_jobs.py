@@ -33,7 +33,14 @@ CITY_KEY = "city"
 
 
 class OrderIngest:
-    """Loads raw-order drops from a stream into a store and keeps two reports current."""
+    """Loads raw-order drops from a stream into a store and keeps two reports current.
+
+    Each report version is numbered by the store commit it reflects.  Every
+    micro-batch first loads its pending drops, then brings each report up to
+    the store's newest commit from the receipts committed since the report's
+    version; so a stop between a load's commit and the report update is made
+    good by the next micro-batch, and no receipt is counted twice.
+    """
 
     def __init__(self, spark: SparkSession, store: TableStore, report_root: str):
         self.spark = spark
@@ -43,44 +50,57 @@ class OrderIngest:
 
     def start_reports(self) -> None:
         """Base reports over the stored tables, written once before the stream starts."""
-        if self.status_table._latest_version() is None:
-            snap = self.store.snapshot()
-            customers, orders = self.store.customers(snap), self.store.orders(snap)
-            self.status_table.write_base(reports.status_report(orders))
-            self.city_table.write_base(reports.city_report(customers, orders))
+        snap = self.store.snapshot()
+        customers, orders = self.store.customers(snap), self.store.orders(snap)
+        if self.status_table.latest_version() is None:
+            self.status_table.write_base(reports.status_report(orders), version=snap.version)
+        if self.city_table.latest_version() is None:
+            self.city_table.write_base(reports.city_report(customers, orders), version=snap.version)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         feed = batch.dropDuplicates(["seq"])
         pending = feed.join(self.store.committed_drops("order_batch"), "batch_id", "left_anti")
-        if pending.isEmpty():
-            return
-        receipt = write_jobs.load_order_drops(self.spark, self.store, pending)
-        self._update_reports(receipt)
-
-    def _update_reports(self, added: DataFrame) -> None:
-        # Deltas are one row per status and per city label.
-        status_delta = added.groupBy("status").agg(F.sum("amount").alias("d_rev"), F.count(F.lit(1)).alias("d_n"))
-        current = self.status_table.read()
-        merged = (status_delta.join(current, "status", "left")
-                  .select("status",
-                          (F.coalesce("status_revenue", F.lit(0)) + F.col("d_rev")).cast(MONEY_TYPE)
-                          .alias("status_revenue"),
-                          (F.coalesce("status_orders", F.lit(0)) + F.col("d_n")).cast("bigint")
-                          .alias("status_orders")))
-        self.status_table.upsert(merged)
+        if not pending.isEmpty():
+            write_jobs.load_order_drops(self.spark, self.store, pending)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring both reports to the store's newest commit."""
+        snap = self.store.snapshot()
+        for table, update in ((self.status_table, self._status_update), (self.city_table, self._city_update)):
+            reflected = table.latest_version()
+            if reflected is None or reflected >= snap.version:
+                continue
+            before = self.store.snapshot(reflected)
+            seen = set(before.sides.get("receipts/order_batch", [])) if before else set()
+            new = [f for f in snap.sides.get("receipts/order_batch", []) if f not in seen]
+            added = (self.spark.read.schema(write_jobs.ORDER_RECEIPT).parquet(*new) if new
+                     else self.spark.createDataFrame([], write_jobs.ORDER_RECEIPT))
+            table.upsert(update(added, table), version=snap.version)
+
+    def _status_update(self, added: DataFrame, table: ReportTable) -> DataFrame:
+        # Deltas are one row per status.
+        delta = added.groupBy("status").agg(F.sum("amount").alias("d_rev"), F.count(F.lit(1)).alias("d_n"))
+        return (delta.join(table.read(), "status", "left")
+                .select("status",
+                        (F.coalesce("status_revenue", F.lit(0)) + F.col("d_rev")).cast(MONEY_TYPE)
+                        .alias("status_revenue"),
+                        (F.coalesce("status_orders", F.lit(0)) + F.col("d_n")).cast("bigint")
+                        .alias("status_orders")))
+
+    def _city_update(self, added: DataFrame, table: ReportTable) -> DataFrame:
+        # Completed orders are reduced per customer, then per city label.
         customers = self.store.customers().select(F.col("id").alias("customer_id"),
                                                   city_label("city").alias("city"))
         done = added.where(reports.is_completed("status")).groupBy("customer_id").agg(
             F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
-        city_delta = done.join(customers, "customer_id").groupBy("city").agg(
+        delta = done.join(customers, "customer_id").groupBy("city").agg(
             F.sum("rev").alias("d_rev"), F.sum("n").alias("d_n"))
-        current_city = self.city_table.read()
-        merged_city = (city_delta.join(current_city, "city", "left")
-                       .select("city",
-                               (F.coalesce("city_orders", F.lit(0)) + F.col("d_n")).cast("bigint").alias("city_orders"),
-                               (F.coalesce("city_revenue", F.lit(0)) + F.col("d_rev")).cast(MONEY_TYPE)
-                               .alias("city_revenue")))
-        self.city_table.upsert(merged_city)
+        return (delta.join(table.read(), "city", "left")
+                .select("city",
+                        (F.coalesce("city_orders", F.lit(0)) + F.col("d_n")).cast("bigint").alias("city_orders"),
+                        (F.coalesce("city_revenue", F.lit(0)) + F.col("d_rev")).cast(MONEY_TYPE)
+                        .alias("city_revenue")))
 
     def start(self, landing_dir: str, checkpoint: str) -> StreamingQuery:
         self.start_reports()

@@ -143,3 +143,20 @@ def test_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
     assert got["2026-01-01"] == (1, decimal.Decimal("10.00"))
     assert got["2026-01-02"] == (2, decimal.Decimal("7.50"))
     assert "2030-01-01" not in got
+
+
+def test_reports_catch_up_after_a_stop_between_load_and_report(spark, small_dir, scratch):
+    from shopledger.operators import reports
+
+    store = write_jobs.open_store(spark, small_dir, f"{scratch}/store")
+    job = S.OrderIngest(spark, store, f"{scratch}/reports")
+    job.start_reports()
+    feed = ShopData(spark, small_dir).feed("order_batch")
+    # A load committed, then the process stopped before the reports were updated.
+    write_jobs.load_order_drops(spark, store, feed, batch_ids=list(range(1, 50)))
+    # The next micro-batch brings nothing new for the loads but repairs the reports.
+    job.apply(feed.where("batch_id < 50"), epoch_id=7)
+    job.apply(feed.where("batch_id < 50"), epoch_id=7)
+    assert_same_rows(rows_of_spark(job.status_table.read()), rows_of_spark(reports.status_report(store.orders())))
+    assert_same_rows(rows_of_spark(job.city_table.read()),
+                     rows_of_spark(reports.city_report(store.customers(), store.orders())))
