@@ -1,11 +1,11 @@
 """Jobs that change the stored tables: loads, new orders, sign-ups, deletes, resets.
 
 Every job works on a ``TableStore``.  Without ``store_root`` it creates a
-new store below the session's shared checkpoint folder and imports the
-stored tables of ``data_dir`` into it (distinct rows), so each run starts
-from the exported snapshot.  Every job validates everything first, writes
-new folders, and only then commits; it returns the rows it wrote, read back
-from storage.
+new store below the session's shared checkpoint folder whose first version
+is the exported snapshot in ``data_dir`` (taken in place, read with one row
+per id), so each run starts from that snapshot.  Every job validates
+everything first, writes new folders, and only then commits; it returns the
+rows it wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import ingest, keys
-from shopledger.schemas import DEFAULT_CLOCK, STATUS_LABELS
+from shopledger.schemas import DEFAULT_CLOCK, STATUS_LABELS, TABLES
 from shopledger.session import scratch_folder
 from shopledger.sources.store import TableStore
-from shopledger.sources.tables import ShopData, table_path
+from shopledger.sources.tables import ShopData, check_file_schema, table_path
 
 
 class RejectedLoad(ValueError):
@@ -40,9 +40,9 @@ def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None
     root = store_root or scratch_folder(spark, "shop-store")
     store = TableStore(spark, root)
     if store.snapshot() is None:
-        d = ShopData(spark, data_dir)
         # Check the exported files' schemas, then take them in place as the first version.
-        d.raw("shop_customers"), d.raw("shop_orders")
+        for name in ("shop_customers", "shop_orders"):
+            check_file_schema(spark, table_path(data_dir, name), TABLES[name])
         TableStore.create(spark, root, table_path(data_dir, "shop_customers"), table_path(data_dir, "shop_orders"))
     return store
 
@@ -91,7 +91,11 @@ def load_customer_drops(spark: SparkSession, store: TableStore, customer_batch:
 
 def load_order_drops(spark: SparkSession, store: TableStore, order_batch: DataFrame,
                      batch_ids: list[int] | None = None, fail_before_commit: bool = False) -> DataFrame:
-    """Append accepted raw-order drops (all pending ones, or ``batch_ids``); returns the appended rows."""
+    """Append accepted raw-order drops (all pending ones, or ``batch_ids``); returns the appended rows.
+
+    ``fail_before_commit`` is for recovery drills: everything is written but
+    nothing committed, exactly as if the job had stopped at that point.
+    """
     snap = store.snapshot()
     feed = _pending(order_batch, store, "order_batch")
     if batch_ids is not None:
