@@ -231,15 +231,27 @@ def returning_ids(spark: SparkSession, data_dir: str, store_root: str | None = N
     return onboard_customers(spark, data_dir, store_root, clock).select("seq", "customer_id", "order_id")
 
 
-def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFrame) -> DataFrame:
-    """Remove requested customers and their orders from both tables in one commit."""
+def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFrame,
+                     rewrite: bool = True) -> DataFrame:
+    """Remove requested customers and their orders from both tables in one commit.
+
+    With ``rewrite`` both tables are written anew without them.  Without it
+    only the deleted ids are written and readers leave those rows out: on a
+    very large order table this avoids rewriting the orders of every other
+    customer, until ``TableStore.compact`` folds the deletions in.  Either
+    way, high-water ids are carried over, so deleted ids are never handed
+    out again.
+    """
     snap = store.snapshot()
     result = ingest.delete_customers_cascade(deletions, store.customers(snap), store.orders(snap))
     rf, report = _side(spark, store, "receipts/customer_deletions", result.report)
+    sides = {"receipts/customer_deletions": [rf]}
+    if not rewrite:
+        store.mark_deleted(report.select("customer_id"), sides=sides, base=snap)
+        return report
     cf = store.write_folder("customers", result.customers)
     of = store.write_folder("orders", result.orders)
-    # High-water ids are carried over, so deleted ids are never handed out again.
-    store.commit(replace={"customers": [cf], "orders": [of]}, sides={"receipts/customer_deletions": [rf]},
+    store.commit(replace={"customers": [cf], "orders": [of]}, sides=sides, clear_deleted=True,
                  note="delete customers", base=snap)
     return report
 
@@ -262,8 +274,9 @@ def reset_store(spark: SparkSession, store: TableStore, customer_list: DataFrame
     of = store.write_folder("orders", result.orders)
     # Ids restart: the next customer and order ids follow the renumbered lists.
     n, m = spark.read.parquet(cf).count(), spark.read.parquet(of).count()
+    # Deleted-id files named the old numbering; the new tables need none of them.
     new = store.commit(replace={"customers": [cf], "orders": [of]}, customer_high=n, order_high=m,
-                       restart_ids=True, note="reset", base=snap)
+                       restart_ids=True, clear_deleted=True, note="reset", base=snap)
     return store.orders(new)
 
 

@@ -19,6 +19,7 @@ is read with Spark like any table.
 
 from __future__ import annotations
 
+import uuid
 import uuid
 from dataclasses import dataclass, field
 
@@ -40,9 +41,13 @@ LOG_SCHEMA = T.StructType([
     T.StructField("drops", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
     T.StructField("sides", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("raw", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("deleted", T.ArrayType(T.StringType())),
     T.StructField("note", T.StringType()),
 ])
 
+# Folders of deleted customer ids hold this one column.
+DELETED_IDS = T.StructType([T.StructField("customer_id", T.LongType(), True)])
+
 
 class CommitConflict(RuntimeError):
     """Another commit took the version this writer meant to create."""
@@ -60,6 +65,8 @@ class Snapshot:
     sides: dict[str, list[str]] = field(default_factory=dict)
     # Folders imported as they were exported, which may hold repeated rows.
     raw: dict[str, list[str]] = field(default_factory=dict)
+    # Folders of customer ids deleted but not yet rewritten out of the tables.
+    deleted: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -90,7 +97,8 @@ class TableStore:
                         r["customer_high"] or 0, r["order_high"] or 0,
                         {k: list(v) for k, v in (r["drops"] or {}).items()},
                         {k: list(v) for k, v in (r["sides"] or {}).items()},
-                        {k: list(v) for k, v in (r["raw"] or {}).items()})
+                        {k: list(v) for k, v in (r["raw"] or {}).items()},
+                        list(r["deleted"] or []))
 
     def committed_drops(self, feed: str) -> DataFrame:
         """(batch_id) of every drop of ``feed`` committed so far, read from the whole log."""
@@ -118,7 +126,15 @@ class TableStore:
                          .dropDuplicates(["id"]))
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if snap.deleted:
+            # Deleted customers leave both tables at read time: an anti-join with
+            # their ids, which adaptive execution broadcasts while the list is small.
+            gone = self.spark.read.schema(DELETED_IDS).parquet(*snap.deleted)
+            key = "id" if name == "customers" else "customer_id"
+            table = table.join(gone.withColumnRenamed("customer_id", key), key, "left_anti") \
+                .select(*schema.fieldNames())
+        return table
 
     def side(self, kind: str, schema: T.StructType | str, snap: Snapshot | None = None) -> DataFrame:
         """Committed side outputs of one kind (load receipts, rejected rows)."""
@@ -145,7 +161,8 @@ class TableStore:
     def commit(self, *, append: dict[str, list[str]] | None = None, replace: dict[str, list[str]] | None = None,
                customer_high: int | None = None, order_high: int | None = None,
                drops: dict[str, list[int]] | None = None, sides: dict[str, list[str]] | None = None,
-               raw: dict[str, list[str]] | None = None, note: str = "", base: Snapshot | None = None,
+               raw: dict[str, list[str]] | None = None, deleted: list[str] | None = None,
+               clear_deleted: bool = False, note: str = "", base: Snapshot | None = None,
                restart_ids: bool = False) -> Snapshot:
         """Make written folders visible in one step.
 
@@ -153,6 +170,8 @@ class TableStore:
         folders for new ones, ``sides`` adds folders of side outputs.
         High-water ids only ever grow, except that ``restart_ids`` (a full
         reset that renumbers both tables from 1) sets them to the given values.
+        ``deleted`` adds folders of deleted customer ids; ``clear_deleted``
+        drops them once both tables were rewritten without those customers.
         """
         base = base if base is not None else self.snapshot()
         folders = {k: list(v) for k, v in (base.folders if base else {"customers": [], "orders": []}).items()}
@@ -163,10 +182,12 @@ class TableStore:
         all_sides = {k: list(v) for k, v in (base.sides if base else {}).items()}
         for kind, new in (sides or {}).items():
             all_sides[kind] = all_sides.get(kind, []) + list(new)
-        # Raw folders stay raw while they are part of their table.
+        # Raw folders stay raw while they are part of their table; a replaced table is clean.
         all_raw = {k: [f for f in v if f in folders.get(k, [])] for k, v in (base.raw if base else {}).items()}
         for name, new in (raw or {}).items():
             all_raw[name] = all_raw.get(name, []) + list(new)
+        all_deleted = [] if clear_deleted else list(base.deleted if base else [])
+        all_deleted += list(deleted or [])
         version = (base.version if base else 0) + 1
         keep_c = 0 if restart_ids or not base else base.customer_high
         keep_o = 0 if restart_ids or not base else base.order_high
@@ -177,9 +198,10 @@ class TableStore:
             {k: list(v) for k, v in (drops or {}).items()},
             all_sides,
             all_raw,
+            all_deleted,
         )
         row = (snap.version, folders["customers"], folders["orders"], snap.customer_high, snap.order_high,
-               snap.drops, all_sides, all_raw, note)
+               snap.drops, all_sides, all_raw, all_deleted, note)
         entry = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
         target = f"{self.log_path}/commit={version:010d}"
         if path_exists(self.spark, target):
@@ -187,6 +209,25 @@ class TableStore:
         entry.write.mode("errorifexists").json(target)
         return snap
 
+    def mark_deleted(self, customer_ids: DataFrame, sides: dict[str, list[str]] | None = None,
+                     note: str = "delete customers", base: Snapshot | None = None) -> Snapshot:
+        """Delete customers and their orders by recording their ids; no table file is rewritten.
+
+        The ids (one column, ``customer_id``) are written to a new folder and
+        listed in the commit; readers leave those customers and their orders
+        out.  ``compact`` later rewrites both tables without them.
+        """
+        folder = f"{self.root}/deleted/{uuid.uuid4().hex}"
+        customer_ids.select(F.col("customer_id").cast("bigint")).write.mode("errorifexists").parquet(folder)
+        return self.commit(deleted=[folder], sides=sides, note=note, base=base)
+
+    def compact(self, note: str = "compact") -> Snapshot:
+        """Rewrite both tables as they read now (one row per id, deletions applied) into new folders."""
+        snap = self.snapshot()
+        customers, orders = self.customers(snap), self.orders(snap)
+        cf, of = self.write_folder("customers", customers), self.write_folder("orders", orders)
+        return self.commit(replace={"customers": [cf], "orders": [of]}, clear_deleted=True, note=note, base=snap)
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, customers_path: str, orders_path: str,
                note: str = "import") -> "TableStore":

@@ -142,3 +142,24 @@ def test_daily_steps_keep_ids_consecutive(spark, small_dir, scratch):
     high = ShopData(spark, small_dir).raw("shop_orders").agg(F.max("id")).first()[0]
     assert ids == list(range(high + 1, high + 1 + len(ids)))
     assert store.snapshot().order_high == high + len(ids)
+
+
+def test_marked_deletes_read_like_rewritten_ones(spark, small_dir, scratch):
+    from shopledger.operators import reports
+
+    d = ShopData(spark, small_dir)
+    rewritten = write_jobs.open_store(spark, small_dir, f"{scratch}/a")
+    marked = write_jobs.open_store(spark, small_dir, f"{scratch}/b")
+    r1 = write_jobs.delete_customers(spark, rewritten, d.raw("customer_deletions"))
+    r2 = write_jobs.delete_customers(spark, marked, d.raw("customer_deletions"), rewrite=False)
+    assert sorted(map(tuple, r1.collect())) == sorted(map(tuple, r2.collect()))
+    for table in ("customers", "orders"):
+        a = rewritten.table(table).collect()
+        b = marked.table(table).collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    # Later loads see the deletions too, and compaction changes nothing that readers see.
+    before = sorted(map(tuple, reports.status_report(marked.orders()).collect()))
+    marked.compact()
+    assert not marked.snapshot().deleted
+    assert sorted(map(tuple, reports.status_report(marked.orders()).collect())) == before
+    assert marked.snapshot().order_high == rewritten.snapshot().order_high
