@@ -292,36 +292,36 @@ def late_order_rows(order_batch: DataFrame, lag_days: int = 7) -> DataFrame:
 
 
 def audit_stored_tables(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
-    """Seven rows (table_name, rule, rows) checking imported snapshots against the table rules."""
-    customers = customers_raw.dropDuplicates(["id"])
-    orders = orders_raw.dropDuplicates(["id"])
-    c_ids = customers.select(F.col("id").alias("customer_id"))
+    """Seven rows (table_name, rule, rows) checking imported snapshots against the table rules.
 
-    def repeated(df: DataFrame) -> DataFrame:
-        return df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).agg(
-            F.count_if(F.col("n") > 1).alias("rows"))
+    Each table is grouped by id once: the group size tells repeated ids, and
+    one row per id carries the values for every other rule.  All rules of a
+    table are then conditional counts over that one grouping.
+    """
+    def by_id(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in columns])
 
+    customers = by_id(customers_raw, list(NAME_COLUMNS))
+    orders = by_id(orders_raw, ["customer_id", "status", "amount"])
+    c = F.col
     cust = customers.agg(
-        F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("not_null"),
+        F.count_if(c("n") > 1).alias("repeated_id"),
+        F.count_if(c("first_name").isNull() | c("last_name").isNull()).alias("not_null"),
         F.count_if(any_text_too_long()).alias("length"))
-    orphans = orders.join(c_ids, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("rows"))
-    ords = orders.agg(
-        F.count_if(~F.col("status").isin(*STATUS_LABELS) | F.col("status").isNull()).alias("status"),
-        F.count_if(F.col("amount") < F.lit(0)).alias("amount"))
-
-    def row(df: DataFrame, table: str, rule: str, col: str = "rows") -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         F.col(col).cast("bigint").alias("rows"))
-
-    return _union([
-        row(repeated(customers_raw), "shop_customers", "repeated_id"),
-        row(cust, "shop_customers", "not_null", "not_null"),
-        row(cust, "shop_customers", "length", "length"),
-        row(repeated(orders_raw), "shop_orders", "repeated_id"),
-        row(orphans, "shop_orders", "orphan"),
-        row(ords, "shop_orders", "status", "status"),
-        row(ords, "shop_orders", "amount", "amount"),
-    ])
+    known = customers.select(c("id").alias("customer_id"), F.lit(True).alias("known"))
+    ords = orders.join(known, "customer_id", "left").agg(
+        F.count_if(c("n") > 1).alias("repeated_id"),
+        F.count_if(c("known").isNull()).alias("orphan"),
+        F.count_if(~c("status").isin(*STATUS_LABELS) | c("status").isNull()).alias("status"),
+        F.count_if(c("amount") < F.lit(0)).alias("amount"))
+
+    def rows(stats: DataFrame, table: str, rules: list[str]) -> DataFrame:
+        pairs = ", ".join(f"'{r}', {r}" for r in rules)
+        return stats.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, rows)").select(
+            F.lit(table).alias("table_name"), "rule", c("rows").cast("bigint").alias("rows"))
+
+    return rows(cust, "shop_customers", ["repeated_id", "not_null", "length"]).unionByName(
+        rows(ords, "shop_orders", ["repeated_id", "orphan", "status", "amount"]))
 
 
 def apply_defaults(order_requests: DataFrame, clock: Column) -> DataFrame:
