@@ -88,7 +88,9 @@ def customer_segments(points: DataFrame, centres: list[tuple[float, float]] | No
     centres, rounds).
     """
     checkpoint_root(points.sparkSession)
-    pts = points.select("id", "x", "y").checkpoint(eager=True)
+    # The checkpoint bounds recomputation if an executor is lost; the cache
+    # keeps the rounds from re-reading it.
+    pts = points.select("id", "x", "y").checkpoint(eager=True).persist()
     current = list(centres or START_CENTRES)
     previous: list[tuple[float, float]] | None = None
     rounds = 0
