@@ -111,6 +111,8 @@ def customer_segments(points: DataFrame, centres: list[tuple[float, float]] | No
         previous, current = current, new
     # ``previous`` produced the last assignment; when it settled, current == means of it.
     final = previous if previous is not None else current
+    # Later reads of the result fall back to the checkpoint files.
+    pts.unpersist()
     assigned = pts.select("id", _nearest(final).cast("int").alias("segment"), "x", "y")
     return assigned, current, rounds
 
