@@ -34,7 +34,7 @@ LEFT JOIN (SELECT customer_id, count(id) AS orders, sum(amount) AS revenue
 def publish_tables(spark: SparkSession, database: str, customers: DataFrame, orders: DataFrame,
                    location: str) -> None:
     """Create a database holding the two tables, stored as Parquet under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
     customers.select(*CUSTOMERS.fieldNames()).write.mode("errorifexists") \
         .option("path", f"{location}/customers").saveAsTable(f"{database}.customers")
     orders.select(*ORDERS.fieldNames()).write.mode("errorifexists") \
