@@ -28,10 +28,25 @@ PENDING = STATUS_LABELS[0]
 
 @dataclass
 class LoadResult:
-    """Rows to append, and the rejected rows with the rules they break."""
+    """Rows to append, and the rejected rows with the rules they break.
+
+    Both come from one set of per-row rule results, kept cached while the
+    caller writes them; ``release`` frees it.  If cached blocks are lost
+    they are recomputed from the same inputs, with the same result.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+
+
+def _judged(ruled: DataFrame) -> DataFrame:
+    """Per-row rule results, cached: accepted and rejected rows are both read from them."""
+    return ruled.persist()
 
 
 def _accepted_drops(ruled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,33 +63,35 @@ def _stored_names(df: DataFrame) -> list[Column]:
 
 def load_customers(customer_batch: DataFrame, start_after: int, clock: Column) -> LoadResult:
     """Customers of drops whose every row passes, numbered after ``start_after`` in (batch_id, seq) order."""
-    good, bad = _accepted_drops(Q.customer_batch_rules(customer_batch))
+    ruled = _judged(Q.customer_batch_rules(customer_batch))
+    good, bad = _accepted_drops(ruled)
     rows = good.select("seq", "batch_id", *_stored_names(good), clock.cast("timestamp_ntz").alias("created_at"))
     numbered = number_rows(rows, ["batch_id", "seq"], start_after)
     accepted = numbered.select("seq", "batch_id", "id", *NAME_COLUMNS, "created_at")
-    return LoadResult(accepted, bad.select("batch_id", "seq", "rules"))
+    return LoadResult(accepted, bad.select("batch_id", "seq", "rules"), ruled)
 
 
 def load_orders(order_batch: DataFrame, customers: DataFrame, start_after: int) -> LoadResult:
     """Raw orders of drops whose every row passes, typed and numbered in (batch_id, seq) order."""
-    good, bad = _accepted_drops(Q.order_batch_rules(order_batch, customers))
+    ruled = _judged(Q.order_batch_rules(order_batch, customers))
+    good, bad = _accepted_drops(ruled)
     rows = good.select("seq", "batch_id", F.col("customer_key").alias("customer_id"),
                        F.col("amount_value").alias("amount"), "status",
                        F.col("order_day").alias("order_date"))
     numbered = number_rows(rows, ["batch_id", "seq"], start_after)
     accepted = numbered.select("seq", "batch_id", "id", "customer_id", "amount", "status", "order_date")
-    return LoadResult(accepted, bad.select("batch_id", "seq", "rules"))
+    return LoadResult(accepted, bad.select("batch_id", "seq", "rules"), ruled)
 
 
 def add_orders(order_requests: DataFrame, customers: DataFrame, start_after: int, clock: Column) -> LoadResult:
     """Pending orders dated on the clock's day; each request succeeds or fails alone."""
-    ruled = Q.order_request_rules(order_requests, customers)
+    ruled = _judged(Q.order_request_rules(order_requests, customers))
     good = ruled.where(F.size("rules") == 0)
     rows = good.select("seq", "customer_id", F.col("amount_value").alias("amount"),
                        F.lit(PENDING).alias("status"), F.to_date(clock).alias("order_date"))
     numbered = number_rows(rows, ["seq"], start_after)
     accepted = numbered.select("seq", "id", "customer_id", "amount", "status", "order_date")
-    return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"))
+    return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"), ruled)
 
 
 def onboard_customers(signups: DataFrame, customer_after: int, order_after: int, clock: Column,
@@ -87,7 +104,7 @@ def onboard_customers(signups: DataFrame, customer_after: int, order_after: int,
     sign-up never matches an existing customer: identical sign-ups with
     different seq become different customers.
     """
-    ruled = Q.signup_rules(signups)
+    ruled = _judged(Q.signup_rules(signups))
     good = ruled.where(F.size("rules") == 0)
     keys = order_by or ["seq"]
     extra = [k for k in keys if k != "seq"]
@@ -100,7 +117,7 @@ def onboard_customers(signups: DataFrame, customer_after: int, order_after: int,
         *NAME_COLUMNS, "amount",
         F.lit(PENDING).alias("status"), F.to_date(clock).alias("order_date"),
         clock.cast("timestamp_ntz").alias("created_at"))
-    return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"))
+    return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"), ruled)
 
 
 def signup_tables(onboarded: DataFrame) -> tuple[DataFrame, DataFrame]:

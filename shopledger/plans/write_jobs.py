@@ -81,6 +81,7 @@ def load_customer_drops(spark: SparkSession, store: TableStore, customer_batch:
     # The receipt folder is also the table's new folder: table reads take only the table's columns.
     rf, receipt = _side(spark, store, "receipts/customer_batch", result.accepted)
     xf, rejected = _side(spark, store, "rejected/customer_batch", result.rejected)
+    result.release()
     high = receipt.agg(F.max("id")).first()[0]
     store.commit(append={"customers": [rf]}, customer_high=high,
                  drops={"customer_batch": _drop_ids(receipt, rejected)},
@@ -104,6 +105,7 @@ def load_order_drops(spark: SparkSession, store: TableStore, order_batch: DataFr
     # The receipt folder is also the table's new folder: table reads take only the table's columns.
     rf, receipt = _side(spark, store, "receipts/order_batch", result.accepted)
     xf, rejected = _side(spark, store, "rejected/order_batch", result.rejected)
+    result.release()
     if fail_before_commit:
         raise RuntimeError("stopped before commit")
     high = receipt.agg(F.max("id")).first()[0]
@@ -181,6 +183,7 @@ def add_order_requests(spark: SparkSession, store: TableStore, requests: DataFra
     result = ingest.add_orders(requests, store.customers(snap), snap.order_high, clock_column(clock))
     rf, receipt = _side(spark, store, "receipts/order_requests", result.accepted)
     xf = _write_side(store, "rejected/order_requests", result.rejected)
+    result.release()
     high = receipt.agg(F.max("id")).first()[0]
     store.commit(append={"orders": [rf]}, order_high=high,
                  sides={"receipts/order_requests": [rf], "rejected/order_requests": [xf]},
@@ -204,6 +207,7 @@ def onboard_signups(spark: SparkSession, store: TableStore, signups: DataFrame,
                                       order_by=order_by or ["seq"])
     rf, receipt = _side(spark, store, "receipts/signup_batch", result.accepted)
     xf = _write_side(store, "rejected/signup_batch", result.rejected)
+    result.release()
     new_customers, new_orders = ingest.signup_tables(receipt)
     # Customers are written before their orders, and both become visible in one commit.
     cf = store.write_folder("customers", new_customers)
