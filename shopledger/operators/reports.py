@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.columns import city_label, display_name, money, report_name
 from shopledger.functions.parsing import date_from_text
 from shopledger.schemas import MONEY_TYPE, OPEN_OR_CANCELLED, UNKNOWN_CITY
+from shopledger.session import checkpoint_root
 
 
 def is_completed(status: str | Column = "status", open_or_cancelled=OPEN_OR_CANCELLED) -> Column:
@@ -159,21 +160,17 @@ def revenue_between_ranges(ranges: DataFrame, orders: DataFrame) -> DataFrame:
                  F.when(valid, F.col("end_day")).alias("end_day"))
 
     ok = r.where("valid")
-    points = ok.select(F.col("end_day").alias("day")).union(
-        ok.select(F.date_sub("start_day", 1).alias("day")))
-    running = running_revenue_calendar(orders, points)
-
-    def lookup(day_col: Column, name: str) -> DataFrame:
-        keyed = ok.select("range_id", day_col.alias("day"))
-        return keyed.join(running, "day", "left").select(
-            "range_id", F.coalesce("through", F.lit(0)).alias(name))
-
-    totals = lookup(F.col("end_day"), "upto_end").join(
-        lookup(F.date_sub("start_day", 1), "before_start"), "range_id")
+    # Both ends of every valid range, looked up in one join: the running total
+    # through the end day, and through the day before the start.
+    ends = ok.select("range_id", F.col("end_day").alias("day"), F.lit(1).alias("sign")).union(
+        ok.select("range_id", F.date_sub("start_day", 1).alias("day"), F.lit(-1).alias("sign")))
+    running = running_revenue_calendar(orders, ends.select("day"))
+    totals = (ends.join(running, "day", "left")
+              .groupBy("range_id")
+              .agg(F.sum(F.col("sign") * F.coalesce("through", F.lit(0))).alias("revenue")))
     return r.join(totals, "range_id", "left").select(
         "range_id", "valid", "start_day", "end_day",
-        F.when(F.col("valid"), (F.col("upto_end") - F.col("before_start")).cast(MONEY_TYPE))
-        .alias("dates_revenue"))
+        F.when(F.col("valid"), F.col("revenue").cast(MONEY_TYPE)).alias("dates_revenue"))
 
 
 def running_revenue_calendar(orders: DataFrame, extra_days: DataFrame | None = None) -> DataFrame:
@@ -185,6 +182,10 @@ def running_revenue_calendar(orders: DataFrame, extra_days: DataFrame | None = N
     size is the date span, at most a few million days, never the order count.
     """
     days = orders.groupBy(F.col("order_date").alias("day")).agg(F.sum("amount").alias("day_revenue"))
+    # One row per order day: checkpointed once so the orders are read once,
+    # however many times the small calendar steps below use it.
+    checkpoint_root(orders.sparkSession)
+    days = days.checkpoint(eager=True)
     edges = days.select("day")
     if extra_days is not None:
         edges = edges.union(extra_days.select("day"))
