@@ -191,18 +191,18 @@ def check_primary_key(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFr
 
 
 def check_foreign_key(order_batch: DataFrame, order_requests: DataFrame, customers: DataFrame) -> DataFrame:
-    """(feed, seq, customer_id) of incoming orders naming an unknown customer id."""
+    """(feed, seq, customer_id) of incoming orders naming an unknown customer id.
+
+    Both feeds' customer ids are put together first, so the customer table
+    is read and joined once.
+    """
     ids = customers.select(F.col("id").alias("customer_id"))
-    raw = (order_batch.select("seq", P.customer_id_from_text("customer_id").alias("customer_id"),
-                              P.is_customer_id_text("customer_id").alias("is_id"))
-           .where("is_id"))
-    # Digit texts too long for BIGINT name no customer either.
-    raw_unknown = raw.join(ids, "customer_id", "left_anti") \
-        .select(F.lit("order_batch").alias("feed"), "seq", "customer_id")
-    req = order_requests.where(F.col("customer_id").isNotNull()).select("seq", "customer_id")
-    req_unknown = req.join(ids, "customer_id", "left_anti") \
-        .select(F.lit("order_requests").alias("feed"), "seq", "customer_id")
-    return raw_unknown.union(req_unknown)
+    # Digit texts too long for BIGINT name no customer either: they stay with a NULL id.
+    raw = order_batch.where(P.is_customer_id_text("customer_id")).select(
+        F.lit("order_batch").alias("feed"), "seq", P.customer_id_from_text("customer_id").alias("customer_id"))
+    req = order_requests.where(F.col("customer_id").isNotNull()).select(
+        F.lit("order_requests").alias("feed"), "seq", "customer_id")
+    return raw.unionByName(req).join(ids, "customer_id", "left_anti").select("feed", "seq", "customer_id")
 
 
 def check_types(order_batch: DataFrame, order_requests: DataFrame, signups: DataFrame) -> DataFrame:

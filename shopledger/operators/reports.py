@@ -330,10 +330,11 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     days = orders.groupBy("customer_id", "order_date").agg(F.count("id").alias("n"))
     prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("gap", F.datediff("order_date", prev))
-    weighted = gaps.select("customer_id", F.col("gap").alias("days"), F.lit(1).alias("weight")) \
-        .where(F.col("days").isNotNull()) \
-        .unionByName(gaps.where(F.col("n") > 1).select("customer_id", F.lit(0).alias("days"),
-                                                       (F.col("n") - 1).alias("weight")))
+    # Each day gives (gap to the previous order day, weight 1) and (0 days, n - 1): one pass.
+    entries = F.array_compact(F.array(
+        F.when(F.col("gap").isNotNull(), F.struct(F.col("gap").alias("days"), F.lit(1).alias("weight"))),
+        F.when(F.col("n") > 1, F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("weight")))))
+    weighted = gaps.select("customer_id", F.inline(entries))
     per = weighted.groupBy("customer_id").agg(
         F.expr("percentile(days, 0.5, weight)").alias("median_days"),
         (F.sum("weight") + 1).cast("bigint").alias("orders"))
