@@ -60,11 +60,11 @@ def _side(spark: SparkSession, store: TableStore, kind: str, df: DataFrame) -> t
 
 
 def _drop_ids(*frames: DataFrame) -> list[int]:
-    """Distinct batch ids of the given rows: one number per daily drop."""
-    ids: set[int] = set()
-    for df in frames:
-        ids.update(r["batch_id"] for r in df.select("batch_id").distinct().collect())
-    return sorted(ids)
+    """Distinct batch ids of the given rows, in one job: one number per daily drop."""
+    ids = frames[0].select("batch_id")
+    for df in frames[1:]:
+        ids = ids.union(df.select("batch_id"))
+    return sorted(r["batch_id"] for r in ids.distinct().collect())
 
 
 def _pending(feed: DataFrame, store: TableStore, name: str) -> DataFrame:
