@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import byte_bpe, token_codes, warc
+from shopledger.llm import (byte_bpe, decontamination, line_runs, passages, similarity_join, token_codes, toxicity,
+                            vector_dedup, warc)
 from shopledger.session import scratch_folder
 
 
@@ -41,3 +42,42 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         tokenizer_json = file.read()
     token_codes.write_codes(_table(spark, data_dir, "documents"), path, tokenizer_json, end_id=2)
     return token_codes.read_documents(spark, path)
+
+
+def link_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links, component and whether the vector stays."""
+    return vector_dedup.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents: class, links and whether the document stays."""
+    return similarity_join.link_documents(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that stand in an earlier document or earlier in the same one."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def find_repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of lines of documents that occurred earlier."""
+    return line_runs.repeated_runs(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document.  One in five documents, chosen by checksum of the id, is held out from fitting."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit(documents, labels.where(~held_out()))
+    found = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model, "text").alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                        "found.passages")
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")) \
+        .drop("text_key")

@@ -82,6 +82,13 @@ def read_slice(levels: list[Level], start: int, stop: int) -> np.ndarray:
     return ids
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one above 255."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 _memories: dict[tuple, PieceMemory] = {}
 
 
@@ -91,10 +98,10 @@ def _memory_for(tokenizer_json: str) -> PieceMemory:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        model, letters = Tokenizer.from_str(tokenizer_json).model, byte_letters()
         _memories.clear()
-        _memories[key] = PieceMemory(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+        _memories[key] = PieceMemory(
+            lambda piece: [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(letters))])
     return _memories[key]
 
 
