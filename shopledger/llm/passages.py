@@ -1,15 +1,15 @@
-"""Repeated passages by hashes of text units.
-
-Texts are cut into units at line ends and punctuation.  Units are normalised
-(lower case, words only) and hashed; the digests are grouped over all texts,
-and the earliest occurrence of each stays.  Where later occurrences follow each
-other over enough words, that passage is removed.  Small units make this work
-for passages that start or end within a line.
+"""Repeated passages by hashes of lines and parts of lines.
+
+Lines are normalised (lower case, words only) and cut into units of a few
+words.  The words themselves say where to cut, so equal passages give equal
+units wherever they stand in a line and whatever the punctuation.  The digests
+of the units are grouped over all texts, and the earliest occurrence of each
+stays.  Where later occurrences follow each other over enough words, that
+passage is removed.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,28 +19,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.joins import join_measured, kept, text_key
-from shopledger.llm.words import hash_words, mix, words_of
+from shopledger.llm.words import hash_words, mix, word_spans, words_of
+
+#: One in so many distinct words ends a unit.
+UNIT_WORDS = 6
+#: Units of fewer words are too common to say anything about a passage.
+LEAST_WORDS = 3
 
-_UNIT = re.compile(r"[^.,;:!?|\n]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def units(text: str | None) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """Character spans, word counts and digests of the units of a text that hold a word."""
-    spans, words, counts = [], [], []
-    for match in _UNIT.finditer(text or ""):
-        if own := words_of(match.group()):
-            spans.append(match.span())
-            counts.append(len(own))
-            words += own
-    if not spans:
-        return [], np.zeros(0, np.int32), np.zeros(0, np.int64)
-    sizes = np.array(counts)
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    place = np.arange(len(words)) - np.repeat(first, sizes)
+def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop, word count and digest of the units of a text."""
+    spans = np.array(word_spans(text or ""), np.int32).reshape(-1, 2)
+    if not len(spans):
+        return spans[:, 0], spans[:, 1], np.zeros(0, np.int32), np.zeros(0, np.int64)
+    hashes = hash_words(words_of(text))
+    breaks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord("\n"))
+    line = np.searchsorted(breaks, spans[:, 0])
+    ends = (mix(hashes) % np.uint64(UNIT_WORDS) == 0) | np.append(line[1:] != line[:-1], True)
+    last = np.flatnonzero(ends)
+    first = np.concatenate([[0], last[:-1] + 1])
+    sizes = last - first + 1
+    place = np.arange(len(hashes)) - np.repeat(first, sizes)
     # A unit's digest is the sum of its words' hashes, each mixed with its place.
-    placed = mix(mix(hash_words(words) + _ODD) + place.astype(np.uint64) * _ODD)
-    return spans, sizes.astype(np.int32), mix(np.add.reduceat(placed, first)).view(np.int64)
+    placed = mix(mix(hashes + _ODD) + place.astype(np.uint64) * _ODD)
+    return spans[first, 0], spans[last, 1], sizes.astype(np.int32), mix(np.add.reduceat(placed, first)).view(np.int64)
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
@@ -60,12 +64,11 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
                 if not sum(times):
                     continue
                 row = pa.array(np.repeat(np.arange(len(found)), times))
-                spans = np.array([s for f in found for s in f[0]], np.int32)
+                start, stop, words, digest = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(row), part.column(1).take(row),
                      pa.array(np.concatenate([np.arange(t, dtype=np.int32) for t in times])),
-                     pa.array(spans[:, 0]), pa.array(spans[:, 1]), pa.array(np.concatenate([f[1] for f in found])),
-                     pa.array(np.concatenate([f[2] for f in found]))],
+                     start, stop, words, digest],
                     ["id", "text_key", "unit", "start", "stop", "words", "digest"])
 
     texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
@@ -81,8 +84,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
         Window.partitionBy("id", "text_key").orderBy("unit")))
     runs = ranked.groupBy("id", "text_key", "run").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
-        F.min_by("first", "unit").alias("first"))
-    return runs.where(F.col("n_words") >= min_words).select(
+        F.sum(F.when(F.col("words") >= LEAST_WORDS, F.col("words"))).alias("telling"), F.min_by("first", "unit").alias("first"))
+    return runs.where(F.col("telling") >= min_words).select(
         F.col("id").alias(key), "text_key", "start", "stop", "n_words", F.col("first").alias("first_key"))
 
 

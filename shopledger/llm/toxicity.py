@@ -1,10 +1,11 @@
 """Toxic passages by maximum-scoring segments.
 
-Every word has a score: the log-odds of toxic against clean documents, with a
-Dirichlet prior centred on the word's overall rate, so rare words stay near
-zero.  A linear-time scan over the scores finds all maximal-scoring segments.
-The significance of a document's segments follows from the extreme-value
-distribution of the same statistic over clean documents.
+Every word has a score: the log-odds of the toxic label for documents that
+hold it.  A Dirichlet prior draws the word's rate to that of all words with the
+same beginning, and theirs to the overall rate, so unknown forms of a known
+stem count and rare words stay near zero.  A linear-time scan over the scores
+finds all maximal-scoring segments.  What a document's segments add up to is
+judged by the extreme-value distribution of the same sum over clean documents.
 """
 
 from __future__ import annotations
@@ -16,19 +17,24 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.words import hash_words, word_spans, words_of
+from shopledger.llm.words import hash_words, mix, word_spans, words_of
 
-#: Words are counted in so many hashed slots; this bounds the model.
-SLOTS = 1 << 18
+#: Words and word beginnings are counted in so many hashed slots; this bounds the model.
+SLOTS = 1 << 20
+#: Letters of a word's beginning.
+STEM_LETTERS = 5
 #: Labelled documents used for fitting, chosen by a hash of their id.
 FITTED_DOCUMENTS = 50_000
-#: Documents that each word's prior is worth.
-PRIOR_DOCUMENTS = 20.0
+#: Documents that a prior is worth.
+PRIOR_DOCUMENTS = 5.0
 #: Taken from every word's score, so that segments of neutral words lose.
-DRIFT = 0.05
+DRIFT = 0.3
+#: Segments count with what they score above this.
+SIGNIFICANT = 1.5
 
 RESULT = "struct<score:double,passages:array<struct<start:int,stop:int,score:double>>>"
 
@@ -65,29 +71,42 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b + 1, h - l) for a, b, l, h in zip(firsts, lasts, before, through)]
 
 
+def slots_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of words, and of their beginnings."""
+    stems = hash_words([w[:STEM_LETTERS] for w in words])
+    return (hash_words(words) % np.uint64(SLOTS)).astype(np.int64), (mix(stems + np.uint64(1)) % np.uint64(SLOTS)).astype(np.int64)
+
+
 @dataclass
 class ToxicityModel:
-    """Word scores, and the extreme-value law of ``statistic`` over clean documents."""
+    """Toxic and all documents by slot, and the extreme-value law of ``found``'s sum over clean documents."""
 
-    scores: np.ndarray
+    toxic: np.ndarray
+    documents: np.ndarray
     share: float
     centre: float = 0.0
     spread: float = 1.0
 
-    def found(self, words: list[str]) -> tuple[float, list[tuple[int, int, float]]]:
-        """The document statistic and its significant segments.
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        own, stem = slots_of(words)
+        rate = (self.toxic[stem] + PRIOR_DOCUMENTS * self.share) / (self.documents[stem] + PRIOR_DOCUMENTS)
+        rate = (self.toxic[own] + PRIOR_DOCUMENTS * rate) / (self.documents[own] + PRIOR_DOCUMENTS)
+        rate = np.clip(rate, 1e-6, 1 - 1e-6)
+        return np.log(rate / (1 - rate)) - math.log(self.share / (1 - self.share))
 
-        A segment is significant if its score exceeds the logarithm of the
-        number of words, the level that chance reaches about once in a text.
-        """
+    def found(self, words: list[str]) -> tuple[float, list[tuple[int, int, float]]]:
+        """What the significant segments add up to, and those segments."""
         if not words:
-            return -math.inf, []
-        slots = hash_words(words) % np.uint64(SLOTS)
-        parts = segments(self.scores[slots] - DRIFT)
-        level = math.log(len(words) + 1)
-        strong = [(a, b, s - level) for a, b, s in parts if s > level]
-        best = max((s for _, _, s in parts), default=0.0) - level
-        return (sum(s for _, _, s in strong) if strong else best), strong
+            return 0.0, []
+        number, distinct = pd.factorize(np.array(words, object))
+        # Only a word's first occurrence is evidence; a text that repeats one word says nothing more.
+        scores = np.zeros(len(words))
+        first = np.unique(number, return_index=True)[1]
+        scores[first] = self.word_scores(list(distinct))
+        parts = segments(scores - DRIFT)
+        strong = [(a, b, s - SIGNIFICANT) for a, b, s in parts if s > SIGNIFICANT]
+        # The best segment breaks ties between documents without a significant one.
+        return sum(s for _, _, s in strong) + 0.01 * max((s for _, _, s in parts), default=0.0), strong
 
     def probability(self, statistic: float) -> float:
         """Probability of the toxic label.
@@ -95,7 +114,7 @@ class ToxicityModel:
         The chance p of such a statistic in a clean document gives the largest
         odds that a toxic one can lend to it, 1 / (-e p ln p).
         """
-        p = -math.expm1(-math.exp(min(50.0, -(statistic - self.centre) / self.spread))) if statistic > -math.inf else 1.0
+        p = -math.expm1(-math.exp(min(50.0, -(statistic - self.centre) / self.spread)))
         p = max(p, 1e-300)
         ratio = 1 / (-math.e * p * math.log(p)) if p < 1 / math.e else (1 - p) / (1 - 1 / math.e)
         odds = self.share / (1 - self.share) * ratio
@@ -124,42 +143,45 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     held = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS + 1), np.int64)  # the last slot counts documents
+        counts = np.zeros((2, SLOTS + 1), np.int32)  # the last slot counts documents
         for batch in batches:
             for value, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                slots = np.unique(hash_words(words_of(value.as_py())) % np.uint64(SLOTS)).astype(np.int64)
-                counts[int(toxic > 0), slots] += 1
-                counts[int(toxic > 0), SLOTS] += 1
-        used = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[1, used]), pa.array(counts[0, used])],
-                                         ["slot", "toxic", "clean"])
-
-    rows = texts.where(~held).select("text", "label").mapInArrow(count, "slot bigint, toxic bigint, clean bigint") \
-        .groupBy("slot").agg(F.sum("toxic"), F.sum("clean")).collect()  # at most SLOTS + 1 rows
-    counts = np.zeros((SLOTS + 1, 2))
-    for slot, toxic, clean in rows:
-        counts[slot] = toxic, clean
-    sizes = np.maximum(counts[SLOTS], 1)
-    share = sizes / sizes.sum()
-    rates = (counts[:SLOTS] + PRIOR_DOCUMENTS * share) / (sizes + PRIOR_DOCUMENTS * share)
-    model = ToxicityModel((np.log(rates[:, 0]) - np.log(rates[:, 1])).astype(np.float64), float(share[0]))
-    # Unseen words are exactly neutral.
-    model.scores[counts[:SLOTS].sum(1) == 0] = 0
-
-    def statistics(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: model.found(words_of(value))[0])
-
-    clean = texts.where(held & (F.col("label") == 0)).select(F.pandas_udf(statistics, "double")("text").alias("s")) \
-        .where(F.col("s") > -1e300).agg(F.avg("s"), F.stddev("s")).first()
-    if clean[1]:
-        model.spread = clean[1] * math.sqrt(6) / math.pi
-        model.centre = clean[0] - 0.5772156649 * model.spread
+                words = sorted(set(words_of(value.as_py())))
+                slots = np.unique(np.concatenate(slots_of(words))) if words else np.zeros(0, np.int64)
+                for row in counts[:1 + (toxic > 0)]:
+                    row[slots] += 1
+                    row[SLOTS] += 1
+        used = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array(counts[1, used], pa.int64()), pa.array(counts[0, used], pa.int64())],
+            ["slot", "toxic", "documents"])
+
+    rows = texts.where(~held).select("text", "label").mapInArrow(count, "slot bigint, toxic bigint, documents bigint") \
+        .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")) \
+        .where((F.col("documents") > 1) | (F.col("slot") == SLOTS)).toPandas()  # at most SLOTS + 1 narrow rows
+    counts = np.zeros((2, SLOTS + 1), np.float32)
+    counts[:, rows["slot"].to_numpy(np.int64)] = rows[["toxic", "documents"]].to_numpy(np.float32).T
+    share = float(np.clip((counts[0, SLOTS] + 0.5) / (counts[1, SLOTS] + 1), 1e-6, 1 - 1e-6))
+    model = ToxicityModel(counts[0], counts[1], share)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def sums(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: shared.value.found(words_of(value))[0])
+
+    # Median and upper decile fix the law; a few wrong labels don't move them.
+    middle, high = texts.where(held & (F.col("label") == 0)).select(F.pandas_udf(sums, "double")("text").alias("s")) \
+        .agg(F.percentile_approx("s", F.lit(0.5)), F.percentile_approx("s", F.lit(0.9))).first()
+    if middle is not None:
+        model.spread = max((high - middle) / (math.log(-math.log(0.5)) - math.log(-math.log(0.9))), 0.1)
+        model.centre = middle + model.spread * math.log(-math.log(0.5))
     return model
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     """Column (score, passages) of a text column.  NULL and empty texts have no passages and a low score."""
+    shared = SparkContext.getOrCreate().broadcast(model)
+
     def judge(values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.judge(value) for value in values], columns=["score", "passages"])
+        return pd.DataFrame([shared.value.judge(value) for value in values], columns=["score", "passages"])
 
     return F.pandas_udf(judge, RESULT)(F.col(text).cast("string") if isinstance(text, str) else text)
