@@ -23,7 +23,7 @@ from shopledger.llm.words import hash_words, mix, word_spans, words_of
 
 #: One in so many distinct words ends a unit.
 UNIT_WORDS = 6
-#: Units of fewer words are too common to say anything about a passage.
+#: Shorter units are common by chance; half of a passage's least words must stand in others.
 LEAST_WORDS = 3
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -85,7 +85,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     runs = ranked.groupBy("id", "text_key", "run").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
         F.sum(F.when(F.col("words") >= LEAST_WORDS, F.col("words"))).alias("telling"), F.min_by("first", "unit").alias("first"))
-    return runs.where(F.col("telling") >= min_words).select(
+    return runs.where((F.col("n_words") >= min_words) & (2 * F.col("telling") >= min_words)).select(
         F.col("id").alias(key), "text_key", "start", "stop", "n_words", F.col("first").alias("first_key"))
 
 

@@ -185,7 +185,7 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     # Only documents with a candidate are read again with their texts.
     chosen_texts = join_measured(texts, chosen, [texts["id"].eqNullSafe(chosen["id"]),
                                                  texts["text_key"] == chosen["text_key"]]) \
-        .select("component", "size", "node", "copies", "text")
+        .groupBy("component", "size", "node", "copies").agg(F.first("text").alias("text"))  # rows can repeat
     dealt = deal_blocks(chosen_texts, "component", "size", "node", BLOCK_ROWS)
     found = kept(map_groups(dealt, ["component", "first", "second"],
                             lambda group: _compare(group, n, threshold, tolerance),

@@ -158,9 +158,10 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     rows = texts.where(~held).select("text", "label").mapInArrow(count, "slot bigint, toxic bigint, documents bigint") \
         .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")) \
-        .where((F.col("documents") > 1) | (F.col("slot") == SLOTS)).toPandas()  # at most SLOTS + 1 narrow rows
+        .where((F.col("documents") > 1) | (F.col("slot") == SLOTS)).toArrow()  # at most SLOTS + 1 narrow rows
     counts = np.zeros((2, SLOTS + 1), np.float32)
-    counts[:, rows["slot"].to_numpy(np.int64)] = rows[["toxic", "documents"]].to_numpy(np.float32).T
+    for row, name in zip(counts, ("toxic", "documents")):
+        row[rows["slot"].to_numpy()] = rows[name].to_numpy()
     share = float(np.clip((counts[0, SLOTS] + 0.5) / (counts[1, SLOTS] + 1), 1e-6, 1 - 1e-6))
     model = ToxicityModel(counts[0], counts[1], share)
     shared = documents.sparkSession.sparkContext.broadcast(model)
