@@ -149,15 +149,17 @@ def delete_customers_cascade(deletions: DataFrame, customers: DataFrame, orders:
     exists.  Orders are counted per customer map-side before they meet the
     request list.
     """
-    ids = deletions.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    requested = deletions.where(F.col("customer_id").isNotNull()).select("customer_id")
+    ids = requested.distinct()
     found = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("found"))
     per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_deleted"))
     report = (ids.join(found, "customer_id", "left")
               .join(per_customer, "customer_id", "left")
               .select("customer_id", F.coalesce("found", F.lit(False)).alias("found"),
                       F.coalesce("orders_deleted", F.lit(0)).cast("bigint").alias("orders_deleted")))
-    kept_customers = customers.join(ids.withColumnRenamed("customer_id", "id"), "id", "left_anti")
-    kept_orders = orders.join(ids, "customer_id", "left_anti")
+    kept_customers = customers.join(requested.withColumnRenamed("customer_id", "id"), "id", "left_anti")
+    # Repeated requests stay in: the join with them can then be split where a customer has very many orders.
+    kept_orders = orders.join(requested, "customer_id", "left_anti")
     return CascadeResult(report, kept_customers, kept_orders)
 
 

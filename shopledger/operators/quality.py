@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import parsing as P
 from shopledger.schemas import MAX_TEXT_LENGTH, NAME_COLUMNS, STATUS_LABELS
+from shopledger.session import materialised
 
 # Rule names, as reported in rule lists and summaries.
 NOT_NULL, TYPE, FOREIGN_KEY, AMOUNT, STATUS, DATE, LENGTH = (
@@ -32,7 +33,7 @@ def tagged_rules(rules: dict[str, Column]) -> Column:
 
 def with_known_customer(df: DataFrame, key: str, customers: DataFrame, flag: str = "known") -> DataFrame:
     """Add a boolean column: whether ``df[key]`` is an id of ``customers`` (NULL key: false)."""
-    ids = customers.select(F.col("id").alias("_known_id")).distinct().withColumn(flag, F.lit(True))
+    ids = materialised(customers.select(F.col("id").alias("_known_id")).distinct()).withColumn(flag, F.lit(True))
     joined = df.join(ids, df[key] == ids["_known_id"], "left").drop("_known_id")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -308,7 +309,7 @@ def audit_stored_tables(customers_raw: DataFrame, orders_raw: DataFrame) -> Data
         F.count_if(c("n") > 1).alias("repeated_id"),
         F.count_if(c("first_name").isNull() | c("last_name").isNull()).alias("not_null"),
         F.count_if(any_text_too_long()).alias("length"))
-    known = customers.select(c("id").alias("customer_id"), F.lit(True).alias("known"))
+    known = materialised(customers.select(c("id").alias("customer_id"))).withColumn("known", F.lit(True))
     ords = orders.join(known, "customer_id", "left").agg(
         F.count_if(c("n") > 1).alias("repeated_id"),
         F.count_if(c("known").isNull()).alias("orphan"),

@@ -229,7 +229,8 @@ def city_status_matrix(customers: DataFrame, orders: DataFrame, unknown_city: st
 def customers_without_orders(customers: DataFrame, orders: DataFrame,
                              unknown_city: str = UNKNOWN_CITY) -> DataFrame:
     """Customers with no order of any status: id, name, city."""
-    ordered = orders.select(F.col("customer_id").alias("id"))
+    # One row per customer and task, so a busy customer's orders don't meet in one task.
+    ordered = orders.groupBy(F.col("customer_id").alias("id")).agg(F.lit(True)).select("id")
     return (customers.join(ordered, "id", "left_anti")
             .select("id", report_name().alias("name"), city_label("city", unknown_city).alias("city")))
 

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.functions.parsing import customer_id_from_text
 from shopledger.operators import reports
 from shopledger.plans import write_jobs
 from shopledger.plans.report_jobs import DEFAULT_END, DEFAULT_START
@@ -23,16 +24,54 @@ def _delivery_days(feed: DataFrame) -> dict[int, _dt.date]:
     return {r["batch_id"]: r["day"] for r in rows}
 
 
+def _steps(deletions: DataFrame, feeds: dict[str, DataFrame], drop_days: dict[str, dict[int, _dt.date]],
+           customer_high: int) -> list[tuple[_dt.date, _dt.date]]:
+    """Spans of days that can be applied at once with the result of applying them day by day.
+
+    A span's deletions are applied before its loads.  That matters only for a
+    customer who is named by an order, or only created, on an earlier day of
+    the span; the day of such a deletion starts a new span.
+    """
+    all_days = sorted({day for days in drop_days.values() for day in days.values()}
+                      | {r["day"] for r in deletions.select("day").distinct().collect() if r["day"] is not None})
+    if not all_days:
+        return []
+    named = feeds["order_batch"].select("batch_id", customer_id_from_text("customer_id").alias("customer_id")) \
+        .union(feeds["order_requests"].select("batch_id", "customer_id")).distinct()
+    days = [(drop, day) for name in ("order_batch", "order_requests") for drop, day in drop_days[name].items()]
+    ordered = named.join(F.broadcast(deletions.sparkSession.createDataFrame(days, "batch_id bigint, named_on date")), "batch_id")
+    # At most one row per day: the last earlier day on which a customer deleted that day was named.
+    clashes = deletions.where("customer_id IS NOT NULL").select("customer_id", "day").distinct() \
+        .join(ordered, "customer_id", "left").groupBy("day").agg(
+            F.max(F.when(F.col("named_on") < F.col("day"), F.col("named_on"))).alias("named_on"),
+            F.max("customer_id").alias("highest")).collect()
+    created = sorted({day for name in ("customer_batch", "signup_batch") for day in drop_days[name].values()})
+    last_clash = {}
+    for r in clashes:
+        earlier = [r["named_on"]] if r["named_on"] else []
+        if r["highest"] > customer_high:  # may be a customer that a load creates on the way
+            earlier += [day for day in created if day < r["day"]][-1:]
+        if earlier:
+            last_clash[r["day"]] = max(earlier)
+    starts = [all_days[0]]
+    for day in all_days:
+        if last_clash.get(day, _dt.date.min) >= starts[-1]:
+            starts.append(day)
+    return [(start, after - _dt.timedelta(days=1)) for start, after in
+            zip(starts, [*starts[1:], all_days[-1] + _dt.timedelta(days=1)])]
+
+
 def apply_daily_drops(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                      report_root: str | None = None, days_per_step: int = 92, clock: str = DEFAULT_CLOCK,
+                      report_root: str | None = None, clock: str = DEFAULT_CLOCK,
                       start_date: str = DEFAULT_START, end_date: str = DEFAULT_END) -> DataFrame:
-    """Apply the landing feeds to the stored tables day by day, then publish the four reports.
+    """Apply the landing feeds to the stored tables in day order, then publish the four reports.
 
-    Steps cover ``days_per_step`` delivery days each (1 applies every day on
-    its own).  Within a step the order is: deletions, customer loads, order
-    loads, order requests, sign-ups; so orders may name customers loaded the
-    same day.  Each load commits through the store, so a stopped run can be
-    started again.  The customer, city and status reports and the
+    Each day's order is: deletions, customer loads, order loads, order
+    requests, sign-ups; so orders may name customers loaded the same day.
+    Days whose deletions touch nothing that an earlier one of them brought are
+    applied together.  Every load commits with the drops it judged, and every
+    deletion with its days, so a stopped run can be started again and a second
+    run changes nothing.  The customer, city and status reports and the
     date-range revenue are written under ``report_root``; the status report
     is returned.
     """
@@ -41,37 +80,28 @@ def apply_daily_drops(spark: SparkSession, data_dir: str, store_root: str | None
     d = ShopData(spark, data_dir)
     feeds = {name: d.feed(name) for name in FEED_ORDER[1:]}
     deletions = d.raw("customer_deletions").withColumn("day", F.to_date("requested_at"))
-
     drop_days = {name: _delivery_days(df) for name, df in feeds.items()}
-    all_days = {day for days in drop_days.values() for day in days.values()}
-    all_days |= {r["day"] for r in deletions.select("day").distinct().collect() if r["day"] is not None}
-    if all_days:
-        first, last = min(all_days), max(all_days)
-        step_start = first
-        while step_start <= last:
-            step_end = step_start + _dt.timedelta(days=days_per_step - 1)
-
-            def drops_in(name: str) -> list[int]:
-                return sorted(b for b, day in drop_days[name].items() if step_start <= day <= step_end)
+    # The spans follow from the state before the first load, also when a stopped run goes on.
+    for start, end in _steps(deletions, feeds, drop_days, store.snapshot(1).customer_high):
+        def todays(name: str) -> DataFrame | None:
+            done = {r["batch_id"] for r in store.committed_drops(name).collect()}
+            drops = [b for b, day in drop_days[name].items() if start <= day <= end and b not in done]
+            return feeds[name].where(F.col("batch_id").isin(*drops)) if drops else None
 
-            todays = deletions.where(F.col("day").between(F.lit(step_start), F.lit(step_end)))
-            if not todays.isEmpty():
-                write_jobs.delete_customers(spark, store, todays)
-            if drops_in("customer_batch"):
-                write_jobs.load_customer_drops(
-                    spark, store, feeds["customer_batch"].where(F.col("batch_id").isin(*drops_in("customer_batch"))),
-                    clock)
-            if drops_in("order_batch"):
-                write_jobs.load_order_drops(spark, store, feeds["order_batch"], batch_ids=drops_in("order_batch"))
-            if drops_in("order_requests"):
-                write_jobs.add_order_requests(
-                    spark, store, feeds["order_requests"].where(F.col("batch_id").isin(*drops_in("order_requests"))),
-                    clock)
-            if drops_in("signup_batch"):
-                write_jobs.onboard_signups(
-                    spark, store, feeds["signup_batch"].where(F.col("batch_id").isin(*drops_in("signup_batch"))),
-                    clock, order_by=["batch_id", "seq"], feed_name="signup_batch")
-            step_start = step_end + _dt.timedelta(days=1)
+        # A day's deletions are one drop, numbered by the days since 1970.
+        requests = deletions.where(F.col("day").between(F.lit(start), F.lit(end))) \
+            .withColumn("batch_id", F.unix_date("day").cast("bigint")) \
+            .join(store.committed_drops("customer_deletions"), "batch_id", "left_anti")
+        if not requests.isEmpty():
+            write_jobs.delete_customers(spark, store, requests, feed_name="customer_deletions")
+        if (rows := todays("customer_batch")) is not None:
+            write_jobs.load_customer_drops(spark, store, rows, clock)
+        if (rows := todays("order_batch")) is not None:
+            write_jobs.load_order_drops(spark, store, rows)
+        if (rows := todays("order_requests")) is not None:
+            write_jobs.add_order_requests(spark, store, rows, clock, feed_name="order_requests")
+        if (rows := todays("signup_batch")) is not None:
+            write_jobs.onboard_signups(spark, store, rows, clock, order_by=["batch_id", "seq"], feed_name="signup_batch")
 
     customers, orders = store.customers(), store.orders()
     published = {

@@ -178,14 +178,15 @@ def add_orders(spark: SparkSession, data_dir: str, store_root: str | None = None
 
 
 def add_order_requests(spark: SparkSession, store: TableStore, requests: DataFrame,
-                       clock: str = DEFAULT_CLOCK) -> DataFrame:
+                       clock: str = DEFAULT_CLOCK, feed_name: str | None = None) -> DataFrame:
+    """Add each valid request as an order; with ``feed_name``, record the requests' drops."""
     snap = store.snapshot()
     result = ingest.add_orders(requests, store.customers(snap), snap.order_high, clock_column(clock))
     rf, receipt = _side(spark, store, "receipts/order_requests", result.accepted)
     xf = _write_side(store, "rejected/order_requests", result.rejected)
     result.release()
     high = receipt.agg(F.max("id")).first()[0]
-    store.commit(append={"orders": [rf]}, order_high=high,
+    store.commit(append={"orders": [rf]}, order_high=high, drops={feed_name: _drop_ids(requests)} if feed_name else None,
                  sides={"receipts/order_requests": [rf], "rejected/order_requests": [xf]},
                  note="add orders", base=snap)
     return receipt
@@ -236,7 +237,7 @@ def returning_ids(spark: SparkSession, data_dir: str, store_root: str | None = N
 
 
 def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFrame,
-                     rewrite: bool = True) -> DataFrame:
+                     rewrite: bool = True, feed_name: str | None = None) -> DataFrame:
     """Remove requested customers and their orders from both tables in one commit.
 
     With ``rewrite`` both tables are written anew without them.  Without it
@@ -244,7 +245,8 @@ def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFram
     very large order table this avoids rewriting the orders of every other
     customer, until ``TableStore.compact`` folds the deletions in.  Either
     way, high-water ids are carried over, so deleted ids are never handed
-    out again.
+    out again.  With ``feed_name`` the requests' ``batch_id`` are recorded as
+    applied drops.
     """
     snap = store.snapshot()
     result = ingest.delete_customers_cascade(deletions, store.customers(snap), store.orders(snap))
@@ -256,7 +258,7 @@ def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFram
     cf = store.write_folder("customers", result.customers)
     of = store.write_folder("orders", result.orders)
     store.commit(replace={"customers": [cf], "orders": [of]}, sides=sides, clear_deleted=True,
-                 note="delete customers", base=snap)
+                 drops={feed_name: _drop_ids(deletions)} if feed_name else None, note="delete customers", base=snap)
     return report
 
 

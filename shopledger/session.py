@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow is an error, not a
 # wrapped value), adaptive execution with skew handling, wall-clock
@@ -66,19 +65,61 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    A join with the result can be split where a key is skewed; adaptive
+    execution can't do that if an aggregation stands between shuffle and join.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+# Paths always go through Hadoop's file systems: one without a scheme belongs
+# to the cluster's default file system, not to this machine's disk.
+
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_os_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, found = _located(spark, path)
+    return fs.exists(found)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme."""
+    fs, found = _located(spark, path)
+    return fs.makeQualified(found).toString()
+
+
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of every file at or below a path, without hidden ones."""
+    fs, found = _located(spark, path)
+    files, listing = [], fs.listFiles(found, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
+def numbered_folders(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ascending numbers of the folders ``<root>/<name>=<number>``."""
+    fs, pattern = _located(spark, f"{root}/{name}=*")
+    found = fs.globStatus(pattern)
+    return sorted(int(status.getPath().getName().partition("=")[2]) for status in (found or []))
+
+
+def publish(spark: SparkSession, root: str, name: str, write) -> None:
+    """Let ``write(folder)`` fill a hidden folder, then rename it to ``<root>/<name>``.
+
+    Readers see all of it or nothing.  What a stopped run leaves behind stays
+    hidden and doesn't stand in the way of the next one.
+    """
+    hidden = f"{root}/_unfinished-{uuid.uuid4().hex}"
+    write(hidden)
+    fs, target = _located(spark, f"{root}/{name}")
+    if fs.exists(target) or not fs.rename(_located(spark, hidden)[1], target):
+        raise FileExistsError(f"{root}/{name} already exists")

@@ -10,6 +10,7 @@ because the partition column is a different column.
 from __future__ import annotations
 
 import datetime as _dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from shopledger.functions.columns import money
 from shopledger.schemas import ORDERS
+from shopledger.session import full_path
 
 PARTITION = "order_month"
 MONTHLY_ORDERS = T.StructType(ORDERS.fields + [T.StructField(PARTITION, T.DateType(), True)])
@@ -30,18 +32,11 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(PARTITION, F.trunc("order_date", "month"))
 
 
-def _strip_scheme(p: str) -> str:
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return p
-
-
 def _reads_from(df: DataFrame, path: str) -> bool:
-    """Whether any input file of ``df`` lies under ``path``."""
-    target = _strip_scheme(path).rstrip("/") + "/"
-    return any(_strip_scheme(f).startswith(target) for f in df.inputFiles())
+    """Whether any input file of ``df`` is ``path`` or lies under it."""
+    target = full_path(df.sparkSession, path)
+    inputs = [full_path(df.sparkSession, unquote(f)) for f in df.inputFiles()]
+    return any(f == target or f.startswith(target + "/") for f in inputs)
 
 
 def write_orders_by_month(orders: DataFrame, path: str, mode: str = "errorifexists",

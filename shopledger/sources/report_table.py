@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.session import path_exists
+from shopledger.session import numbered_folders, publish
 
 VERSION = "version"
 
@@ -29,14 +29,12 @@ class ReportTable:
         return self._latest_version()
 
     def _latest_version(self) -> int | None:
-        if not path_exists(self.spark, self.root):
-            return None
-        return self.spark.read.parquet(self.root).agg(F.max(VERSION)).first()[0]
+        return max(numbered_folders(self.spark, self.root, VERSION), default=None)
 
     def write_base(self, rows: DataFrame, version: int = 0) -> None:
         if self._latest_version() is not None:
             raise RuntimeError(f"{self.root} already holds a report")
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={version}")
+        publish(self.spark, self.root, f"{VERSION}={version}", rows.write.parquet)
 
     def upsert(self, changed: DataFrame, version: int | None = None) -> int:
         """Store changed rows as a new version (default: the next number); returns it.
@@ -49,7 +47,7 @@ class ReportTable:
             version = 0 if latest is None else latest + 1
         elif latest is not None and version <= latest:
             raise RuntimeError(f"version {version} is not after {latest} in {self.root}")
-        changed.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={version}")
+        publish(self.spark, self.root, f"{VERSION}={version}", changed.write.parquet)
         return version
 
     def read(self) -> DataFrame:

@@ -19,7 +19,6 @@ is read with Spark like any table.
 
 from __future__ import annotations
 
-import uuid
 import uuid
 from dataclasses import dataclass, field
 
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger.schemas import CUSTOMERS, ORDERS
-from shopledger.session import path_exists
+from shopledger.session import numbered_folders, publish
 
 TABLE_SCHEMAS = {"customers": CUSTOMERS, "orders": ORDERS}
 
@@ -84,15 +83,12 @@ class TableStore:
 
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """The newest commit (or commit ``version``), or None for an empty store."""
-        if not path_exists(self.spark, self.log_path):
-            return None
-        log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        if version is not None:
-            log = log.where(F.col("version") == F.lit(version))
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        if not rows:
+        commits = numbered_folders(self.spark, self.log_path, "commit")
+        if version is None and commits:
+            version = commits[-1]
+        if version not in commits:
             return None
-        r = rows[0]
+        r = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log_path}/commit={version:010d}").first()
         return Snapshot(r["version"], {"customers": list(r["customers"] or []), "orders": list(r["orders"] or [])},
                         r["customer_high"] or 0, r["order_high"] or 0,
                         {k: list(v) for k, v in (r["drops"] or {}).items()},
@@ -102,7 +98,7 @@ class TableStore:
 
     def committed_drops(self, feed: str) -> DataFrame:
         """(batch_id) of every drop of ``feed`` committed so far, read from the whole log."""
-        if not path_exists(self.spark, self.log_path):
+        if not numbered_folders(self.spark, self.log_path, "commit"):
             return self.spark.createDataFrame([], "batch_id bigint")
         log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         return log.select(F.explode(F.element_at("drops", F.lit(feed))).alias("batch_id")).distinct()
@@ -203,10 +199,10 @@ class TableStore:
         row = (snap.version, folders["customers"], folders["orders"], snap.customer_high, snap.order_high,
                snap.drops, all_sides, all_raw, all_deleted, note)
         entry = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-        target = f"{self.log_path}/commit={version:010d}"
-        if path_exists(self.spark, target):
-            raise CommitConflict(f"commit {version} already exists in {self.root}")
-        entry.write.mode("errorifexists").json(target)
+        try:
+            publish(self.spark, self.log_path, f"commit={version:010d}", entry.write.json)
+        except FileExistsError as error:
+            raise CommitConflict(f"commit {version} already exists in {self.root}") from error
         return snap
 
     def mark_deleted(self, customer_ids: DataFrame, sides: dict[str, list[str]] | None = None,

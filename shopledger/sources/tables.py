@@ -1,14 +1,14 @@
 """Schema-checked reads of the stored tables and the landing feeds.
 
 A table is read under its declared schema without type inference.  Before
-that, the footers of all its Parquet files are merged and compared with the
+that, the footer of each of its Parquet files is compared with the
 declaration, so a file with a missing column or a column of another type
 fails the read instead of turning into silent NULLs.
 """
 
 from __future__ import annotations
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopledger.schemas import TABLES
+from shopledger.session import files_below
 
 
 class SchemaMismatch(ValueError):
@@ -26,46 +27,31 @@ def _shape(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+#: Files that passed, with their size and time of change; a changed file is checked again.
 _CHECKED: set[tuple] = set()
-
-
-def _listing(path: str) -> tuple | None:
-    """(name, size, mtime) of every file under a local path; None for other file systems."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return ((local, st.st_size, st.st_mtime_ns),)
-    out = []
-    for folder, _, files in os.walk(local):
-        for name in files:
-            st = os.stat(os.path.join(folder, name))
-            out.append((os.path.join(folder, name), st.st_size, st.st_mtime_ns))
-    return tuple(sorted(out))
+#: Footers that are read at once.
+CHECKS_AT_ONCE = 16
 
 
 def check_file_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Raise SchemaMismatch unless every file under ``path`` has the declared columns and types.
+    """Raise SchemaMismatch unless every file at ``path`` has the declared columns and types.
 
-    A local folder whose files have not changed since a passed check is not
-    read again in the same process.
+    Each file is compared by itself: in a merged schema, one file's missing
+    column would hide behind the others'.
     """
-    listing = _listing(path)
-    key = (path, declared.json(), listing) if listing is not None else None
-    if key is not None and key in _CHECKED:
-        return
-    _check_footers(spark, path, declared)
-    if key is not None:
-        _CHECKED.add(key)
+    shape = declared.json()
+    new = [f for f in files_below(spark, path) if (shape, *f) not in _CHECKED]
+    with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
+        list(pool.map(lambda f: _check_footers(spark, f[0], declared), new))
+    _CHECKED.update((shape, *f) for f in new)
 
 
 def _check_footers(spark: SparkSession, path: str, declared: T.StructType) -> None:
     try:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        found = spark.read.parquet(path).schema
     except (AnalysisException, SparkRuntimeException, Py4JJavaError) as exc:
-        # Files whose types conflict cannot be merged into one schema.
-        raise SchemaMismatch(f"{path}: cannot read one schema from the files: {exc}") from exc
+        # No Parquet file, or a damaged one.
+        raise SchemaMismatch(f"{path}: cannot read its schema: {exc}") from exc
     want, got = _shape(declared), _shape(found)
     missing = sorted(set(want) - set(got))
     extra = sorted(set(got) - set(want))

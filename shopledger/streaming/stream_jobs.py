@@ -12,6 +12,7 @@ from shopledger.operators import reports
 from shopledger.plans import write_jobs
 from shopledger.schemas import (CUSTOMER_BATCH, CUSTOMER_DELETIONS, DEFAULT_CLOCK, MONEY_TYPE, ORDER_BATCH,
                                 ORDER_REQUESTS, SIGNUP_BATCH)
+from shopledger.session import path_exists
 from shopledger.sources.report_table import ReportTable
 from shopledger.sources.store import TableStore
 
@@ -195,44 +196,42 @@ def deletion_report(store: TableStore) -> DataFrame:
 # Redelivered requests, and daily revenue with a watermark
 # ---------------------------------------------------------------------------
 
-def dedupe_requests(stream: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Order requests with redelivered copies dropped.
+def start_request_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Write each distinct order request once, as requests land, however late its copies come.
 
-    Copies are identical, so they share seq and received_at; state for a
-    seq is kept until the watermark on received_at passes it by ``delay``.
-    Watermarks need a zoned timestamp, so the wall-clock arrival time is
-    read in the session time zone for that purpose only.
+    Copies share seq and drop number.  The output is partitioned by drop, so
+    new requests are only compared with what is stored of their own drops.
     """
-    columns = stream.columns
-    timed = stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["seq"]).select(*columns)
-
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.dropDuplicates(["seq"])
+        if path_exists(spark, out):
+            drops = new.select("batch_id").distinct()
+            stored = read_requests(spark, out).join(drops, "batch_id", "left_semi").select("seq")
+            new = new.join(stored, "seq", "left_anti")
+        new.select(*batch.columns).write.mode("append").partitionBy("batch_id").parquet(out)
 
-def start_request_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Write each distinct order request once to a Parquet sink, as requests land."""
-    deduped = dedupe_requests(_read_landing(spark, landing_dir, ORDER_REQUESTS))
-    return (deduped.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+    return _start(_read_landing(spark, landing_dir, ORDER_REQUESTS), apply, checkpoint)
 
 
 def read_requests(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ORDER_REQUESTS).parquet(out)
+    return spark.read.schema(ORDER_REQUESTS).parquet(out).select(*ORDER_REQUESTS.fieldNames())
 
 
 def daily_revenue_with_watermark(stream: DataFrame, lag_days: int = 7) -> DataFrame:
     """Revenue per order date over raw orders, each day closed ``lag_days`` after the newest order date.
 
-    Only rows whose date and amount parse count.  Rows dated after the day
+    Redelivered copies count once.  Only rows whose date and amount parse count.  Rows dated after the day
     they arrive are left out: an order dated in the future would move the
     watermark past every day still open.  A row whose day is already closed
     when it arrives is dropped by the watermark.
     """
-    parsed = stream.select(P.date_from_text("order_date").alias("order_date"),
+    parsed = stream.select("seq", P.date_from_text("order_date").alias("order_date"),
                            P.amount_from_text("amount").alias("amount"), "received_at")
     events = parsed.where(F.col("order_date").isNotNull() & F.col("amount").isNotNull()
                           & (F.col("order_date") <= F.to_date("received_at")))
     events = events.withColumn("event_time", F.col("order_date").cast("timestamp"))
-    return (events.withWatermark("event_time", f"{lag_days} days")
+    # Copies share their order date, so state for a seq goes when its day is closed.
+    return (events.withWatermark("event_time", f"{lag_days} days").dropDuplicates(["seq", "event_time"])
             .groupBy(F.window("event_time", "1 day"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_TYPE).alias("revenue"))
             .select(F.to_date(F.col("window.start")).alias("order_date"), "orders", "revenue"))

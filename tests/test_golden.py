@@ -18,17 +18,17 @@ from shopledger.sources.store import TableStore
 
 CLOCK = "2026-02-01 00:00:00"
 CUSTOMERS = [
-    (1, "Max", None, "Mustermann", "Karlsruhe"),
-    (2, "Emanuel", None, "Wambold", "Woerth am Rhein"),
-    (3, "Fremder", "Unbekannter", "Kunde", "Geheimstadt"),
-    (4, "Keine", None, "Stadt", None),
+    (1, "Ilse", None, "Testfrau", "Bremen"),
+    (2, "Jonas", None, "Probe", "Halle an der Saale"),
+    (3, "Dora", "Eva", "Beispiel", "Zwickau"),
+    (4, "Otto", None, "Ortlos", None),
 ]
 ORDERS = [
-    (1, 1, "299.99", "cancelled", "2026-01-26"),
-    (2, 1, "450.00", "arrived", "2026-01-25"),
-    (3, 2, "0.50", "shipped", "2025-12-31"),
-    (4, 3, "1250.75", "pending", "2028-01-20"),
-    (5, 4, "75.75", "arrived", "2026-01-30"),
+    (1, 1, "120.10", "cancelled", "2026-01-12"),
+    (2, 1, "310.40", "arrived", "2026-01-20"),
+    (3, 2, "2.25", "shipped", "2025-12-30"),
+    (4, 3, "980.05", "pending", "2027-05-04"),
+    (5, 4, "64.30", "arrived", "2026-01-28"),
 ]
 
 
@@ -47,7 +47,7 @@ def shop(spark, scratch):
                                      "seq bigint, batch_id bigint, received_at timestamp_ntz, customer_id bigint, "
                                      "amount double")
     added = write_jobs.add_order_requests(spark, store, requests, CLOCK).collect()
-    signups = spark.createDataFrame([(1, 1, received, "Neuer", None, "Kunde", None, 99.99)],
+    signups = spark.createDataFrame([(1, 1, received, "Nina", None, "Neu", None, 88.88)],
                                     "seq bigint, batch_id bigint, received_at timestamp_ntz, first_name string, "
                                     "middle_name string, last_name string, city string, amount double")
     onboarded = write_jobs.onboard_signups(spark, store, signups, CLOCK).collect()
@@ -69,25 +69,25 @@ def test_reports_of_the_day(shop):
     store, _, _ = shop
     c, o = store.customers(), store.orders()
     assert _rows(reports.customer_report(c, o)) == [
-        ("Fremder Unbekannter Kunde", "Geheimstadt", 1, Decimal("1250.75")),
-        ("Max Mustermann", "Karlsruhe", 3, Decimal("795.96")),
-        ("Neuer Kunde", "Unbekannt", 1, Decimal("99.99")),
-        ("Keine Stadt", "Unbekannt", 1, Decimal("75.75")),
-        ("Emanuel Wambold", "Woerth am Rhein", 1, Decimal("0.50")),
+        ("Dora Eva Beispiel", "Zwickau", 1, Decimal("980.05")),
+        ("Ilse Testfrau", "Bremen", 3, Decimal("476.47")),
+        ("Nina Neu", "Unbekannt", 1, Decimal("88.88")),
+        ("Otto Ortlos", "Unbekannt", 1, Decimal("64.30")),
+        ("Jonas Probe", "Halle an der Saale", 1, Decimal("2.25")),
     ]
     assert _rows(reports.city_report(c, o)) == [
-        ("Karlsruhe", 1, Decimal("450.00")),
-        ("Unbekannt", 1, Decimal("75.75")),
-        ("Woerth am Rhein", 1, Decimal("0.50")),
-        ("Geheimstadt", 0, Decimal("0.00")),
+        ("Bremen", 1, Decimal("310.40")),
+        ("Unbekannt", 1, Decimal("64.30")),
+        ("Halle an der Saale", 1, Decimal("2.25")),
+        ("Zwickau", 0, Decimal("0.00")),
     ]
     assert _rows(reports.status_report(o)) == [
-        ("pending", Decimal("1396.71"), 3),
-        ("arrived", Decimal("525.75"), 2),
-        ("cancelled", Decimal("299.99"), 1),
-        ("shipped", Decimal("0.50"), 1),
+        ("pending", Decimal("1114.90"), 3),
+        ("arrived", Decimal("374.70"), 2),
+        ("cancelled", Decimal("120.10"), 1),
+        ("shipped", Decimal("2.25"), 1),
     ]
-    assert _rows(reports.revenue_between(o, "2025-12-01", "2026-01-25")) == [(Decimal("450.50"),)]
+    assert _rows(reports.revenue_between(o, "2025-12-01", "2026-01-25")) == [(Decimal("432.75"),)]
 
 
 def test_deleting_a_customer_takes_their_orders(spark, shop):

@@ -124,3 +124,21 @@ def test_scan_refuses_changed_files(spark, scratch):
                           "created_at timestamp_ntz").write.parquet(retyped)
     with pytest.raises(SchemaMismatch):
         read_table(spark, retyped, CUSTOMERS)
+
+
+def test_one_file_without_a_column_is_refused(spark, scratch):
+    from shopledger.schemas import CUSTOMERS
+
+    path = f"{scratch}/customers"
+    spark.createDataFrame([], CUSTOMERS).write.parquet(path)
+    assert read_table(spark, path, CUSTOMERS).count() == 0
+    spark.range(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, CUSTOMERS)
+
+
+def test_overwriting_the_file_that_is_read_is_refused(spark, small_dir):
+    from shopledger.sources.partitioned import UnsafeOverwrite, write_orders_by_month
+
+    with pytest.raises(UnsafeOverwrite):
+        write_orders_by_month(ShopData(spark, small_dir).orders(), f"{small_dir}/shop_orders.parquet", mode="overwrite")

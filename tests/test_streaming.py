@@ -124,7 +124,7 @@ def test_daily_revenue_closes_days_and_drops_late_rows(spark, scratch):
 
     # Made-up raw orders in three drops: the third brings a row for a day that is already closed.
     drops = [
-        rows(1, "2026-01-10 12:00:00", [(1, "2026-01-01", "10.00"), (2, "2026-01-02", "5.00")]),
+        rows(1, "2026-01-10 12:00:00", [(1, "2026-01-01", "10.00"), (1, "2026-01-01", "10.00"), (2, "2026-01-02", "5.00")]),
         rows(2, "2026-01-20 12:00:00", [(3, "2026-01-15", "1.00"), (4, "2026-01-02", "2.50")]),
         rows(3, "2026-01-30 12:00:00", [(5, "2026-01-01", "100.00"), (6, "2026-01-25", "3.00"),
                                         (7, "2030-01-01", "9.00")]),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+from shopledger.schemas import TABLES
+from shopledger.session import publish
 import os
 
 import pytest
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.keys import number_rows
 from shopledger.plans import sql_restatements, write_jobs
-from shopledger.sources.store import TableStore
+from shopledger.sources.store import CommitConflict, TableStore
 from shopledger.sources.tables import ShopData
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -106,42 +110,49 @@ def test_identical_signups_become_separate_customers(spark, small_dir, scratch):
     assert store.customers().where(F.col("id") > high_c).count() == 2
 
 
-def test_daily_drops_in_one_step_equal_the_jobs_in_order(spark, small_dir, scratch):
-    from shopledger.operators import reports
-    from shopledger.plans import daily_jobs
+def small_shop(spark, folder: str, orders: list[tuple], deletions: list[tuple]) -> str:
+    """A data folder with three made-up customers and feeds of (day, rows); other feeds are empty."""
+    def write(name: str, rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
 
-    published = daily_jobs.apply_daily_drops(spark, small_dir, f"{scratch}/a", f"{scratch}/reports",
-                                             days_per_step=100000)
-    store = write_jobs.open_store(spark, small_dir, f"{scratch}/b")
-    d = ShopData(spark, small_dir)
-    write_jobs.delete_customers(spark, store, d.raw("customer_deletions"))
-    write_jobs.load_customer_drops(spark, store, d.feed("customer_batch"))
-    write_jobs.load_order_drops(spark, store, d.feed("order_batch"))
-    write_jobs.add_order_requests(spark, store, d.feed("order_requests"))
-    write_jobs.onboard_signups(spark, store, d.feed("signup_batch"), order_by=["batch_id", "seq"],
-                               feed_name="signup_batch")
-    expected = reports.status_report(store.orders())
-    assert [tuple(r) for r in published.collect()] == [tuple(r) for r in expected.collect()]
-    city = spark.read.parquet(f"{scratch}/reports/city_report")
-    assert city.count() == reports.city_report(store.customers(), store.orders()).count()
-    totals = reports.reconcile_report_totals(store.customers(), store.orders()).first()
-    assert totals.balanced
-
-
-def test_daily_steps_keep_ids_consecutive(spark, small_dir, scratch):
+    created = dt.datetime(2020, 1, 1)
+    write("shop_customers", [(i, "Ada", None, f"Test{i}", "Ulm", created) for i in (1, 2, 3)])
+    write("shop_orders", [(1, 3, Decimal("1.00"), "arrived", dt.date(2025, 1, 1))])
+    write("order_batch", [(seq, day, dt.datetime(2026, 3, day), str(customer), amount, "shipped", "2026-02-01")
+                          for seq, day, customer, amount in orders])
+    write("customer_deletions", [(seq, customer, dt.datetime(2026, 3, day)) for seq, day, customer in deletions])
+    for name in ("customer_batch", "order_requests", "signup_batch"):
+        write(name, [])
+    return folder
+
+
+def test_daily_drops_follow_the_days(spark, scratch):
     from shopledger.plans import daily_jobs
 
-    daily_jobs.apply_daily_drops(spark, small_dir, f"{scratch}/a", f"{scratch}/reports", days_per_step=120)
-    store = TableStore(spark, f"{scratch}/a")
-    # Every order id handed out, whether or not a later deletion removed the order.
-    assigned = (store.side("receipts/order_batch", write_jobs.ORDER_RECEIPT).select("id")
-                .union(store.side("receipts/order_requests", "seq bigint, id bigint").select("id"))
-                .union(store.side("receipts/signup_batch", "seq bigint, order_id bigint")
-                       .select(F.col("order_id").alias("id"))))
-    ids = sorted(r.id for r in assigned.collect())
-    high = ShopData(spark, small_dir).raw("shop_orders").agg(F.max("id")).first()[0]
-    assert ids == list(range(high + 1, high + 1 + len(ids)))
-    assert store.snapshot().order_high == high + len(ids)
+    # Customer 1 goes after their order came, so the drop of day 1 loads and the order of customer 2 stays.
+    # The drop of day 5 names a customer who is gone by then and is refused as a whole.
+    folder = small_shop(spark, f"{scratch}/shop", [(1, 1, 1, "5.00"), (2, 1, 2, "10.00"), (3, 5, 1, "7.00"), (4, 5, 2, "7.00")],
+                        [(1, 3, 1), (2, 4, 99), (3, 6, 3)])
+    first = daily_jobs.apply_daily_drops(spark, folder, f"{scratch}/store", f"{scratch}/first").collect()
+    assert [tuple(r) for r in first] == [("shipped", Decimal("10.00"), 1)]
+    version = TableStore(spark, f"{scratch}/store").snapshot().version
+    again = daily_jobs.apply_daily_drops(spark, folder, f"{scratch}/store", f"{scratch}/again").collect()
+    assert again == first and TableStore(spark, f"{scratch}/store").snapshot().version == version
+
+
+def test_half_written_commits_do_not_block_the_next(spark, small_dir, scratch):
+    store = write_jobs.open_store(spark, small_dir, f"{scratch}/store")
+
+    def stopped(folder: str) -> None:
+        spark.range(1).write.json(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        publish(spark, store.log_path, "commit=0000000002", stopped)
+    assert store.snapshot().version == 1
+    assert store.commit(note="next").version == 2 and store.snapshot().version == 2
+    with pytest.raises(CommitConflict):
+        store.commit(note="late", base=store.snapshot(1))
 
 
 def test_marked_deletes_read_like_rewritten_ones(spark, small_dir, scratch):
