@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.joins import join_measured, kept, text_key
 from shopledger.llm.words import hash_words, mix, word_spans, words_of
+from shopledger.session import scratch_folder
 
 #: One in so many distinct words ends a unit.
 UNIT_WORDS = 6
@@ -73,10 +74,14 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
                              F.col(text).cast("string").alias("text"))
-    pieces = texts.mapInArrow(cut, "id bigint, text_key bigint, unit int, start int, stop int, words int, digest bigint")
+    # Texts are cut once; the units of a document lie together, so their table is small.
+    path = scratch_folder(documents.sparkSession, "units")
+    texts.mapInArrow(cut, "id bigint, text_key bigint, unit int, start int, stop int, words int, digest bigint") \
+        .write.parquet(path)
+    pieces = documents.sparkSession.read.parquet(path)
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "unit")
-    repeated = kept(pieces.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-                    .where("earliest < latest").select("digest", "earliest"))
+    repeated = kept(pieces.groupBy("digest").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("times"))
+                    .where("times > 1").drop("times"))
     later = join_measured(pieces, repeated, "digest").where(place > F.col("earliest")) \
         .select("id", "text_key", "unit", "start", "stop", "words", F.col("earliest.id").alias("first")).distinct()
     # Units of one document that follow each other have the same difference to their rank.
