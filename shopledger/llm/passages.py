@@ -32,7 +32,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, stop, word count and digest of the units of a text."""
-    spans = np.array(word_spans(text or ""), np.int32).reshape(-1, 2)
+    spans = word_spans(text or "")
     if not len(spans):
         return spans[:, 0], spans[:, 1], np.zeros(0, np.int32), np.zeros(0, np.int64)
     hashes = hash_words(words_of(text))

@@ -125,7 +125,7 @@ class ToxicityModel:
         statistic, strong = self.found(words_of(text))
         spans = word_spans(text) if strong else []
         return {"score": self.probability(statistic),
-                "passages": [{"start": spans[a][0], "stop": spans[b - 1][1], "score": s} for a, b, s in strong]}
+                "passages": [{"start": int(spans[a][0]), "stop": int(spans[b - 1][1]), "score": s} for a, b, s in strong]}
 
 
 def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,9 +19,19 @@ def words_of(text: str | None) -> list[str]:
     return " ".join(_WORD.findall(text)).lower().split() if text else []
 
 
-def word_spans(text: str) -> list[tuple[int, int]]:
-    """Where each of ``words_of`` stands in the text."""
-    return [m.span() for m in _WORD.finditer(text)]
+@cache
+def _word_characters() -> np.ndarray:
+    """For every code point, whether it can stand in a word; built once per process."""
+    table = np.zeros(0x110000, bool)
+    for match in _WORD.finditer("".join(map(chr, range(0x110000)))):
+        table[slice(*match.span())] = True
+    return table
+
+
+def word_spans(text: str) -> np.ndarray:
+    """Where each of ``words_of`` starts and stops in the text, [word, 2]."""
+    inside = _word_characters()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).astype(np.int32).reshape(-1, 2)
 
 
 def hash_words(words: list[str]) -> np.ndarray:

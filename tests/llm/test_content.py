@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopledger.llm import decontamination, preferences, toxicity
+from shopledger.llm import decontamination, preferences, toxicity, words
 from tests.llm.small_tables import ODD_TEXTS, documents, sentence
 
 
@@ -53,10 +53,10 @@ def test_alignment_score_matches_a_plain_table():
 
 def test_edited_benchmark_items_are_found(spark):
     items = {1: sentence(50, 30), 2: sentence(51, 25), 3: None, 4: "", 5: "two words"}
-    words = items[1].split()
-    words[4], words[13] = "other", "words"
-    del words[20]
-    texts = {**ODD_TEXTS, 10: f"{sentence(52, 300)} {' '.join(words)} {sentence(53, 50)}", 11: items[2].upper(), 12: sentence(54, 200),
+    edited = items[1].split()
+    edited[4], edited[13] = "other", "words"
+    del edited[20]
+    texts = {**ODD_TEXTS, 10: f"{sentence(52, 300)} {' '.join(edited)} {sentence(53, 50)}", 11: items[2].upper(), 12: sentence(54, 200),
              13: "two words"}
     benchmark = spark.createDataFrame(list(items.items()) + [(2, items[2])], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r for r in decontamination.find_leaks(documents(spark, texts, repeated=11), benchmark).collect()}
@@ -83,3 +83,9 @@ def test_preference_pairs_share_their_prompt(spark):
     assert (found[2, 0].chosen, found[2, 0].rejected) == ("", "")
     assert found[3, 0].prompt == "" and found[3, 0].chosen == "<|user|>\nonly<|end|>\n"
     assert "".join(found[4, i].prompt for i in range(3)).count("<|user|>") == 600
+
+
+def test_word_spans_hold_the_words():
+    for text in [*ODD_TEXTS.values(), "İstanbul_1 ½ ﬁ a\u0301b x", sentence(60, 50)]:
+        spans = words.word_spans(text or "")
+        assert [text[a:b].lower() for a, b in spans] == words.words_of(text)
