@@ -83,7 +83,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     repeated = kept(pieces.groupBy("digest").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("times"))
                     .where("times > 1").drop("times"))
     later = join_measured(pieces, repeated, "digest").where(place > F.col("earliest")) \
-        .select("id", "text_key", "unit", "start", "stop", "words", F.col("earliest.id").alias("first")).distinct()
+        .select("id", "text_key", "unit", "start", "stop", "words", F.col("earliest.id").alias("first")) \
+        .repartition("id", "text_key").dropDuplicates(["id", "text_key", "unit"])  # one shuffle serves all that follows
     # Units of one document that follow each other have the same difference to their rank.
     ranked = later.withColumn("run", F.col("unit") - F.row_number().over(
         Window.partitionBy("id", "text_key").orderBy("unit")))
