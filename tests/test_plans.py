@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shopledger.operators import quality, reports
 from shopledger.plans import quality_jobs, report_jobs
 from shopledger.sources.tables import ShopData
@@ -78,10 +80,25 @@ def test_orders_are_aggregated_before_the_join(spark, small_dir):
     assert re.search(r"Aggregate \[customer_id#\d+L\]", plan[join_at:])
 
 
-def test_key_checks_join_distinct_ids(spark, small_dir):
-    d = ShopData(spark, small_dir)
-    ruled = quality.order_batch_rules(d.feed("order_batch"), d.customers())
-    plan = optimized(ruled)
-    # The customer side is reduced to its distinct ids before the join.
-    assert re.search(r"Aggregate \[_known_id#\d+L\]|Aggregate \[id#\d+L\]", plan)
-    assert "Join LeftOuter" in plan
+def test_key_checks_split_a_busy_customer(spark, scratch):
+    """A made-up customer with most orders is spread over tasks, and repeated customer rows add no orders."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    rows = spark.range(0, 200_000, 1, 16)
+    rows.select("id", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("customer_id")).write.parquet(f"{scratch}/orders")
+    customers = spark.range(1, 50_000).union(spark.range(1, 50))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        judged = quality.with_known_customer(spark.read.parquet(f"{scratch}/orders"), "customer_id", customers)
+        found = judged.collect()
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(found) == 200_000
+    assert sum(r.known for r in found) == 180_000 + 4_999
+    assert "skew=true" in plan
