@@ -38,7 +38,7 @@ def approx_distinct_buyers_by_city(customers: DataFrame, orders: DataFrame, rsd:
     return counted.select("city", F.col("buyers").cast("double").alias("buyers"))
 
 
-def approx_amount_quantiles_by_status(orders: DataFrame, accuracy: int = 100000) -> DataFrame:
+def approx_amount_quantiles_by_status(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """(status, p50, p90, p99): approximate amount percentiles per status.
 
     percentile_approx returns the smallest amount v with at least p*n

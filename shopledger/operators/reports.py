@@ -328,6 +328,11 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     the exact median is taken over those gaps with their counts as weights.
     Customers with a single order have no gap and no row.
     """
+    return _purchase_rhythm(orders).select("customer_id", "orders", "median_days")
+
+
+def _purchase_rhythm(orders: DataFrame) -> DataFrame:
+    """(customer_id, orders, median_days, last_order) of customers with two or more orders."""
     days = orders.groupBy("customer_id", "order_date").agg(F.count("id").alias("n"))
     prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("gap", F.datediff("order_date", prev))
@@ -335,8 +340,21 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     entries = F.array_compact(F.array(
         F.when(F.col("gap").isNotNull(), F.struct(F.col("gap").alias("days"), F.lit(1).alias("weight"))),
         F.when(F.col("n") > 1, F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("weight")))))
-    weighted = gaps.select("customer_id", F.inline(entries))
+    weighted = gaps.select("customer_id", "order_date", F.inline(entries))
     per = weighted.groupBy("customer_id").agg(
         F.expr("percentile(days, 0.5, weight)").alias("median_days"),
-        (F.sum("weight") + 1).cast("bigint").alias("orders"))
-    return per.select("customer_id", "orders", "median_days")
+        (F.sum("weight") + 1).cast("bigint").alias("orders"), F.max("order_date").alias("last_order"))
+    return per
+
+
+def lapsed_customers(customers: DataFrame, orders: DataFrame, day: Column, factor: float = 3.0) -> DataFrame:
+    """(customer_id, last_order, median_days, days_since): customers who have stopped ordering as of ``day``.
+
+    Their last order is more than ``factor`` times their median interval ago.
+    Orders dated after ``day`` don't count; customers need two others.
+    """
+    rhythm = _purchase_rhythm(orders.where(F.col("order_date") <= day)) \
+        .withColumn("days_since", F.datediff(day, "last_order")) \
+        .where(F.col("days_since") > factor * F.col("median_days"))
+    return rhythm.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi") \
+        .select("customer_id", "last_order", "median_days", "days_since")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.operators import reports
+from shopledger.schemas import DEFAULT_CLOCK
 from shopledger.sources.tables import ShopData
 
 DEFAULT_START = "2025-12-01"
@@ -116,3 +118,10 @@ def top_customers_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median days between consecutive orders of every customer with two or more orders."""
     return reports.repeat_purchase_interval(ShopData(spark, data_dir).orders())
+
+
+def lapsed_customers(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CLOCK) -> DataFrame:
+    """Customers whose last order is more than three times their median interval ago, on the clock's day."""
+    d = ShopData(spark, data_dir)
+    day = F.to_date(F.lit(clock).cast("timestamp_ntz"))
+    return reports.lapsed_customers(d.customers(), d.orders(where=F.col("order_date") <= day), day)

@@ -252,13 +252,14 @@ def delete_customers(spark: SparkSession, store: TableStore, deletions: DataFram
     result = ingest.delete_customers_cascade(deletions, store.customers(snap), store.orders(snap))
     rf, report = _side(spark, store, "receipts/customer_deletions", result.report)
     sides = {"receipts/customer_deletions": [rf]}
+    drops = {feed_name: _drop_ids(deletions)} if feed_name else None
     if not rewrite:
-        store.mark_deleted(report.select("customer_id"), sides=sides, base=snap)
+        store.mark_deleted(report.select("customer_id"), sides=sides, drops=drops, base=snap)
         return report
     cf = store.write_folder("customers", result.customers)
     of = store.write_folder("orders", result.orders)
     store.commit(replace={"customers": [cf], "orders": [of]}, sides=sides, clear_deleted=True,
-                 drops={feed_name: _drop_ids(deletions)} if feed_name else None, note="delete customers", base=snap)
+                 drops=drops, note="delete customers", base=snap)
     return report
 
 

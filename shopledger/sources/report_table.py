@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shopledger.session import numbered_folders, publish
 
 VERSION = "version"
+#: Folders that hold the whole report as of a version.
+WHOLE = "whole"
 
 
 class ReportTable:
@@ -50,9 +52,27 @@ class ReportTable:
         publish(self.spark, self.root, f"{VERSION}={version}", changed.write.parquet)
         return version
 
+    def compact(self) -> None:
+        """Store the current report whole, so that reads no longer need the versions up to now.
+
+        Their folders stay, as a reader may still be using them.
+        """
+        latest = self._latest_version()
+        if latest is not None and latest not in numbered_folders(self.spark, self.root, WHOLE):
+            publish(self.spark, self.root, f"{WHOLE}={latest}", self.read().write.parquet)
+
     def read(self) -> DataFrame:
         """The current report: per key, the row of the newest version."""
-        stored = self.spark.read.parquet(self.root)
+        whole = max(numbered_folders(self.spark, self.root, WHOLE), default=None)
+        folders = {v: f"{self.root}/{VERSION}={v}" for v in numbered_folders(self.spark, self.root, VERSION)
+                   if whole is None or v > whole}
+        if whole is not None:
+            stored = self.spark.read.parquet(f"{self.root}/{WHOLE}={whole}").withColumn(VERSION, F.lit(whole))
+            if not folders:
+                return stored.drop(VERSION)
+            stored = stored.unionByName(self.spark.read.option("basePath", self.root).parquet(*folders.values()))
+        else:
+            stored = self.spark.read.option("basePath", self.root).parquet(*folders.values())
         columns = [c for c in stored.columns if c != VERSION]
         latest = stored.groupBy(self.key).agg(
             F.max_by(F.struct(*[c for c in columns if c != self.key]), VERSION).alias("row"))

@@ -44,8 +44,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
-# Folders of deleted customer ids hold this one column.
-DELETED_IDS = T.StructType([T.StructField("customer_id", T.LongType(), True)])
+# Deleted customer ids, each with the highest customer and order ids at that time.  Ids only rise, so rows
+# above them came later and stay.
+DELETED_IDS = T.StructType([T.StructField(c, T.LongType(), True) for c in ("customer_id", "customers", "orders")])
 
 
 class CommitConflict(RuntimeError):
@@ -128,8 +129,7 @@ class TableStore:
             # their ids, which adaptive execution broadcasts while the list is small.
             gone = self.spark.read.schema(DELETED_IDS).parquet(*snap.deleted)
             key = "id" if name == "customers" else "customer_id"
-            table = table.join(gone.withColumnRenamed("customer_id", key), key, "left_anti") \
-                .select(*schema.fieldNames())
+            table = table.join(gone, (table[key] == gone["customer_id"]) & (table["id"] <= gone[name]), "left_anti")
         return table
 
     def side(self, kind: str, schema: T.StructType | str, snap: Snapshot | None = None) -> DataFrame:
@@ -206,16 +206,21 @@ class TableStore:
         return snap
 
     def mark_deleted(self, customer_ids: DataFrame, sides: dict[str, list[str]] | None = None,
-                     note: str = "delete customers", base: Snapshot | None = None) -> Snapshot:
+                     drops: dict[str, list[int]] | None = None, note: str = "delete customers",
+                     base: Snapshot | None = None) -> Snapshot:
         """Delete customers and their orders by recording their ids; no table file is rewritten.
 
         The ids (one column, ``customer_id``) are written to a new folder and
         listed in the commit; readers leave those customers and their orders
-        out.  ``compact`` later rewrites both tables without them.
+        out.  Customers and orders added later are not affected, even if they
+        carry such an id.  ``compact`` later rewrites both tables without them.
         """
+        base = base if base is not None else self.snapshot()
         folder = f"{self.root}/deleted/{uuid.uuid4().hex}"
-        customer_ids.select(F.col("customer_id").cast("bigint")).write.mode("errorifexists").parquet(folder)
-        return self.commit(deleted=[folder], sides=sides, note=note, base=base)
+        customer_ids.select(F.col("customer_id").cast("bigint"), F.lit(base.customer_high).cast("bigint").alias("customers"),
+                            F.lit(base.order_high).cast("bigint").alias("orders")) \
+            .write.mode("errorifexists").parquet(folder)
+        return self.commit(deleted=[folder], sides=sides, drops=drops, note=note, base=base)
 
     def compact(self, note: str = "compact") -> Snapshot:
         """Rewrite both tables as they read now (one row per id, deletions applied) into new folders."""

@@ -172,9 +172,17 @@ def signup_receipts(store: TableStore) -> DataFrame:
 DELETION_REPORT = "customer_id bigint, found boolean, orders_deleted bigint"
 
 
-def start_deletion_cascade(spark: SparkSession, store: TableStore, landing_dir: str,
-                           checkpoint: str) -> StreamingQuery:
-    """Apply deletion requests as they land, removing each customer and their orders together."""
+#: The tables are rewritten once so many folders of deleted ids have gathered.
+COMPACT_AFTER = 50
+
+
+def start_deletion_cascade(spark: SparkSession, store: TableStore, landing_dir: str, checkpoint: str,
+                           compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Apply deletion requests as they land, removing each customer and their orders together.
+
+    A micro-batch only records the deleted ids; the tables are rewritten
+    without them after every ``compact_after`` micro-batches.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
@@ -182,7 +190,9 @@ def start_deletion_cascade(spark: SparkSession, store: TableStore, landing_dir:
         # Requests already reported were applied by an earlier micro-batch: a
         # repeated request deletes nothing more.
         done = deletion_report(store).select("customer_id")
-        write_jobs.delete_customers(spark, store, batch.join(done, "customer_id", "left_anti"))
+        write_jobs.delete_customers(spark, store, batch.join(done, "customer_id", "left_anti"), rewrite=False)
+        if len(store.snapshot().deleted) >= compact_after:
+            store.compact()
 
     return _start(_read_landing(spark, landing_dir, CUSTOMER_DELETIONS), apply, checkpoint)
 

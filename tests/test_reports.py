@@ -16,7 +16,7 @@ REPORT_JOBS = [
     "customer_revenue", "customer_report", "city_report", "status_report", "revenue_between",
     "revenue_between_ranges", "daily_revenue", "status_revenue_by_month", "city_status_matrix",
     "customers_without_orders", "orphan_orders", "reconcile_report_totals", "monthly_cohort_revenue",
-    "top_customers_by_city", "repeat_purchase_interval",
+    "top_customers_by_city", "repeat_purchase_interval", "lapsed_customers",
 ]
 ORDERED = {"customer_report", "city_report", "status_report"}
 

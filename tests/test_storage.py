@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopledger.plans import report_jobs, sql_restatements, storage_jobs
 from shopledger.sources import catalog, jdbc, partitioned
+from shopledger.sources.report_table import ReportTable
 from shopledger.sources.tables import SchemaMismatch, ShopData, read_table
 from shopledger.schemas import CUSTOMERS, ORDERS
 from tests.conftest import data_root
@@ -142,3 +143,22 @@ def test_overwriting_the_file_that_is_read_is_refused(spark, small_dir):
 
     with pytest.raises(UnsafeOverwrite):
         write_orders_by_month(ShopData(spark, small_dir).orders(), f"{small_dir}/shop_orders.parquet", mode="overwrite")
+
+
+def test_slices_of_sparse_ids_hold_similar_numbers_of_rows(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    spark.range(4000).select((F.col("id") * F.col("id") * F.col("id")).alias("id")).write.jdbc(url, "numbers")
+    back = jdbc.import_table(spark, url, "numbers", partitions=8)
+    sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 8 and max(sizes) < 700
+
+
+def test_compacted_report_reads_the_same(spark, scratch):
+    table = ReportTable(spark, f"{scratch}/report")
+    table.write_base(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, value string"))
+    table.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "id bigint, value string"))
+    for _ in range(2):
+        table.compact()
+        assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert table.upsert(spark.createDataFrame([(1, "e")], "id bigint, value string")) == 2
+    assert sorted(map(tuple, table.read().collect())) == [(1, "e"), (2, "c"), (3, "d")]

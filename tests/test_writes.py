@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
-from shopledger.schemas import TABLES
+from shopledger.schemas import CUSTOMERS, ORDERS, TABLES
 from shopledger.session import publish
 import os
 
@@ -174,3 +174,21 @@ def test_marked_deletes_read_like_rewritten_ones(spark, small_dir, scratch):
     assert not marked.snapshot().deleted
     assert sorted(map(tuple, reports.status_report(marked.orders()).collect())) == before
     assert marked.snapshot().order_high == rewritten.snapshot().order_high
+
+
+def test_a_customer_who_later_gets_a_deleted_id_is_visible(spark, small_dir, scratch):
+    store = write_jobs.open_store(spark, small_dir, f"{scratch}/store")
+    snap = store.snapshot()
+    new_id = snap.customer_high + 1
+    asked = spark.createDataFrame([(new_id,), (1,)], "customer_id bigint")
+    write_jobs.delete_customers(spark, store, asked, rewrite=False)
+    # A made-up customer with an order.
+    customer = spark.createDataFrame([(new_id, "A", None, "B", None, None)], CUSTOMERS)
+    order = spark.createDataFrame([(snap.order_high + 1, new_id, None, "pending", None)], ORDERS)
+    store.commit(append={"customers": [store.write_folder("customers", customer)],
+                         "orders": [store.write_folder("orders", order)]},
+                 customer_high=new_id, order_high=snap.order_high + 1)
+    for _ in range(2):
+        assert [r.id for r in store.customers().where(f"id IN (1, {new_id})").collect()] == [new_id]
+        assert [r.customer_id for r in store.orders().where(f"customer_id IN (1, {new_id})").collect()] == [new_id]
+        store.compact()
