@@ -17,14 +17,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_measured(rows: DataFrame, narrow: DataFrame, on, how: str = "inner") -> DataFrame:
+def join_measured(rows: DataFrame, narrow: DataFrame, on, how: str = "inner",
+                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with a narrow table that ``kept`` returned.
 
-    Up to BROADCAST_ROWS rows it is broadcast.  Beyond that both sides are
+    Up to ``broadcast_rows`` rows it is broadcast.  Beyond that both sides are
     plain shuffles, which adaptive execution splits where a key is skewed; it
     could not do so if an aggregation stood between shuffle and join.
     """
-    few = narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = narrow.limit(broadcast_rows + 1).count() <= broadcast_rows
     return rows.join(F.broadcast(narrow) if few else narrow, on, how)
 
 

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.joins import join_measured, kept, text_key
 
+#: Intervals are joined in every round, so fewer of them are broadcast: the Spark driver holds several such tables at a time.
+BROADCAST_INTERVALS = 10_000
+
 _LINES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32()), ("start", pa.int32()),
                     ("stop", pa.int32()), ("before", pa.int64()), ("through", pa.int64()), ("digest", pa.binary())])
 
@@ -61,22 +64,23 @@ def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return suffixes.groupBy(keys).agg(F.count(F.lit(1)).alias("size"), F.min(_place()).alias("earliest")).where("size > 1")
 
 
-def _double(array: DataFrame, height: int) -> DataFrame:
-    """Sort the suffixes of each interval by twice as many lines."""
-    after = array.select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"),
-                         (F.col("line") - height).alias("_line"), F.col("digest").alias("next_digest"),
-                         F.col("rank").alias("next_rank"), F.col("stop").alias("_stop"), F.col("through").alias("_through"))
-    here = [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key"), F.col("line") == F.col("_line")]
-    pairs = array.join(after, here).select("id", "text_key", "line", "start", F.col("_stop").alias("stop"), "before",
-                                           F.col("_through").alias("through"), "digest", "rank", "next_digest", "next_rank")
+def _double(array: DataFrame, height: int) -> DataFrame | None:
+    """Sort the suffixes of each interval by twice as many lines; None if no run of so many lines repeats."""
+    # What stands ``height`` lines further on is in the same document, so one shuffle by document finds it.
+    ahead = Window.partitionBy("id", "text_key").orderBy("line").rangeBetween(height, height)
+    pairs = array.withColumn("next", F.first(F.struct("digest", "rank", "stop", "through")).over(ahead)) \
+        .where("next IS NOT NULL").select("id", "text_key", "line", "start", "next.stop", "before", "next.through", "digest",
+                                          "rank", F.col("next.digest").alias("next_digest"), F.col("next.rank").alias("next_rank"))
     keys = ["digest", "rank", "next_digest", "next_rank"]
     # Within an interval, each new one starts where the smaller ones end.  It has one row here, whatever its size.
     smaller = Window.partitionBy("digest", "rank").orderBy("next_digest", "next_rank") \
         .rowsBetween(Window.unboundedPreceding, -1)
     split = kept(_intervals(pairs, keys).withColumn(
         "new_rank", F.col("rank") + F.coalesce(F.sum("size").over(smaller), F.lit(0))).drop("size"))
-    return kept(join_measured(pairs, split, keys).drop("rank", "next_digest", "next_rank")
-                .withColumnRenamed("new_rank", "rank").select(array.columns))
+    if split.isEmpty():
+        return None
+    return kept(join_measured(pairs, split, keys, broadcast_rows=BROADCAST_INTERVALS)
+                .drop("rank", "next_digest", "next_rank").withColumnRenamed("new_rank", "rank").select(array.columns))
 
 
 def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
@@ -93,18 +97,17 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
     lines = texts.mapInArrow(_cut, "id bigint, text_key bigint, line int, start int, stop int, before bigint, "
                                    "through bigint, digest binary")
     # A suffix's place in the array is its first line's digest and its rank among the suffixes that share it.
-    array = kept(join_measured(lines, kept(_intervals(lines, ["digest"]).drop("size")), "digest")
+    intervals = kept(_intervals(lines, ["digest"]).drop("size"))
+    array = kept(join_measured(lines, intervals, "digest", broadcast_rows=BROADCAST_INTERVALS)
                  .withColumn("rank", F.lit(0).cast("bigint"))
                  .select("id", "text_key", "line", "start", "stop", "before", "through", "digest", "rank", "earliest")
                  .distinct())
     height, found = 1, None
-    while array.limit(1).count():
+    while array is not None:
         repeats = array.where(_place() > F.col("earliest")).select(
             "id", "text_key", "line", "start", "stop", "before", "through", "earliest", F.lit(height).alias("height"))
         found = repeats if found is None else found.union(repeats)
         array, height = _double(array, height), 2 * height
-    if found is None:
-        found = array.withColumn("height", F.lit(0))
 
     # Each suffix counts with its longest repeat.  Overlapping repeats of the same lines elsewhere make one run.
     found = found.groupBy("id", "text_key", "line").agg(F.max_by(
