@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.columns import city_label
 from shopledger.operators.reports import customer_revenue, is_completed
 from shopledger.schemas import OPEN_OR_CANCELLED, UNKNOWN_CITY
-from shopledger.session import checkpoint_root
+from shopledger.session import checkpoint_root, materialised
 
 
 def approx_distinct_buyers_by_city(customers: DataFrame, orders: DataFrame, rsd: float = 0.01,
@@ -125,14 +125,15 @@ def order_features(orders: DataFrame, customers: DataFrame, open_status: str = "
     pass) and joined back, leaving out the order itself so that a training
     row never sees its own label.
     """
-    per_customer = orders.groupBy("customer_id").agg(
+    history = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("c_orders"),
         F.count_if(F.col("status") == cancelled).alias("c_cancelled"),
         F.count_if(F.col("status") == open_status).alias("c_open"),
         F.avg(F.col("amount").cast("double")).alias("c_avg_amount"))
     known = customers.select(F.col("id").alias("customer_id"), F.lit(1.0).alias("known"),
                              F.when(F.col("city").isNull(), 1.0).otherwise(0.0).alias("no_city"))
-    rows = orders.join(per_customer, "customer_id", "left").join(known, "customer_id", "left")
+    # One table to join, written first, so that a busy customer's orders can be split over tasks.
+    rows = orders.join(materialised(history.join(known, "customer_id", "left")), "customer_id", "left")
     own_cancel = F.when(F.col("status") == cancelled, 1).otherwise(0)
     own_open = F.when(F.col("status") == open_status, 1).otherwise(0)
     closed_others = F.col("c_orders") - F.col("c_open") - (1 - own_open)

@@ -48,7 +48,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming orders of unknown customers."""
     d = ShopData(spark, data_dir)
-    return quality.check_foreign_key(d.feed("order_batch"), d.feed("order_requests"), d.customers())
+    return quality.check_foreign_key(d.feed("order_batch"), d.feed("order_requests"), d.raw("shop_customers"))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:

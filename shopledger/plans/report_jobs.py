@@ -74,7 +74,8 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders of customers missing from the customer table."""
     d = ShopData(spark, data_dir)
-    return reports.orphan_orders(d.orders(), d.customers())
+    # Repeated customer rows change nothing here; removing them would keep a busy customer's orders in one task.
+    return reports.orphan_orders(d.orders(), d.raw("shop_customers"))
 
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
