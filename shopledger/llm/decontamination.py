@@ -1,14 +1,16 @@
 """Benchmark items that leaked into training documents.
 
-Rare word n-grams of the items are seeds: documents that hold one are
-candidates for that item.  The text around the seeds is aligned with the item
-by the Smith-Waterman method, so copies with changed, missing or added words
-are found as well.
+Word n-grams of the items are seeds: documents that hold one are candidates
+for that item, however common the n-gram is.  The text around the seeds is
+aligned with the item by the Smith-Waterman method, so copies with changed,
+missing or added words are found as well.  Text that only shares a phrase is
+told by a bound on the alignment's score, which costs much less than aligning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,16 @@ def align(document: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def most_possible(document: np.ndarray, item: np.ndarray) -> int:
+    """A score that no local alignment of the two word sequences exceeds.
+
+    A document word scores MATCH at most if the item holds it, and lowers the
+    score otherwise, so the best run of such scores is a bound.
+    """
+    total = np.concatenate([[0], np.cumsum(np.where(np.isin(document, item), MATCH, max(MISMATCH, GAP)))])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 def _filter_places(seeds: np.ndarray) -> np.ndarray:
     """Bits of the filter that belong to each n-gram, [hash, n-gram]."""
     return np.stack([mix(seeds + np.uint64(i)) % np.uint64(FILTER_BITS) for i in range(FILTER_HASHES)]).astype(np.int64)
@@ -88,11 +100,15 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _score(batches: Iterable[pa.RecordBatch], min_score: float) -> Iterator[pa.RecordBatch]:
+    item_words = lru_cache(4096)(lambda text: hash_words(words_of(text)))
+    passage_words = lru_cache(1)(lambda passage: hash_words(passage.split()))  # a passage's items follow each other
     for batch in batches:
         found = []
         for doc, same, first, passage, item, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words = hash_words(words_of(text))
-            score, start, stop = align(hash_words(passage.split()), words)
+            words, held = item_words(text), passage_words(passage)
+            if most_possible(held, words) < min_score * MATCH * len(words):
+                continue
+            score, start, stop = align(held, words)
             share = score / (MATCH * len(words))
             if share >= min_score:
                 found.append((doc, same, item, share, first + start, first + stop))
@@ -103,12 +119,10 @@ def _score(batches: Iterable[pa.RecordBatch], min_score: float) -> Iterator[pa.R
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
-               item_text: str = "text", min_score: float = 0.5, common_factor: float = 8.0) -> DataFrame:
+               item_text: str = "text", min_score: float = 0.5) -> DataFrame:
     """(key, text_key, item_key, score, first_word, last_word) of every document and item that it holds.
 
-    ``score`` is the alignment's share of a word-for-word copy's.  An n-gram
-    is no seed if ``common_factor`` times as many documents hold it as hold
-    the item's median n-gram.  Items of fewer than SEED_WORDS words are too
+    ``score`` is the alignment's share of a word-for-word copy's.  Items of fewer than SEED_WORDS words are too
     short to tell a leak and, like NULL texts, match nothing.  Rows that
     repeat key and text are one document.
     """
@@ -150,16 +164,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
     held = kept(texts.mapInArrow(passages, "id bigint, text_key bigint, first int, passage string, seeds array<bigint>")
                 .distinct())
     hits = held.select("id", "text_key", "first", F.explode("seeds").alias("seed"))
-    # How many passages hold each seed tells the rare ones from common phrases.
-    times = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("times"))
-    counted = seeds.join(times, "seed", "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    median = counted.groupBy("item").agg(F.greatest(F.percentile("times", F.lit(0.5)), F.lit(1.0)).alias("median"))
-    rare = kept(counted.join(median, "item").where(F.col("times") <= common_factor * F.col("median")).select("seed", "item"))
-    pairs = join_measured(hits, rare, "seed").select("id", "text_key", "first", "item").distinct()
-    named = pairs.select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("first").alias("_first"), "item")
+    # One row for each passage, however many items it may hold; its text is repeated only while it is aligned.
+    named = join_measured(hits, seeds.select("seed", "item"), "seed") \
+        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("first").alias("_first")) \
+        .agg(F.collect_set("item").alias("items"))
     candidates = held.drop("seeds").join(named, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key"),
                                                  F.col("first") == F.col("_first")]) \
-        .select("id", "text_key", "first", "passage", "item")
+        .select("id", "text_key", "first", "passage", F.explode("items").alias("item"))
     candidates = join_measured(candidates, kept(tests), "item").select("id", "text_key", "first", "passage", "item", "text")
     scored = candidates.mapInArrow(lambda batches: _score(batches, min_score),
                                    "id bigint, text_key bigint, item bigint, score double, start int, stop int")

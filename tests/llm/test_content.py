@@ -48,7 +48,7 @@ def test_alignment_score_matches_a_plain_table():
         for i, j in np.ndindex(len(b), len(a)):
             step = decontamination.MATCH if a[j] == b[i] else decontamination.MISMATCH
             table[i + 1, j + 1] = max(0, table[i, j] + step, table[i, j + 1] + decontamination.GAP, table[i + 1, j] + decontamination.GAP)
-        assert decontamination.align(a, b)[0] == table.max()
+        assert decontamination.align(a, b)[0] == table.max() <= decontamination.most_possible(a, b)
 
 
 def test_edited_benchmark_items_are_found(spark):
@@ -66,6 +66,18 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_edited_benchmark_items_are_found_in_many_documents(spark):
+    item = sentence(70, 30)
+    edited = item.split()
+    for at in range(2, 30, 5):  # made-up edits that leave fewer than half of the item's n-grams
+        edited[at] = "other"
+    texts = {i: f"{sentence(100 + i, 40)} {' '.join(edited)} {sentence(200 + i, 40)}" for i in range(30)}
+    texts |= {i: f"{sentence(100 + i, 40)} {' '.join(edited[3:7])} {sentence(200 + i, 40)}" for i in range(30, 60)}
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(30))
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up turns.
     chosen = [("user", "Hi"), ("assistant", "Hello"), ("user", "2+2? <|end|>"), ("assistant", "4"), ("user", None)]
