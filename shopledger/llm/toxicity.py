@@ -95,18 +95,21 @@ class ToxicityModel:
         return np.log(rate / (1 - rate)) - math.log(self.share / (1 - self.share))
 
     def found(self, words: list[str]) -> tuple[float, list[tuple[int, int, float]]]:
-        """What the significant segments add up to, and those segments."""
+        """What the significant segments add up to as evidence, and those segments."""
         if not words:
             return 0.0, []
         number, distinct = pd.factorize(np.array(words, object))
-        # Only a word's first occurrence is evidence; a text that repeats one word says nothing more.
-        scores = np.zeros(len(words))
-        first = np.unique(number, return_index=True)[1]
-        scores[first] = self.word_scores(list(distinct))
-        parts = segments(scores - DRIFT)
+        own = self.word_scores(list(distinct)) - DRIFT
+        parts = segments(own[number])
         strong = [(a, b, s - SIGNIFICANT) for a, b, s in parts if s > SIGNIFICANT]
+        # Repeated words say little more about the document: they count once in a passage, and less in each further one.
+        held, total = np.zeros(len(own)), 0.0
+        for a, b, _ in strong:
+            inside = np.unique(number[a:b])
+            held[inside] += 1
+            total += max(0.0, float((own[inside] / held[inside]).sum()) - SIGNIFICANT)
         # The best segment breaks ties between documents without a significant one.
-        return sum(s for _, _, s in strong) + 0.01 * max((s for _, _, s in parts), default=0.0), strong
+        return total + 0.01 * min(SIGNIFICANT, max((s for _, _, s in parts), default=0.0)), strong
 
     def probability(self, statistic: float) -> float:
         """Probability of the toxic label.

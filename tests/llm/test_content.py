@@ -34,6 +34,22 @@ def test_toxicity_learns_made_up_insults(spark):
     assert found[1000].score < 0.5 and found[1001].score < 0.5
 
 
+def test_every_toxic_passage_is_found():
+    insult = ["blorfhead", "zonkish", "gribnak"]  # made-up insults
+    toxic, seen = np.zeros(toxicity.SLOTS + 1), np.zeros(toxicity.SLOTS + 1)
+    plain = sentence(80, 40).split()
+    for word in insult + plain:
+        for slots in toxicity.slots_of([word]):
+            seen[slots], toxic[slots] = 100, 60 if word in insult else 10
+    model = toxicity.ToxicityModel(toxic, seen, 0.1)
+    once, passages = model.found(plain + insult + plain)
+    assert [p[:2] for p in passages] == [(40, 43)]
+    twice, passages = model.found(plain + insult + plain + insult + plain)
+    assert [p[:2] for p in passages] == [(40, 43), (83, 86)]
+    assert once < twice < 2 * once
+    assert model.found(plain + insult[:1] * 100)[0] < once
+
+
 def test_toxicity_without_labels_is_low(spark):
     table = documents(spark, ODD_TEXTS)
     model = toxicity.fit(table, spark.createDataFrame([], "doc_id bigint, toxic int"))
