@@ -1,11 +1,11 @@
-"""Repeated passages by hashes of lines and parts of lines.
-
-Lines are normalised (lower case, words only) and cut into units of a few
-words.  The words themselves say where to cut, so equal passages give equal
-units wherever they stand in a line and whatever the punctuation.  The digests
-of the units are grouped over all texts, and the earliest occurrence of each
-stays.  Where later occurrences follow each other over enough words, that
-passage is removed.
+"""Repeated passages, to the word.
+
+A passage is repeated where every run of ``min_words`` words in it occurred
+earlier, whatever the case, punctuation and line ends.  Comparing all such runs
+of a corpus would take a row for each word.  So runs of half the length are
+sampled first, by a rule that picks at least one in every ``min_words`` words and
+the same one wherever those words stand.  Only around samples that occur twice
+are all runs compared.
 """
 
 from __future__ import annotations
@@ -15,37 +15,56 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.llm.groups import map_groups
 from shopledger.llm.joins import join_measured, kept, text_key
-from shopledger.llm.words import hash_words, mix, word_spans, words_of
+from shopledger.llm.words import hash_words, mix, ngrams, word_spans, words_of
 from shopledger.session import scratch_folder
 
-#: One in so many distinct words ends a unit.
-UNIT_WORDS = 6
-#: Shorter units are common by chance; half of a passage's least words must stand in others.
-LEAST_WORDS = 3
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, stop, word count and digest of the units of a text."""
-    spans = word_spans(text or "")
-    if not len(spans):
-        return spans[:, 0], spans[:, 1], np.zeros(0, np.int32), np.zeros(0, np.int64)
+def samples(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of the sampled runs: the smallest digest among those within each ``min_words`` words."""
+    half = (min_words + 1) // 2
     hashes = hash_words(words_of(text))
-    breaks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord("\n"))
-    line = np.searchsorted(breaks, spans[:, 0])
-    ends = (mix(hashes) % np.uint64(UNIT_WORDS) == 0) | np.append(line[1:] != line[:-1], True)
-    last = np.flatnonzero(ends)
-    first = np.concatenate([[0], last[:-1] + 1])
-    sizes = last - first + 1
-    place = np.arange(len(hashes)) - np.repeat(first, sizes)
-    # A unit's digest is the sum of its words' hashes, each mixed with its place.
-    placed = mix(mix(hashes + _ODD) + place.astype(np.uint64) * _ODD)
-    return spans[first, 0], spans[last, 1], sizes.astype(np.int32), mix(np.add.reduceat(placed, first)).view(np.int64)
+    if len(hashes) < min_words:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    grams = ngrams(hashes, half)
+    near = np.lib.stride_tricks.sliding_window_view(grams, min_words - half + 1)
+    at = np.unique(near.argmin(1) + np.arange(len(near)))
+    return at.astype(np.int32), grams[at].view(np.int64)
+
+
+def runs_around(text: str, sampled: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of all runs of ``min_words`` words that hold one of the sampled runs."""
+    half = (min_words + 1) // 2
+    grams = ngrams(hash_words(words_of(text)), half)
+    rest = min_words - half
+    # Two halves, which may share a word, make a run.
+    whole = mix(mix(grams[:len(grams) - rest] + _ODD) * _ODD + grams[rest:])
+    at = np.unique(sampled[:, None] - np.arange(rest + 1)[None, :])
+    at = at[(at >= 0) & (at < len(whole))]
+    return at, whole[at].view(np.int64)
+
+
+def _numbered(found: DataFrame) -> tuple[DataFrame, int]:
+    """Documents with a ``number`` that ascends with id and text_key, NULL ids last, and one more than the last word in ``words``."""
+    ordered = kept(found.withColumn("last", F.col("id").isNull()).repartitionByRange("last", "id", "text_key")
+                   .sortWithinPartitions("last", "id", "text_key").withColumn("at", F.monotonically_increasing_id()))
+    row = F.col("at").bitwiseAND((1 << 33) - 1)
+    rows, words = ordered.agg(F.max(row), F.max(F.array_max("words"))).first()
+    number = F.shiftright("at", 33) * F.lit((rows or 0) + 1) + row
+    return ordered.select("id", "text_key", "words", number.alias("number")), (words or 0) + 1
+
+
+def _with_texts(texts: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents of ``found``, which ``kept`` returned, and their texts."""
+    named = found.withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
+    return join_measured(texts, named, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key")]) \
+        .select(*columns, "text")
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
@@ -53,46 +72,75 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     Returns (key, text_key, start, stop, n_words, first_key): character
     offsets in the original text, and the document that keeps the passage's
-    first unit.  Texts that are NULL or hold no words have none.  Rows that
-    repeat key and text are one document; NULL keys rank last.
+    first ``min_words`` words.  Repeated passages that touch are one.  Texts
+    that are NULL or hold fewer words have none.  Rows that repeat key and
+    text are one document; NULL keys rank last.
     """
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                found = [units(value.as_py()) for value in part.column(2)]
-                times = [len(f[0]) for f in found]
-                if not sum(times):
-                    continue
-                row = pa.array(np.repeat(np.arange(len(found)), times))
-                start, stop, words, digest = (pa.array(np.concatenate(c)) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(row), part.column(1).take(row),
-                     pa.array(np.concatenate([np.arange(t, dtype=np.int32) for t in times])),
-                     start, stop, words, digest],
-                    ["id", "text_key", "unit", "start", "stop", "words", "digest"])
+                found = [samples(value.as_py(), min_words) for value in part.column(2)]
+                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                word, digest = (pa.array(np.concatenate(c)) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), word, digest],
+                                                 ["id", "text_key", "word", "digest"])
 
+    spark = documents.sparkSession
     texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
                              F.col(text).cast("string").alias("text"))
-    # Texts are cut once; the units of a document lie together, so their table is small.
-    path = scratch_folder(documents.sparkSession, "units")
-    texts.mapInArrow(cut, "id bigint, text_key bigint, unit int, start int, stop int, words int, digest bigint") \
-        .write.parquet(path)
-    pieces = documents.sparkSession.read.parquet(path)
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "unit")
-    repeated = kept(pieces.groupBy("digest").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("times"))
-                    .where("times > 1").drop("times"))
-    later = join_measured(pieces, repeated, "digest").where(place > F.col("earliest")) \
-        .select("id", "text_key", "unit", "start", "stop", "words", F.col("earliest.id").alias("first")) \
-        .repartition("id", "text_key").dropDuplicates(["id", "text_key", "unit"])  # one shuffle serves all that follows
-    # Units of one document that follow each other have the same difference to their rank.
-    ranked = later.withColumn("run", F.col("unit") - F.row_number().over(
-        Window.partitionBy("id", "text_key").orderBy("unit")))
-    runs = ranked.groupBy("id", "text_key", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("n_words"),
-        F.sum(F.when(F.col("words") >= LEAST_WORDS, F.col("words"))).alias("telling"), F.min_by("first", "unit").alias("first"))
-    return runs.where((F.col("n_words") >= min_words) & (2 * F.col("telling") >= min_words)).select(
-        F.col("id").alias(key), "text_key", "start", "stop", "n_words", F.col("first").alias("first_key"))
+    path = scratch_folder(spark, "samples")
+    texts.mapInArrow(sample, "id bigint, text_key bigint, word int, digest bigint").write.parquet(path)
+    sampled = spark.read.parquet(path)
+    place = F.xxhash64("id", "text_key", "word")  # the same for rows that repeat a document
+    twice = kept(sampled.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("digest"))
+    numbered, room = _numbered(join_measured(sampled, twice, "digest").groupBy("id", "text_key")
+                               .agg(F.collect_set("word").alias("words")))
+    numbered = kept(numbered)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words, value in zip(*batch.columns):
+                word, digest = runs_around(value.as_py(), words.values.to_numpy(), min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(number.as_py() * room + word), pa.array(digest)], ["place", "digest"])
+
+    path = scratch_folder(spark, "runs")
+    _with_texts(texts, numbered, ["number", "words"]).mapInArrow(compare, "place bigint, digest bigint").write.parquet(path)
+    runs = spark.read.parquet(path)
+    earliest = kept(runs.groupBy("digest").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+                    .where("earliest < latest").select("digest", "earliest"))
+    later = join_measured(runs, earliest, "digest").where("place > earliest").select(
+        F.expr(f"place div {room}").alias("number"), (F.col("place") % room).cast("int").alias("word"),
+        F.expr(f"earliest div {room}").alias("source"))
+
+    def merge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        word, at = np.unique(rows.column(1).to_numpy(), return_index=True)
+        new = np.flatnonzero(np.diff(word) > min_words) + 1
+        first, last = np.append(0, new), np.append(new, len(word)) - 1
+        return pa.RecordBatch.from_arrays(
+            [rows.column(0).take(pa.array(first)), pa.array(word[first]), pa.array((word[last] + min_words).astype(np.int32)),
+             rows.column(2).take(pa.array(at[first]))], ["number", "first", "stop", "source"])
+
+    merged = kept(map_groups(later, ["number"], merge, "number bigint, first int, stop int, source bigint"))
+    sources = numbered.select(F.col("number").alias("source"), F.col("id").alias("first_key"))
+    spans = merged.join(sources, "source").groupBy("number").agg(F.collect_list(F.struct("first", "stop", "first_key")).alias("spans"))
+    found = kept(numbered.drop("words").join(spans, "number").drop("number"))
+
+    def offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, same, parts, value in zip(*(c.to_pylist() for c in batch.columns)):
+                at = word_spans(value)
+                rows += [(doc, same, int(at[p["first"], 0]), int(at[p["stop"] - 1, 1]), p["stop"] - p["first"], p["first_key"])
+                         for p in parts]
+            if rows:
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 ["id", "text_key", "start", "stop", "n_words", "first_key"])
+
+    return _with_texts(texts, found, ["_id", "_text_key", "spans"]) \
+        .mapInArrow(offsets, "id bigint, text_key bigint, start int, stop int, n_words bigint, first_key bigint") \
+        .dropDuplicates(["id", "text_key", "start"]).withColumnRenamed("id", key)
 
 
 def without_spans(text: str | None, spans: Iterable) -> str | None:

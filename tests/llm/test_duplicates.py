@@ -85,6 +85,30 @@ def test_passages_within_lines_are_found(spark):
     assert len(cut[21]) < len(texts[21]) and all(cut[k] == texts[k] for k in texts if k != 21)
 
 
+def test_repeated_passages_match_brute_force(spark):
+    menu = "\n".join(sentence(300, 40).split())  # made-up list of one-word lines
+    texts = {**ODD_TEXTS, 20: f"{sentence(301, 30)}\n{menu}\n{sentence(302, 9)}", 21: f"{sentence(303, 20)}\n{menu}\n{sentence(304, 30)}",
+             22: "again " * 60}
+    for i in range(30):  # made-up copies of 20 to 34 words within a line
+        part = sentence(400 + i, 20 + i // 2)
+        texts[100 + i], texts[200 + i] = f"{sentence(500 + i, i)} {part} {sentence(600 + i, 9)}", f"{sentence(700 + i, 12)} {part.upper()}"
+    found = passages.repeated_passages(documents(spark, texts, repeated=21)).collect()
+    seen, expected = set(), {}
+    for k in sorted(texts, key=lambda k: (k is None, k)):
+        words = (texts[k] or "").lower().split()
+        for i in range(len(words) - 24):
+            run = tuple(words[i:i + 25])
+            if run in seen:
+                expected.setdefault(k, set()).update(range(i, i + 25))
+            seen.add(run)
+    covered = {}
+    for r in found:
+        first = len(texts[r.doc_id][:r.start].split())
+        covered.setdefault(r.doc_id, set()).update(range(first, first + r.n_words))
+        assert len(texts[r.doc_id][r.start:r.stop].split()) == r.n_words
+    assert covered == expected and {21, 22, 229} <= set(covered)
+
+
 def test_empty_tables_have_no_duplicates(spark):
     none = documents(spark, {1: "a"}).where("false")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
