@@ -111,7 +111,7 @@ def _compare(rows: pa.RecordBatch, threshold: float, shape: tuple[int, int]) ->
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
-                 tables: int = 4, probes: int = 2, seed: int = 7) -> DataFrame:
+                 tables: int = 8, probes: int = 4, seed: int = 7) -> DataFrame:
     """(key, n_links, component_id, kept): vectors whose cosine is at least ``threshold`` are linked.
 
     n_links counts the other vectors linked directly, component_id is the

@@ -29,7 +29,7 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     odd = {70: None, 71: [0.0] * 20, 72: [float("nan")] * 20, 73: [None] * 20, 74: [], 75: [float("inf")] * 20, 76: [1.0, 2.0]}
     rows = [(k, [float(x) for x in v], "x") for k, v in vectors.items()] + [(k, v, "x") for k, v in odd.items()]
     table = spark.createDataFrame(rows + rows[:1], "vec_id bigint, embedding array<double>, same string")
-    found = {r.vec_id: r for r in vector_dedup.link_vectors(table, tables=8, probes=4).collect()}
+    found = {r.vec_id: r for r in vector_dedup.link_vectors(table).collect()}
     assert set(found) == {*vectors, *odd}
     unit = {k: v / np.linalg.norm(v) for k, v in vectors.items()}
     links = [(a, b) for a, b in itertools.combinations(vectors, 2) if unit[a] @ unit[b] >= 0.95]
@@ -40,6 +40,17 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert all(found[k].n_links == 0 and found[k].kept for k in odd)
 
 
+def test_vectors_close_to_the_threshold_are_linked(spark):
+    draw = np.random.default_rng(6)
+    one, other = draw.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = np.concatenate([one, 0.9501 * one + np.sqrt(1 - 0.9501 ** 2) * other])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(pairs.tolist())], "vec_id bigint, embedding array<double>")
+    assert vector_dedup.link_vectors(table).where("n_links = 0").count() == 0
+
+
 def test_similar_documents_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "BLOCK_ROWS", 5)
     texts = dict(ODD_TEXTS)
