@@ -38,9 +38,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one row of each document that was delivered repeatedly."""
     linked = similarity_join.link_documents(docs)
-    return _without(docs, linked.where(~F.col("kept")))
+    return _without(docs, linked.where(~F.col("kept"))).withColumn("_key", text_key("text")) \
+        .dropDuplicates(["doc_id", "_key"]).drop("_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

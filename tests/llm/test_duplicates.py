@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from shopledger.llm import groups, line_runs, passages, similarity_join, vector_dedup
 from tests.llm.small_tables import ODD_TEXTS, documents, sentence
 
@@ -72,6 +73,14 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
             assert row.class_id == least[row.doc_id] and row.kept == (row.class_id == row.doc_id)
 
 
+def test_documents_delivered_repeatedly_stay_once(spark):
+    texts = {1: sentence(90, 30), 2: sentence(91, 30), None: sentence(92, 30)}
+    table = documents(spark, texts, repeated=1).union(documents(spark, texts, repeated=None))
+    found = corpus_pipeline.drop_similar(spark, table, "")
+    assert found.columns == table.columns
+    assert sorted((r.text, r.doc_id) for r in found.collect()) == sorted((t, k) for k, t in texts.items())
+
+
 def test_line_runs_stay_where_they_came_first(spark):
     a, b, c, d = (sentence(i, 8) for i in range(10, 14))
     texts = {**ODD_TEXTS, 20: f"{a}\n{b}\n{c}", 21: f"{d}\n{a.upper()}\n\n{b}\nend", 22: f"{b}\n{c}\n{b}\n{c}\n{b}", 23: "end"}
