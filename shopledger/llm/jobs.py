@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import (byte_bpe, decontamination, line_runs, passages, similarity_join, token_codes, toxicity,
-                            vector_dedup, warc)
+from shopledger.llm import (byte_bpe, decontamination, lexical_search, line_runs, mixing, passages, similarity_join,
+                            token_alignment, token_codes, toxicity, vector_dedup, warc)
 from shopledger.session import scratch_folder
 
 
@@ -81,3 +81,28 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy of one."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")) \
         .drop("text_key")
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    return mixing.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "pieces")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"), tokenizer_json, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+                          "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    path = scratch_folder(spark, "search-index")
+    lexical_search.write_index(_table(spark, data_dir, "documents"), path)
+    return lexical_search.search(spark, path, _table(spark, data_dir, "benchmark"))
