@@ -39,7 +39,8 @@ def _in_order(documents: DataFrame, key: str, text: str, source: str, seed: int)
         .withColumn("draw", F.xxhash64(F.lit(seed), "id", "text_key")) \
         .withColumn("row", F.monotonically_increasing_id())  # lets thousands of equal rows be spread
     order = [*_SOURCE, "draw", "id", "row"]
-    return kept(rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("draw", "row")) \
+    # Kept first, as range partitioning reads its input twice: texts are only read once.
+    return kept(kept(rows).repartitionByRange(*order).sortWithinPartitions(*order).drop("draw", "row")) \
         .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id())
 
 
