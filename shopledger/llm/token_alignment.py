@@ -34,6 +34,8 @@ COMMON_PAIRS = 1 << 19
 COUNTED_AT_ONCE = 1 << 22
 #: Characters that are aligned together.
 CHARS_AT_ONCE = 1 << 19
+#: Pieces of text whose ids a worker remembers; it also holds the second tokenizer, so fewer than for encoding alone.
+REMEMBERED_PIECES = 200_000
 
 
 class Vocabularies(NamedTuple):
@@ -84,51 +86,51 @@ def _encoders_for(tokenizer_json: str, model: bytes) -> tuple:
         from tokenizers import Tokenizer
 
         bpe, letters = Tokenizer.from_str(tokenizer_json).model, byte_letters()
-        memory = PieceMemory(lambda piece: [t.id for t in bpe.tokenize(piece.encode().decode("latin-1").translate(letters))])
+        memory = PieceMemory(lambda piece: [t.id for t in bpe.tokenize(piece.encode().decode("latin-1").translate(letters))],
+                             REMEMBERED_PIECES)
         _encoders.clear()
         _encoders[key] = (memory, byte_level_tokens(tokenizer_json), SentencePieceProcessor(model_proto=model), piece_tokens(model))
     return _encoders[key]
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32)))
+def _id_type(vocabulary: int) -> str:
+    """Ids are kept as short as they can be: tables of them pass through a task's memory thousands of rows at a time."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 def encode_twice(documents: DataFrame, tokenizer_json: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, first array<int>, second array<int>): the ids of a space and the text in both tokenizers.
+    """(key, first binary, second binary): the ids of a space and the text in both tokenizers.
 
     ``tokenizer_json`` is the content of a byte-level BPE tokenizer file and
     ``model`` that of a sentencepiece model that puts a space before a text.
+    The ids are unsigned integers of 2 bytes, or of 4 for a vocabulary of more than 65,536 tokens.
     Strings of special tokens are ordinary text.  NULL and empty texts have no
     tokens, nor have texts that one of the tokenizers changes.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, model))
     kind = documents.schema[key].dataType.simpleString()
-    none = np.zeros(0, np.int32)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, first_tokens, pieces, second_tokens = _encoders_for(*shared.value)
+        first_type, second_type = _id_type(len(first_tokens)), _id_type(len(second_tokens))
         for batch in batches:
             at = 0
             for texts in in_chunks(batch.column(1).to_pylist(), CHARS_AT_ONCE):
                 spaced = [" " + t for t in texts]
                 flat, counts = encode_texts(spaced, memory)
-                firsts = np.split(flat, np.cumsum(counts)[:-1])
-                seconds = pieces.encode(texts, num_threads=1)
-                for i, (whole, first, second) in enumerate(zip(spaced, firsts, seconds)):
+                firsts, seconds = [], []
+                for whole, first, second in zip(spaced, np.split(flat, np.cumsum(counts)[:-1]), pieces.encode(texts, num_threads=1)):
                     data = whole.encode()
-                    if len(whole) == 1 or b"".join([second_tokens[t] for t in second]) != data \
-                            or b"".join([first_tokens[t] for t in first.tolist()]) != data:
-                        firsts[i] = seconds[i] = none
-                    else:
-                        seconds[i] = np.array(second, np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), _lists(firsts), _lists(seconds)],
-                                                 ["key", "first", "second"])
+                    unchanged = len(data) > 1 and b"".join([second_tokens[t] for t in second]) == data \
+                        and b"".join([first_tokens[t] for t in first.tolist()]) == data
+                    firsts.append(first.astype(first_type).tobytes() if unchanged else b"")
+                    seconds.append(np.array(second, second_type).tobytes() if unchanged else b"")
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(firsts, pa.binary()),
+                                                  pa.array(seconds, pa.binary())], ["key", "first", "second"])
                 at += len(texts)
 
     return documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")) \
-        .mapInArrow(encode, f"key {kind}, first array<int>, second array<int>").withColumnRenamed("key", key)
+        .mapInArrow(encode, f"key {kind}, first binary, second binary").withColumnRenamed("key", key)
 
 
 class Links(NamedTuple):
@@ -156,16 +158,23 @@ def link_tokens(first: np.ndarray, second: np.ndarray, counts: np.ndarray, words
     return Links(np.repeat(np.arange(len(counts)), counts)[a], a, b, of_first & of_second)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], tokens: int = CHARS_AT_ONCE // 2) -> Iterator[tuple]:
+def _ids(column: pa.BinaryArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, and where each row's ids start (one more at the end)."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data.view(kind), (offsets - offsets[0]) // np.dtype(kind).itemsize
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], words: Vocabularies, tokens: int = CHARS_AT_ONCE // 2) -> Iterator[tuple]:
     """Rows of (row, first, second) few enough to be linked together: the rows, flat ids of both, and their counts."""
     for batch in batches:
-        firsts, seconds = (batch.column(i).offsets.to_numpy() for i in (1, 2))
-        cuts = np.flatnonzero(np.diff((firsts - firsts[0]) // tokens)) + 1
+        (first, firsts), (second, seconds) = (_ids(batch.column(i), _id_type(len(words[i - 1]))) for i in (1, 2))
+        cuts = np.flatnonzero(np.diff(firsts // tokens)) + 1
         for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             if low < high:
-                yield (batch.slice(low, high - low), batch.column(1).values.to_numpy()[firsts[low]:firsts[high]],
-                       batch.column(2).values.to_numpy()[seconds[low]:seconds[high]],
-                       np.diff(firsts[low:high + 1]), np.diff(seconds[low:high + 1]))
+                yield (batch.slice(low, high - low), first[firsts[low]:firsts[high]].astype(np.int64),
+                       second[seconds[low]:seconds[high]].astype(np.int64), np.diff(firsts[low:high + 1]).astype(np.int64),
+                       np.diff(seconds[low:high + 1]).astype(np.int64))
 
 
 def _pairs_by_row(links: Links, first: np.ndarray, second: np.ndarray, words: Vocabularies) -> tuple[np.ndarray, ...]:
@@ -188,7 +197,7 @@ def count_links(encoded: DataFrame, words: Vocabularies) -> tuple[np.ndarray, Da
             pairs, place = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
             return pairs, np.bincount(place, np.concatenate([h[1] for h in held])).astype(np.int64)
 
-        for _, first, second, counts, _ in _pieces(batches):
+        for _, first, second, counts, _ in _pieces(batches, words):
             _, pairs, _ = _pairs_by_row(link_tokens(first, second, counts, words), first, second, words)
             regular = words.same[pairs // width] == pairs % width
             alike += np.bincount(pairs[regular] // width, minlength=len(alike))
@@ -291,7 +300,7 @@ def align_tokens(documents: DataFrame, tokenizer_json: str, model: bytes, key: s
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, _, best, _, _ = shared.value
-        for batch, first, second, firsts, seconds in _pieces(batches):
+        for batch, first, second, firsts, seconds in _pieces(batches, words):
             n = batch.num_rows
             links = link_tokens(first, second, firsts, words)
             row, pair, times = _pairs_by_row(links, first, second, words)
@@ -308,7 +317,7 @@ def align_tokens(documents: DataFrame, tokenizer_json: str, model: bytes, key: s
 
     def list_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value[0]
-        for batch, first, second, firsts, _ in _pieces(batches):
+        for batch, first, second, firsts, _ in _pieces(batches, words):
             row, pair, times = _pairs_by_row(link_tokens(first, second, firsts, words), first, second, words)
             rare = counts_of(pair) == 0
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[rare])), pa.array(pair[rare]), pa.array(times[rare])],
