@@ -22,6 +22,7 @@ from shopledger.functions import parsing as P
 from shopledger.operators import quality as Q
 from shopledger.operators.keys import number_rows
 from shopledger.schemas import NAME_COLUMNS, STATUS_LABELS
+from shopledger.session import materialised
 
 PENDING = STATUS_LABELS[0]
 
@@ -129,7 +130,10 @@ def signup_tables(onboarded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def new_order_notices(added: DataFrame, customers: DataFrame) -> DataFrame:
     """(seq, order_id, display_name) for each added order."""
-    names = customers.select(F.col("id").alias("customer_id"), C.display_name().alias("display_name"))
+    # Only the customers named are looked up, and they are kept, so that a busy customer's orders can be split.
+    named = added.select(F.col("customer_id").alias("id")).distinct()
+    names = materialised(customers.join(named, "id", "left_semi")
+                         .select(F.col("id").alias("customer_id"), C.display_name().alias("display_name")))
     return added.join(names, "customer_id", "left").select(
         "seq", F.col("id").alias("order_id"), "display_name")
 

@@ -358,3 +358,26 @@ def lapsed_customers(customers: DataFrame, orders: DataFrame, day: Column, facto
         .where(F.col("days_since") > factor * F.col("median_days"))
     return rhythm.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi") \
         .select("customer_id", "last_order", "median_days", "days_since")
+
+
+def time_to_second_order(orders: DataFrame, clock_day: Column) -> DataFrame:
+    """(days, at_risk, ordered, still_waiting): how long customers wait from their first order to the second.
+
+    Customers with one order still wait on ``clock_day`` and count as far as
+    they have waited; later orders are ignored.  ``ordered`` customers came back
+    after exactly ``days``, out of ``at_risk`` who had waited that long.
+    ``still_waiting`` is the share of customers expected not to be back by then.
+    """
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
+    # Each task hands on two orders of a customer at most, however many there are.
+    first_two = orders.where(F.col("order_date") <= clock_day).select("customer_id", "order_date") \
+        .withColumn("place", F.row_number().over(by_date)).where(F.col("place") <= 2)
+    waits = first_two.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("second"),
+                                                 (F.count(F.lit(1)) == 2).alias("back")) \
+        .select(F.datediff(F.when(F.col("back"), F.col("second")).otherwise(clock_day), "first").alias("days"), "back")
+    counts = waits.groupBy("days").agg(F.count(F.lit(1)).alias("waited"), F.count_if("back").alias("ordered"))
+    # One row per number of days from here on.
+    longer = Window.orderBy(F.desc("days"))
+    curve = counts.withColumn("at_risk", F.sum("waited").over(longer)).where(F.col("ordered") > 0)
+    return curve.select("days", "at_risk", "ordered", F.product(1 - F.col("ordered") / F.col("at_risk"))
+                        .over(Window.orderBy("days")).alias("still_waiting"))

@@ -126,3 +126,9 @@ def lapsed_customers(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CL
     d = ShopData(spark, data_dir)
     day = F.to_date(F.lit(clock).cast("timestamp_ntz"))
     return reports.lapsed_customers(d.customers(), d.orders(where=F.col("order_date") <= day), day)
+
+
+def time_to_second_order(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CLOCK) -> DataFrame:
+    """How long new customers take to order again, counting those who still wait on the clock's day."""
+    day = F.to_date(F.lit(clock).cast("timestamp_ntz"))
+    return reports.time_to_second_order(ShopData(spark, data_dir).orders(where=F.col("order_date") <= day), day)

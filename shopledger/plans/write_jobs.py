@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import ingest, keys
+from shopledger.operators import ingest, keys, quality
 from shopledger.schemas import DEFAULT_CLOCK, STATUS_LABELS, TABLES
 from shopledger.session import scratch_folder
 from shopledger.sources.store import TableStore
@@ -47,7 +47,7 @@ def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None
     return store
 
 
-def _write_side(store: TableStore, kind: str, df: DataFrame) -> str:
+def write_side(store: TableStore, kind: str, df: DataFrame) -> str:
     """Write a side output (receipts, rejections) to a new folder; it counts once committed."""
     folder = f"{store.root}/{kind}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
@@ -55,7 +55,7 @@ def _write_side(store: TableStore, kind: str, df: DataFrame) -> str:
 
 
 def _side(spark: SparkSession, store: TableStore, kind: str, df: DataFrame) -> tuple[str, DataFrame]:
-    folder = _write_side(store, kind, df)
+    folder = write_side(store, kind, df)
     return folder, spark.read.parquet(folder)
 
 
@@ -183,7 +183,7 @@ def add_order_requests(spark: SparkSession, store: TableStore, requests: DataFra
     snap = store.snapshot()
     result = ingest.add_orders(requests, store.customers(snap), snap.order_high, clock_column(clock))
     rf, receipt = _side(spark, store, "receipts/order_requests", result.accepted)
-    xf = _write_side(store, "rejected/order_requests", result.rejected)
+    xf = write_side(store, "rejected/order_requests", result.rejected)
     result.release()
     high = receipt.agg(F.max("id")).first()[0]
     store.commit(append={"orders": [rf]}, order_high=high, drops={feed_name: _drop_ids(requests)} if feed_name else None,
@@ -207,7 +207,7 @@ def onboard_signups(spark: SparkSession, store: TableStore, signups: DataFrame,
     result = ingest.onboard_customers(signups, snap.customer_high, snap.order_high, clock_column(clock),
                                       order_by=order_by or ["seq"])
     rf, receipt = _side(spark, store, "receipts/signup_batch", result.accepted)
-    xf = _write_side(store, "rejected/signup_batch", result.rejected)
+    xf = write_side(store, "rejected/signup_batch", result.rejected)
     result.release()
     new_customers, new_orders = ingest.signup_tables(receipt)
     # Customers are written before their orders, and both become visible in one commit.
@@ -300,8 +300,9 @@ def reset_tables(spark: SparkSession, data_dir: str, store_root: str | None = No
     snap = store.snapshot()
     customers = store.customers(snap)
     customer_list = customers.select(F.col("id").alias("seq"), "first_name", "middle_name", "last_name", "city")
-    orders = store.orders(snap).where(F.col("status").isin(*STATUS_LABELS)) \
-        .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    # Known ids are kept first, so that the join can be split where a customer has very many orders.
+    orders = quality.with_known_customer(store.orders(snap).where(F.col("status").isin(*STATUS_LABELS)), "customer_id", customers) \
+        .where("known")
     order_list = orders.select(F.col("id").alias("seq"), F.col("customer_id").alias("customer_seq"),
                                "amount", "status", "order_date")
     try:

@@ -1,7 +1,9 @@
-"""A whole shop day from empty tables: reset, a new order, a sign-up, then every report.
+"""One week of a small made-up shop, from empty tables to every report.
 
-The rows are a small made-up demo shop; the clock is pinned to 2026-02-01 and
-the new order's amount to 45.97, so every figure is fixed.
+The scenario is built around what is easy to get wrong: namesakes in one town,
+a customer who only ever cancelled, one who never ordered, an order of 0.00, a
+label that the shop learnt later, and requests that must fail without using an
+id.  Expected figures were added up by hand from the lines below.
 """
 
 from __future__ import annotations
@@ -16,87 +18,62 @@ from shopledger.operators import reports
 from shopledger.plans import write_jobs
 from shopledger.sources.store import TableStore
 
-CLOCK = "2026-02-01 00:00:00"
-CUSTOMERS = [
-    (1, "Ilse", None, "Testfrau", "Bremen"),
-    (2, "Jonas", None, "Probe", "Halle an der Saale"),
-    (3, "Dora", "Eva", "Beispiel", "Zwickau"),
-    (4, "Otto", None, "Ortlos", None),
-]
-ORDERS = [
-    (1, 1, "120.10", "cancelled", "2026-01-12"),
-    (2, 1, "310.40", "arrived", "2026-01-20"),
-    (3, 2, "2.25", "shipped", "2025-12-30"),
-    (4, 3, "980.05", "pending", "2027-05-04"),
-    (5, 4, "64.30", "arrived", "2026-01-28"),
-]
-
-
-@pytest.fixture
-def shop(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    customers = spark.createDataFrame(
-        CUSTOMERS, "seq bigint, first_name string, middle_name string, last_name string, city string")
-    orders = spark.createDataFrame(ORDERS, "seq bigint, customer_seq bigint, amount string, status string, "
-                                           "order_date string").select(
-        "seq", "customer_seq", F.col("amount").cast("decimal(10,2)").alias("amount"), "status",
-        F.col("order_date").cast("date").alias("order_date"))
-    write_jobs.reset_store(spark, store, customers, orders, CLOCK)
-    received = dt.datetime(2026, 2, 1, 9, 0)
-    requests = spark.createDataFrame([(1, 1, received, 1, 45.97)],
-                                     "seq bigint, batch_id bigint, received_at timestamp_ntz, customer_id bigint, "
-                                     "amount double")
-    added = write_jobs.add_order_requests(spark, store, requests, CLOCK).collect()
-    signups = spark.createDataFrame([(1, 1, received, "Nina", None, "Neu", None, 88.88)],
-                                    "seq bigint, batch_id bigint, received_at timestamp_ntz, first_name string, "
-                                    "middle_name string, last_name string, city string, amount double")
-    onboarded = write_jobs.onboard_signups(spark, store, signups, CLOCK).collect()
-    return store, added, onboarded
-
-
-def _rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def test_new_ids_continue_after_the_reset(shop):
-    _, added, onboarded = shop
-    assert [(r.id, r.customer_id, r.amount, r.status, r.order_date) for r in added] == [
-        (6, 1, Decimal("45.97"), "pending", dt.date(2026, 2, 1))]
-    assert [(r.customer_id, r.order_id) for r in onboarded] == [(5, 7)]
-
-
-def test_reports_of_the_day(shop):
-    store, _, _ = shop
-    c, o = store.customers(), store.orders()
-    assert _rows(reports.customer_report(c, o)) == [
-        ("Dora Eva Beispiel", "Zwickau", 1, Decimal("980.05")),
-        ("Ilse Testfrau", "Bremen", 3, Decimal("476.47")),
-        ("Nina Neu", "Unbekannt", 1, Decimal("88.88")),
-        ("Otto Ortlos", "Unbekannt", 1, Decimal("64.30")),
-        ("Jonas Probe", "Halle an der Saale", 1, Decimal("2.25")),
-    ]
-    assert _rows(reports.city_report(c, o)) == [
-        ("Bremen", 1, Decimal("310.40")),
-        ("Unbekannt", 1, Decimal("64.30")),
-        ("Halle an der Saale", 1, Decimal("2.25")),
-        ("Zwickau", 0, Decimal("0.00")),
-    ]
-    assert _rows(reports.status_report(o)) == [
-        ("pending", Decimal("1114.90"), 3),
-        ("arrived", Decimal("374.70"), 2),
-        ("cancelled", Decimal("120.10"), 1),
-        ("shipped", Decimal("2.25"), 1),
-    ]
-    assert _rows(reports.revenue_between(o, "2025-12-01", "2026-01-25")) == [(Decimal("432.75"),)]
-
-
-def test_deleting_a_customer_takes_their_orders(spark, shop):
-    store, _, _ = shop
-    ids = spark.createDataFrame([(1, 1, dt.datetime(2026, 2, 2))], "seq bigint, customer_id bigint, "
-                                                                   "requested_at timestamp_ntz")
-    report = write_jobs.delete_customers(spark, store, ids).collect()
-    assert [(r.customer_id, r.found, r.orders_deleted) for r in report] == [(1, True, 3)]
-    assert store.customers().count() == 4 and store.orders().count() == 4
-    assert sorted(r.id for r in store.orders().collect()) == [3, 4, 5, 7]
-    # Ids of deleted rows are not handed out again.
-    assert store.snapshot().order_high == 7
+MONDAY = "2026-03-02 08:00:00"
+PEOPLE = "seq bigint, first_name string, middle_name string, last_name string, city string"
+
+
+@pytest.fixture(scope="module")
+def week(spark, tmp_path_factory):
+    store = TableStore(spark, f"{tmp_path_factory.mktemp('week')}/store")
+    namesakes = [(10 * n, "Kim", None, "Lang", "Hafen") for n in (1, 2)]
+    others = [(30, "Bo", "", "Stein", "Hafen"), (40, "Ada", "M.", "Quell", None), (50, "Uli", None, "Still", "Moor"),
+              (60, "Ria", None, "Zurück", "Moor")]
+    customers = spark.createDataFrame(namesakes + others, PEOPLE)
+    # Each line: customer, status, day in February, amounts.
+    lines = [(10, "arrived", 2, ["10.00", "0.05"]), (20, "shipped", 3, ["10.05"]), (30, "pending", 28, ["500.00"]),
+             (40, "arrived", 14, ["0.00", "7.77", "2.23"]), (60, "cancelled", 20, ["80.00", "20.00"])]
+    flat = [(customer, status, dt.date(2026, 2, day), amount) for customer, status, day, amounts in lines for amount in amounts]
+    orders = spark.createDataFrame([(i, *row) for i, row in enumerate(flat)],
+                                   "seq bigint, customer_seq bigint, status string, order_date date, amount string") \
+        .withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+    write_jobs.reset_store(spark, store, customers, orders, MONDAY)
+
+    at = dt.datetime(2026, 3, 3, 12)
+    requests = spark.createDataFrame(
+        [(1, 1, at, 2, 1.005), (2, 1, at, 99, 5.0), (3, 1, at, 5, float("nan")), (4, 1, at, 5, -1.0), (5, 1, at, 5, 33.0)],
+        "seq bigint, batch_id bigint, received_at timestamp_ntz, customer_id bigint, amount double")
+    write_jobs.add_order_requests(spark, store, requests, "2026-03-03 12:00:00")
+    return store
+
+
+def test_failed_requests_use_no_ids(week):
+    """Nine orders stand in the lists; only the first and the last request are valid."""
+    new = week.orders().where("id > 9").orderBy("id").collect()
+    assert [(r.id, r.customer_id, r.amount, r.status) for r in new] == [
+        (10, 2, Decimal("1.01"), "pending"), (11, 5, Decimal("33.00"), "pending")]
+
+
+def test_namesakes_stay_apart_and_ties_have_an_order(week):
+    rows = reports.customer_revenue(week.customers(), week.orders()).orderBy("id").collect()
+    assert [(r.name, r.orders, r.revenue) for r in rows] == [
+        ("Kim Lang", 2, Decimal("10.05")), ("Kim Lang", 2, Decimal("11.06")), ("Bo  Stein", 1, Decimal("500.00")),
+        ("Ada M. Quell", 3, Decimal("10.00")), ("Uli Still", 1, Decimal("33.00")), ("Ria Zurück", 2, Decimal("100.00"))]
+
+
+def test_only_completed_orders_count_for_cities(week):
+    found = {r.city: (r.city_orders, r.city_revenue) for r in reports.city_report(week.customers(), week.orders()).collect()}
+    assert found == {"Hafen": (3, Decimal("20.10")), "Unbekannt": (3, Decimal("10.00")), "Moor": (0, Decimal("0.00"))}
+
+
+def test_statuses_and_dates_count_everything(week):
+    by_status = {r.status: (r.status_revenue, r[2]) for r in reports.status_report(week.orders()).collect()}
+    assert by_status == {"arrived": (Decimal("20.05"), 5), "shipped": (Decimal("10.05"), 1), "pending": (Decimal("534.01"), 3),
+                         "cancelled": (Decimal("100.00"), 2)}
+    for first, last, total in (("2026-02-03", "2026-02-14", "20.05"), ("2026-02-28", "2026-03-03", "534.01"), ("2026-01-01", "2026-02-01", "0.00")):
+        assert reports.revenue_between(week.orders(), first, last).first()[0] == Decimal(total)
+
+
+def test_a_later_label_counts_as_completed(spark, week):
+    orders = week.orders().withColumn("status", F.when(F.col("customer_id") == 5, "returned").otherwise(F.col("status")))
+    found = {r.city: r.city_revenue for r in reports.city_report(week.customers(), orders).collect()}
+    assert found["Moor"] == Decimal("33.00")

@@ -8,8 +8,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import quality, reports
+from shopledger.operators import ingest, quality, reports
 from shopledger.plans import quality_jobs, report_jobs
+from shopledger.schemas import NAME_COLUMNS
 from shopledger.sources.tables import ShopData
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -80,25 +81,56 @@ def test_orders_are_aggregated_before_the_join(spark, small_dir):
     assert re.search(r"Aggregate \[customer_id#\d+L\]", plan[join_at:])
 
 
-def test_key_checks_split_a_busy_customer(spark, scratch):
-    """A made-up customer with most orders is spread over tasks, and repeated customer rows add no orders."""
+@pytest.fixture
+def low_limits(spark):
+    """Joins are never broadcast, and partitions count as skewed from a few kilobytes on."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
     before = {k: spark.conf.get(k, None) for k in settings}
-    rows = spark.range(0, 200_000, 1, 16)
-    rows.select("id", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("customer_id")).write.parquet(f"{scratch}/orders")
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def busy_customer_orders(spark, folder: str):
+    """Made-up orders, nine in ten of customer 1."""
+    spark.range(0, 200_000, 1, 16).select(
+        "id", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("customer_id")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def run_plan(df) -> tuple[list, str]:
+    """All rows, and the plan as adaptive execution changed it on the way."""
+    return df.collect(), df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_checks_split_a_busy_customer(spark, scratch, low_limits):
+    """Repeated customer rows add no orders."""
     customers = spark.range(1, 50_000).union(spark.range(1, 50))
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        judged = quality.with_known_customer(spark.read.parquet(f"{scratch}/orders"), "customer_id", customers)
-        found = judged.collect()
-        plan = judged._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    found, plan = run_plan(quality.with_known_customer(busy_customer_orders(spark, f"{scratch}/orders"), "customer_id", customers))
     assert len(found) == 200_000
     assert sum(r.known for r in found) == 180_000 + 4_999
     assert "skew=true" in plan
+
+
+def test_a_reset_splits_a_busy_customer(spark, scratch, low_limits):
+    orders = busy_customer_orders(spark, f"{scratch}/orders").select(
+        F.col("id").alias("seq"), F.col("customer_id").alias("customer_seq"), F.lit(1).cast("decimal(10,2)").alias("amount"),
+        F.lit("pending").alias("status"), F.current_date().alias("order_date"))
+    customers = spark.range(200_000).select(F.col("id").alias("seq"), *[F.lit("x").alias(c) for c in NAME_COLUMNS])
+    found, plan = run_plan(ingest.reset_tables(customers, orders, F.lit("2026-02-01").cast("timestamp_ntz")).orders)
+    assert len(found) == 200_000 and sum(r.customer_id == 2 for r in found) == 180_000
+    assert "skew=true" in plan
+
+
+def test_notices_split_a_busy_customer(spark, scratch, low_limits):
+    added = busy_customer_orders(spark, f"{scratch}/orders").withColumn("seq", F.col("id"))
+    customers = spark.range(200_000).select("id", *[F.lit("x").alias(c) for c in NAME_COLUMNS]).union(
+        spark.range(1).select("id", *[F.lit("x").alias(c) for c in NAME_COLUMNS])).dropDuplicates(["id"])
+    found, plan = run_plan(ingest.new_order_notices(added, customers))
+    assert len(found) == 200_000 and {r.display_name for r in found} == {"x x x"}
+    assert "skew=true" in plan
