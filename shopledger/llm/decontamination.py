@@ -1,29 +1,40 @@
 """Benchmark items that leaked into training documents.
 
-Word n-grams of the items are seeds: documents that hold one are candidates
-for that item, however common the n-gram is.  The text around the seeds is
-aligned with the item by the Smith-Waterman method, so copies with changed,
-missing or added words are found as well.  Text that only shares a phrase is
-told by a bound on the alignment's score, which costs much less than aligning.
+Word pairs, neighbours or with one word between them, are seeds.  An aligned
+copy that scores high enough can't have two edits or more in too many gaps
+between its unchanged words, so it holds a known number of the item's seeds
+close together.  As many as half of these may be common ones: the seeds that
+most items share are left out, and the rest must be found among the rare ones.
+That loses no copy, however it was edited and however common its words are.
+Where enough rare seeds stand together, the text is aligned with the item by the
+Smith-Waterman method.
+
+Items are sent to every task in blocks of bounded size, so documents are never
+shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.joins import join_measured, kept, text_key
-from shopledger.llm.words import hash_words, mix, ngrams, words_of
+from shopledger.llm.byte_bpe import in_chunks
+from shopledger.llm.joins import text_key
+from shopledger.llm.words import hash_words, mix, words_of
 
-SEED_WORDS = 3
-#: Bits of the filter that keeps documents' other n-grams out of the join; 8 MB, whatever the benchmark's size.
-FILTER_BITS = 1 << 26
-FILTER_HASHES = 4
+#: Shorter items are too short to tell a leak.
+LEAST_WORDS = 3
+#: Words of items that are compared in one pass over the documents.
+ITEM_WORDS_AT_ONCE = 1 << 19
+#: Bits of the table that tells at once that a word pair is no seed.
+FILTER_BITS = 1 << 23
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -65,115 +76,148 @@ def most_possible(document: np.ndarray, item: np.ndarray) -> int:
     return int((total - np.minimum.accumulate(total)).max())
 
 
-def _filter_places(seeds: np.ndarray) -> np.ndarray:
-    """Bits of the filter that belong to each n-gram, [hash, n-gram]."""
-    return np.stack([mix(seeds + np.uint64(i)) % np.uint64(FILTER_BITS) for i in range(FILTER_HASHES)]).astype(np.int64)
-
-
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """(item, seed, n_words) for all n-grams of the items."""
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words_of(text)
-                seeds = np.unique(ngrams(hash_words(words), SEED_WORDS)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([item] * len(seeds), pa.int64()), pa.array(seeds), pa.array([len(words)] * len(seeds), pa.int32())],
-                    ["item", "seed", "n_words"])
-
-    return items.mapInArrow(cut, "item bigint, seed bigint, n_words int")
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """Bloom filter of all seeds, put together by Spark; at most FILTER_BITS / 64 numbers reach the driver."""
-    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_filter_places(batch.column(0).to_numpy().view(np.uint64)).ravel())], ["bit"])
-
-    words = seeds.select("seed").mapInArrow(places, "bit bigint") \
-        .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits"))
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in words.toLocalIterator():
-        table[word] = bits
-    return table
-
-
-def _score(batches: Iterable[pa.RecordBatch], min_score: float) -> Iterator[pa.RecordBatch]:
-    item_words = lru_cache(4096)(lambda text: hash_words(words_of(text)))
-    passage_words = lru_cache(1)(lambda passage: hash_words(passage.split()))  # a passage's items follow each other
-    for batch in batches:
-        found = []
-        for doc, same, first, passage, item, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words, held = item_words(text), passage_words(passage)
-            if most_possible(held, words) < min_score * MATCH * len(words):
-                continue
-            score, start, stop = align(held, words)
-            share = score / (MATCH * len(words))
-            if share >= min_score:
-                found.append((doc, same, item, share, first + start, first + stop))
-        if found:
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
-                                             ["id", "text_key", "item", "score", "start", "stop"])
+def pairs_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a word sequence, and the place of the first word of each."""
+    first = mix(hashes)
+    near, apart = mix(first[:-1] + hashes[1:]), mix(first[:-2] + hashes[2:])
+    return np.concatenate([near, apart]), np.concatenate([np.arange(len(near)), np.arange(len(apart))])
+
+
+class ItemBlock(NamedTuple):
+    """Items, and which of them each seed belongs to: items of seed i stand at first[i] to first[i + 1] - 1."""
+
+    names: list[int]
+    words: list[np.ndarray]
+    needed: np.ndarray  # seeds that a copy holds at least
+    spans: np.ndarray  # words that a copy takes at most
+    seeds: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+    filter: np.ndarray
+
+
+def prepare_items(names: list[int], texts: list[str], min_score: float) -> ItemBlock:
+    words = [hash_words(words_of(text)) for text in texts]
+    own = [np.unique(pairs_of(w)[0], return_counts=True) for w in words]
+    seeds, place, shared = np.unique(np.concatenate([o[0] for o in own]), return_inverse=True, return_counts=True)
+    kept_seeds, needed = [], []
+    for w, (_, times), part in zip(words, own, np.split(place, np.cumsum([len(o[0]) for o in own])[:-1])):
+        least = max(1, math.ceil(min_score * len(w)) - 1)
+        # The seeds that most items share are left out, up to half of what a copy must hold.
+        common = np.argsort(-shared[part], kind="stable")
+        left_out = common[np.cumsum(times[common]) <= least // 2]
+        kept_seeds.append(np.delete(part, left_out))
+        needed.append(least - int(times[left_out].sum()))
+    item = np.repeat(np.arange(len(words)), [len(k) for k in kept_seeds])
+    place = np.concatenate(kept_seeds)
+    order = np.argsort(place, kind="stable")
+    used, first = np.unique(place[order], return_index=True)
+    known = np.zeros(FILTER_BITS, bool)
+    known[(seeds[used] % np.uint64(FILTER_BITS)).astype(np.int64)] = True
+    return ItemBlock(names, words, np.array(needed), np.array([2 * len(w) for w in words]), seeds[used],
+                     np.append(first, len(order)), item[order], np.packbits(known, bitorder="little"))
+
+
+def _candidates(hashes: np.ndarray, counts: np.ndarray, block: ItemBlock) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first word, last word) wherever enough seeds of an item stand close together.
+
+    ``hashes`` holds the words of all texts one after the other, ``counts`` their numbers.
+    """
+    pairs, at = pairs_of(hashes)
+    bit = (pairs % np.uint64(FILTER_BITS)).astype(np.int64)
+    some = np.flatnonzero((block.filter[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+    seed = np.minimum(np.searchsorted(block.seeds, pairs[some]), len(block.seeds) - 1)
+    hit = block.seeds[seed] == pairs[some]
+    seed, at = seed[hit], at[some[hit]]
+    times = block.first[seed + 1] - block.first[seed]
+    item = block.items[np.repeat(block.first[seed] - (np.cumsum(times) - times), times) + np.arange(times.sum())]
+    at = np.repeat(at, times)
+    stops = np.cumsum(counts)
+    text = np.searchsorted(stops, at, side="right")
+    order = np.lexsort((at, item, text))
+    text, item, at = text[order], item[order], at[order]
+    # The seed as many further on as are needed must be of the same text and item, and within reach.
+    last = np.arange(len(at)) + block.needed[item] - 1
+    inside = np.minimum(last, len(at) - 1)
+    close = (last < len(at)) & (text[inside] == text) & (item[inside] == item) & (at[inside] - at <= block.spans[item])
+    low, high, text, item = at[close], at[inside[close]], text[close], item[close]
+    if not len(low):
+        return
+    new = (np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(low, prepend=0) > 2 * block.spans[item])
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(low)) - 1
+    begin = stops - counts
+    for i, j in zip(starts.tolist(), ends.tolist()):
+        yield int(text[i]), int(item[i]), int(low[i] - begin[text[i]]), int(high[j] - begin[text[i]])
+
+
+def _blocks(items: DataFrame, min_score: float) -> Iterator[ItemBlock]:
+    """Items in blocks of about ITEM_WORDS_AT_ONCE words."""
+    names, texts, size = [], [], 0
+    for row in items.toLocalIterator():
+        n = len(words_of(row.text))
+        if n < LEAST_WORDS:
+            continue
+        if names and size + n > ITEM_WORDS_AT_ONCE:
+            yield prepare_items(names, texts, min_score)
+            names, texts, size = [], [], 0
+        names.append(row.item)
+        texts.append(row.text)
+        size += n
+    if names:
+        yield prepare_items(names, texts, min_score)
+
+
+_FOUND = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("item", pa.int64()), ("score", pa.float64()),
+                    ("start", pa.int32()), ("stop", pa.int32())])
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                item_text: str = "text", min_score: float = 0.5) -> DataFrame:
     """(key, text_key, item_key, score, first_word, last_word) of every document and item that it holds.
 
-    ``score`` is the alignment's share of a word-for-word copy's.  Items of fewer than SEED_WORDS words are too
-    short to tell a leak and, like NULL texts, match nothing.  Rows that
-    repeat key and text are one document.
+    ``score`` is the alignment's share of a word-for-word copy's.  Items of fewer than LEAST_WORDS words are too
+    short to tell a leak and, like NULL texts and items without an id, match nothing.  Of several texts of an item the
+    first counts.  Rows that repeat key and text are one document.
     """
+    if min_score < 0.5:
+        raise ValueError("copies that score below 0.5 need not hold a seed")
     tests = items.select(F.col(item_key).cast("bigint").alias("item"), F.col(item_text).cast("string").alias("text")) \
         .where("item IS NOT NULL").groupBy("item").agg(F.min("text").alias("text"))
-    seeds = kept(_item_seeds(tests).where(F.col("n_words") >= SEED_WORDS))
-    longest = seeds.agg(F.max("n_words")).first()[0] or 0
-    shared = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
-
-    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            found = []
-            for row, value in enumerate(batch.column(2)):
-                words = words_of(value.as_py())
-                if len(words) < SEED_WORDS:
-                    continue
-                grams = ngrams(hash_words(words), SEED_WORDS)
-                at = np.arange(len(grams))
-                for i in range(FILTER_HASHES):
-                    bit = (mix(grams[at] + np.uint64(i)) % np.uint64(FILTER_BITS)).astype(np.int64)
-                    at = at[(table[bit >> 6] >> (bit & 63)) & 1 == 1]
-                if not len(at):
-                    continue
-                # Seeds within an item's length of each other share a passage, with room for the item on both sides.
-                for part in np.split(at, np.flatnonzero(np.diff(at) > longest) + 1):
-                    low = max(0, int(part[0]) - longest)
-                    high = int(part[-1]) + SEED_WORDS + longest
-                    found.append((row, low, " ".join(words[low:high]), np.unique(grams[part]).view(np.int64)))
-            if found:
-                row, low, passage, grams = zip(*found)
-                row = pa.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(low, pa.int32()), pa.array(passage),
-                     pa.array(list(grams), pa.list_(pa.int64()))], ["id", "text_key", "first", "passage", "seeds"])
-
     texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
                              F.col(text).cast("string").alias("text"))
-    held = kept(texts.mapInArrow(passages, "id bigint, text_key bigint, first int, passage string, seeds array<bigint>")
-                .distinct())
-    hits = held.select("id", "text_key", "first", F.explode("seeds").alias("seed"))
-    # One row for each passage, however many items it may hold; its text is repeated only while it is aligned.
-    named = join_measured(hits, seeds.select("seed", "item"), "seed") \
-        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("first").alias("_first")) \
-        .agg(F.collect_set("item").alias("items"))
-    candidates = held.drop("seeds").join(named, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key"),
-                                                 F.col("first") == F.col("_first")]) \
-        .select("id", "text_key", "first", "passage", F.explode("items").alias("item"))
-    candidates = join_measured(candidates, kept(tests), "item").select("id", "text_key", "first", "passage", "item", "text")
-    scored = candidates.mapInArrow(lambda batches: _score(batches, min_score),
-                                   "id bigint, text_key bigint, item bigint, score double, start int, stop int")
-    best = scored.groupBy("id", "text_key", "item").agg(F.max(F.struct("score", -F.col("start"), "stop")).alias("best"))
+    spark, schema = documents.sparkSession, "id bigint, text_key bigint, item bigint, score double, start int, stop int"
+    found = spark.createDataFrame([], schema)
+    for block in _blocks(tests, min_score):
+        found = found.union(texts.mapInArrow(_searcher(spark.sparkContext.broadcast(block), min_score), schema))
+    best = found.groupBy("id", "text_key", "item").agg(F.max(F.struct("score", -F.col("start"), "stop")).alias("best"))
     return best.select(F.col("id").alias(key), "text_key", F.col("item").alias(item_key), F.col("best.score").alias("score"),
                        (-F.col("best.col2")).alias("first_word"), F.col("best.stop").alias("last_word"))
+
+
+def _searcher(shared, min_score: float):
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = shared.value
+        for batch in batches:
+            row, found = 0, []
+            for texts in in_chunks(batch.column(2).to_pylist()):
+                split = [words_of(text) for text in texts]
+                counts = np.array([len(words) for words in split], np.int64)
+                hashes = hash_words(list(chain.from_iterable(split)))
+                begin = np.cumsum(counts) - counts
+                for number, item, low, high in _candidates(hashes, counts, block):
+                    words, room = block.words[item], int(block.spans[item])
+                    low = max(0, low - room)
+                    held = hashes[begin[number] + low:begin[number] + min(int(counts[number]), high + room + 2)]
+                    if most_possible(held, words) >= min_score * MATCH * len(words):
+                        score, start, stop = align(held, words)
+                        if score >= min_score * MATCH * len(words):
+                            found.append((row + number, block.names[item], score / (MATCH * len(words)), low + start, low + stop))
+                row += len(texts)
+            if found:
+                rows, *columns = zip(*found)
+                rows = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
+                                                  *(pa.array(c, f.type) for c, f in zip(columns, list(_FOUND)[2:]))], schema=_FOUND)
+
+    return search

@@ -7,8 +7,11 @@ lines are neighbours in the array and form an interval in which the longest
 common prefix is at least h.  Only such intervals are kept and sorted further;
 a suffix that occurs once has no repeated run ahead.
 
-In every interval the earliest suffix keeps its lines, and the others repeat
-them.
+The longest prefix that a suffix shares with an earlier one lies between the
+last h at which it has one and 2h.  It is found by halving: the first h lines
+and the last h lines of a longer prefix tell whether two suffixes share it.
+Prefixes that reach further than those of all lines before them are the maximal
+repeated runs.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.joins import join_measured, kept, text_key
+from shopledger.operators.keys import number_rows
 
 #: Intervals are joined in every round, so fewer of them are broadcast: the Spark driver holds several such tables at a time.
 BROADCAST_INTERVALS = 10_000
@@ -55,32 +59,64 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _LINES.types)], schema=_LINES)
 
 
+#: A document: texts that share an id are told apart, and NULL ids come last.
+_DOCUMENT = ["unnamed", "id", "text_key"]
+_SUFFIX = [*_DOCUMENT, "line"]
+
+
 def _place() -> Column:
-    """Orders suffixes: by document, NULL ids last, then by line."""
-    return F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "line")
+    """Orders suffixes: by document, then by line."""
+    return F.struct(*_SUFFIX)
 
 
 def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    return suffixes.groupBy(keys).agg(F.count(F.lit(1)).alias("size"), F.min(_place()).alias("earliest")).where("size > 1")
+    """Keys that several suffixes share, and the first of these."""
+    return suffixes.groupBy(keys).agg(F.count(F.lit(1)).alias("size"), F.min(_place()).alias("earliest")).where("size > 1").drop("size")
 
 
 def _double(array: DataFrame, height: int) -> DataFrame | None:
     """Sort the suffixes of each interval by twice as many lines; None if no run of so many lines repeats."""
     # What stands ``height`` lines further on is in the same document, so one shuffle by document finds it.
-    ahead = Window.partitionBy("id", "text_key").orderBy("line").rangeBetween(height, height)
-    pairs = array.withColumn("next", F.first(F.struct("digest", "rank", "stop", "through")).over(ahead)) \
-        .where("next IS NOT NULL").select("id", "text_key", "line", "start", "next.stop", "before", "next.through", "digest",
-                                          "rank", F.col("next.digest").alias("next_digest"), F.col("next.rank").alias("next_rank"))
-    keys = ["digest", "rank", "next_digest", "next_rank"]
-    # Within an interval, each new one starts where the smaller ones end.  It has one row here, whatever its size.
-    smaller = Window.partitionBy("digest", "rank").orderBy("next_digest", "next_rank") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    split = kept(_intervals(pairs, keys).withColumn(
-        "new_rank", F.col("rank") + F.coalesce(F.sum("size").over(smaller), F.lit(0))).drop("size"))
+    ahead = Window.partitionBy(_DOCUMENT).orderBy("line").rangeBetween(height, height)
+    pairs = array.select(*_SUFFIX, "rank", F.first("rank").over(ahead).alias("next")).where("next IS NOT NULL")
+    split = number_rows(_intervals(pairs, ["rank", "next"]), ["rank", "next"], id_col="new_rank")
     if split.isEmpty():
         return None
-    return kept(join_measured(pairs, split, keys, broadcast_rows=BROADCAST_INTERVALS)
-                .drop("rank", "next_digest", "next_rank").withColumnRenamed("new_rank", "rank").select(array.columns))
+    return kept(join_measured(pairs, split, ["rank", "next"], broadcast_rows=BROADCAST_INTERVALS)
+                .select(*_SUFFIX, F.col("new_rank").alias("rank"), "earliest"))
+
+
+def _longest_repeats(levels: list[DataFrame]) -> DataFrame:
+    """(suffix, length, earliest): the longest prefix of each suffix that an earlier one shares, and the first such.
+
+    Level i of the array holds the intervals of 2**i lines.
+    """
+    whole = levels[0].withColumn("height", F.lit(1))
+    for i, level in enumerate(levels[1:], 1):
+        whole = whole.union(level.withColumn("height", F.lit(1 << i)))
+    repeats = kept(whole.where(_place() > F.col("earliest")).groupBy(_SUFFIX)
+                   .agg(F.max(F.struct("height", "rank", "earliest")).alias("top"))
+                   .select(*_SUFFIX, "top.*", F.col("top.height").alias("length")))
+    part = 2
+    while part < 1 << len(levels):
+        # Suffixes of one interval mostly ask for the same length, so few lengths are tried for each.
+        asked = repeats.where(F.col("height") >= part).withColumn("tried", (F.col("length") + F.col("height") / part).cast("int"))
+        lengths = kept(asked.select("height", "rank", "tried").distinct())
+        ends = whole.where(F.col("height") >= part).select(*_DOCUMENT, "height", F.col("line").alias("end"), F.col("rank").alias("last"))
+        longer = join_measured(whole.drop("earliest"), lengths, ["height", "rank"], broadcast_rows=BROADCAST_INTERVALS) \
+            .withColumn("end", F.col("line") + F.col("tried") - F.col("height")).join(ends, [*_DOCUMENT, "height", "end"])
+        keys = ["height", "rank", "tried", "last"]
+        shared = kept(_intervals(longer, keys).withColumnRenamed("earliest", "first"))
+        found = join_measured(longer, shared, keys, broadcast_rows=BROADCAST_INTERVALS).where(_place() > F.col("first")) \
+            .select(*_SUFFIX, F.col("tried").alias("found"), "first")
+        hit = F.col("found") == (F.col("length") + F.col("height") / part).cast("int")
+        # Other suffixes of the interval may have asked for other lengths; only a suffix's own question counts.
+        found = asked.select(*_SUFFIX, F.col("tried").alias("found")).join(found, [*_SUFFIX, "found"])
+        repeats = kept(repeats.join(found, _SUFFIX, "left").select(
+            *_SUFFIX, "height", "rank", F.when(hit, F.col("first")).otherwise(F.col("earliest")).alias("earliest"),
+            F.when(hit, F.col("found")).otherwise(F.col("length")).alias("length")))
+        part *= 2
+    return repeats.select(*_SUFFIX, "length", "earliest")
 
 
 def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
@@ -88,44 +124,30 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     Returns (key, text_key, start, stop, n_lines, n_words, first_key): the
     characters of the run with its last line break, and the document in which
-    these lines stay.  Blank lines don't end a run.  Runs of fewer than
+    these lines stay.  A run is maximal if it can't be longer on either side;
+    such runs may overlap.  Blank lines don't end a run.  Runs of fewer than
     ``min_words`` words are left alone.  Rows that repeat key and text are one
     document; NULL keys rank last; NULL and blank texts have no runs.
     """
     texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
                              F.col(text).cast("string").alias("text")).where("text IS NOT NULL")
     lines = texts.mapInArrow(_cut, "id bigint, text_key bigint, line int, start int, stop int, before bigint, "
-                                   "through bigint, digest binary")
-    # A suffix's place in the array is its first line's digest and its rank among the suffixes that share it.
-    intervals = kept(_intervals(lines, ["digest"]).drop("size"))
-    array = kept(join_measured(lines, intervals, "digest", broadcast_rows=BROADCAST_INTERVALS)
-                 .withColumn("rank", F.lit(0).cast("bigint"))
-                 .select("id", "text_key", "line", "start", "stop", "before", "through", "digest", "rank", "earliest")
-                 .distinct())
-    height, found = 1, None
-    while array is not None:
-        repeats = array.where(_place() > F.col("earliest")).select(
-            "id", "text_key", "line", "start", "stop", "before", "through", "earliest", F.lit(height).alias("height"))
-        found = repeats if found is None else found.union(repeats)
-        array, height = _double(array, height), 2 * height
-
-    # Each suffix counts with its longest repeat.  Overlapping repeats of the same lines elsewhere make one run.
-    found = found.groupBy("id", "text_key", "line").agg(F.max_by(
-        F.struct("start", "stop", "before", "through", "earliest", "height"), "height").alias("run")) \
-        .select("id", "text_key", "line", "run.*").withColumn("end", F.col("line") + F.col("height"))
-    source = [F.col("earliest.id"), F.col("earliest.text_key"), F.col("line") - F.col("earliest.line")]
-    found = found.select("*", *[c.alias(f"source{i}") for i, c in enumerate(source)])
-    same_source = Window.partitionBy("id", "text_key", "source0", "source1", "source2").orderBy("line")
-    earlier = same_source.rowsBetween(Window.unboundedPreceding, -1)
-    found = found.withColumn("new", (F.col("line") >= F.coalesce(F.max("end").over(earlier), F.lit(-1))).cast("int")) \
-        .withColumn("run", F.sum("new").over(same_source))
-    runs = found.groupBy("id", "text_key", "source0", "source1", "source2", "run").agg(
-        F.min("line").alias("line"), F.max("end").alias("end"), F.min("start").alias("start"), F.max("stop").alias("stop"),
-        (F.max("through") - F.min("before")).alias("n_words"))
-    # A run within a longer one says nothing new.
-    wider = Window.partitionBy("id", "text_key").orderBy("line", F.desc("end"), "source0", "source1", "source2") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("within", F.coalesce(F.max("end").over(wider), F.lit(-1)) >= F.col("end"))
-    return runs.where(~F.col("within") & (F.col("n_words") >= min_words)).select(
-        F.col("id").alias(key), "text_key", "start", (F.col("stop") + 1).alias("stop"),
-        (F.col("end") - F.col("line")).alias("n_lines"), "n_words", F.col("source0").alias("first_key"))
+                                   "through bigint, digest binary") \
+        .withColumn("unnamed", F.col("id").isNull()).withColumn("id", F.coalesce("id", F.lit(0)))
+    # A suffix's place in the array is the number of its interval.
+    intervals = number_rows(_intervals(lines, ["digest"]), ["digest"], id_col="rank")
+    repeated = kept(join_measured(lines, intervals, "digest", broadcast_rows=BROADCAST_INTERVALS).drop("digest").distinct())
+    levels = [repeated.select(*_SUFFIX, "rank", "earliest")]
+    while (longer := _double(levels[-1], 1 << (len(levels) - 1))) is not None:
+        levels.append(longer)
+
+    found = _longest_repeats(levels).withColumn("end", F.col("line") + F.col("length"))
+    earlier = Window.partitionBy(_DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(-1))).where("end > reached")
+    # A run's first and last line are repeated lines themselves.
+    first = repeated.select(*_SUFFIX, "start", "before")
+    last = repeated.select(*_DOCUMENT, (F.col("line") + 1).alias("end"), "stop", "through")
+    runs = found.join(first, _SUFFIX).join(last, [*_DOCUMENT, "end"]).withColumn("n_words", F.col("through") - F.col("before"))
+    return runs.where(F.col("n_words") >= min_words).select(
+        F.when(~F.col("unnamed"), F.col("id")).alias(key), "text_key", "start", (F.col("stop") + 1).alias("stop"),
+        F.col("length").alias("n_lines"), "n_words", F.when(~F.col("earliest.unnamed"), F.col("earliest.id")).alias("first_key"))

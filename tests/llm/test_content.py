@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopledger.llm import decontamination, preferences, toxicity, words
@@ -94,6 +95,41 @@ def test_edited_benchmark_items_are_found_in_many_documents(spark):
     assert sorted(r.doc_id for r in found) == list(range(30))
 
 
+def _edited(draw, words: list[str], vocabulary: list[str]) -> list[str]:
+    """A made-up copy: words changed, left out and put in."""
+    out = []
+    for word in words:
+        kind = draw.choice(4, p=[0.62, 0.16, 0.08, 0.14])
+        out += [[word], [draw.choice(vocabulary)], [], [word, draw.choice(vocabulary)]][kind]
+    return out
+
+
+@pytest.mark.parametrize("vocabulary_size,words_at_once", [(12, 1 << 19), (80, 60)])
+def test_leaks_equal_an_alignment_of_all_pairs(spark, monkeypatch, vocabulary_size, words_at_once):
+    monkeypatch.setattr(decontamination, "ITEM_WORDS_AT_ONCE", words_at_once)  # items in one block, or in several
+    draw = np.random.default_rng(6)
+    vocabulary = list(dict.fromkeys(sentence(9, 4 * vocabulary_size).split()))[:vocabulary_size]
+    items = {i: list(draw.choice(vocabulary, n)) for i, n in enumerate([3, 4, 5, 5, 6, 8, 11, 15, 20, 30, 40])}
+    texts = {}
+    for i in range(250):
+        own = items[int(draw.integers(len(items)))]
+        texts[i] = " ".join([*draw.choice(vocabulary, draw.integers(0, 30)), *_edited(draw, own, vocabulary),
+                             *draw.choice(vocabulary, draw.integers(0, 30))])
+    texts |= {900: "alpha beta other delta epsilon"} | ODD_TEXTS
+    items[99] = "alpha beta gamma delta epsilon".split()
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(documents(spark, texts, repeated=900), benchmark).collect()}
+    expected = {}
+    for key, text in texts.items():
+        hashes = words.hash_words(words.words_of(text))
+        for item, own in items.items():
+            score = decontamination.align(hashes, words.hash_words(own))[0] / (2 * len(own)) if len(hashes) else 0
+            if score >= 0.5:
+                expected[key, item] = score
+    assert (900, 99) in expected and len(expected) > 200
+    assert found == expected
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up turns.
     chosen = [("user", "Hi"), ("assistant", "Hello"), ("user", "2+2? <|end|>"), ("assistant", "4"), ("user", None)]

@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from shopledger.llm import groups, line_runs, passages, similarity_join, vector_dedup
@@ -93,6 +94,48 @@ def test_line_runs_stay_where_they_came_first(spark):
     assert passages.without_spans(texts[22], [{"start": x, "stop": y} for x, y in covered]) == ""
 
 
+def _plain_runs(texts: dict, min_words: int) -> list[tuple]:
+    """The longest earlier repeat at every line, without those inside another."""
+    order = sorted(texts, key=lambda k: (k is None, k or 0))
+    lines = {k: line_runs.lines_of(texts[k]) for k in order}
+    found = []
+    for n, key in enumerate(order):
+        reached, own = -1, [x[-1] for x in lines[key]]
+        for i in range(len(own)):
+            best, first = 0, None
+            for source in order[:n + 1]:
+                other = [x[-1] for x in lines[source]]
+                for j in range(len(other) if source != key else i):
+                    same = 0
+                    while i + same < len(own) and j + same < len(other) and own[i + same] == other[j + same]:
+                        same += 1
+                    if same > best:
+                        best, first = same, source
+            if best and i + best > reached:
+                reached = i + best
+                words = lines[key][i + best - 1][4] - lines[key][i][3]
+                if words >= min_words:
+                    found.append((key, lines[key][i][1], lines[key][i + best - 1][2] + 1, best, words, first))
+    return found
+
+
+@pytest.mark.parametrize("seed,min_words", [(1, 1), (2, 5), (3, 8)])
+def test_line_runs_match_brute_force(spark, seed, min_words):
+    draw = np.random.default_rng(seed)
+    lines = [sentence(i, 1 + i % 3) for i in range(8)]
+    texts = {int(k): "\n".join(lines[i] for i in draw.integers(0, 3 + k % 6, draw.integers(0, 25))) for k in range(20)}
+    texts |= {30: texts[3] + "\n\n" + texts[5], 31: "\n".join([lines[0]] * 40), 32: "\n".join([lines[0]] * 23), None: texts[7] + "\n" + texts[9]}
+    found = [(r.doc_id, r.start, r.stop, r.n_lines, r.n_words, r.first_key)
+             for r in line_runs.repeated_runs(documents(spark, texts, repeated=5), min_words=min_words).collect()]
+    assert sorted(found, key=str) == sorted(_plain_runs(texts, min_words), key=str)
+
+
+def test_a_run_is_whole_though_its_parts_stand_in_other_places(spark):
+    texts = {1: "b1 b2\nc1 c2", 2: "a1 a2\nb1 b2\nc1 c2", 3: "a1 a2\nb1 b2\nc1 c2"}
+    assert [(r.doc_id, r.n_lines, r.n_words, r.first_key) for r in line_runs.repeated_runs(documents(spark, texts)).collect()] \
+        == [(3, 3, 6, 2)]
+
+
 def test_passages_within_lines_are_found(spark):
     shared = sentence(30, 60)
     texts = {**ODD_TEXTS, 20: f"{sentence(31, 30)}. {shared} {sentence(32, 9)}", 21: f"{sentence(33, 20)} {shared.title()}, {sentence(34, 30)}",
