@@ -8,8 +8,9 @@ common prefix is at least h.  Only such intervals are kept and sorted further;
 a suffix that occurs once has no repeated run ahead.
 
 The longest prefix that a suffix shares with an earlier one lies between the
-last h at which it has one and 2h.  It is found by halving: the first h lines
-and the last h lines of a longer prefix tell whether two suffixes share it.
+last h at which it has one and 2h.  It is found by trying several lengths at a
+time: the first h lines and the last h lines of a longer prefix tell whether two
+suffixes share it.
 Prefixes that reach further than those of all lines before them are the maximal
 repeated runs.
 """
@@ -23,12 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.llm.joins import join_measured, kept, text_key
+from shopledger.llm.joins import kept, text_key
 from shopledger.operators.keys import number_rows
 
-#: Intervals are joined in every round, so fewer of them are broadcast: the Spark driver holds several such tables at a time.
-BROADCAST_INTERVALS = 10_000
-
 _LINES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32()), ("start", pa.int32()),
                     ("stop", pa.int32()), ("before", pa.int64()), ("through", pa.int64()), ("digest", pa.binary())])
 
@@ -59,6 +57,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _LINES.types)], schema=_LINES)
 
 
+#: Lengths of a suffix's repeat that are tried in one round; a power of two.
+LENGTHS_AT_ONCE = 8
 #: A document: texts that share an id are told apart, and NULL ids come last.
 _DOCUMENT = ["unnamed", "id", "text_key"]
 _SUFFIX = [*_DOCUMENT, "line"]
@@ -74,6 +74,11 @@ def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return suffixes.groupBy(keys).agg(F.count(F.lit(1)).alias("size"), F.min(_place()).alias("earliest")).where("size > 1").drop("size")
 
 
+def _join(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join by shuffle: there are several in every round, and each broadcast would take the Spark driver's memory."""
+    return rows.join(others.hint("merge"), keys, how)
+
+
 def _double(array: DataFrame, height: int) -> DataFrame | None:
     """Sort the suffixes of each interval by twice as many lines; None if no run of so many lines repeats."""
     # What stands ``height`` lines further on is in the same document, so one shuffle by document finds it.
@@ -82,8 +87,7 @@ def _double(array: DataFrame, height: int) -> DataFrame | None:
     split = number_rows(_intervals(pairs, ["rank", "next"]), ["rank", "next"], id_col="new_rank")
     if split.isEmpty():
         return None
-    return kept(join_measured(pairs, split, ["rank", "next"], broadcast_rows=BROADCAST_INTERVALS)
-                .select(*_SUFFIX, F.col("new_rank").alias("rank"), "earliest"))
+    return kept(_join(pairs, split, ["rank", "next"]).select(*_SUFFIX, F.col("new_rank").alias("rank"), "earliest"))
 
 
 def _longest_repeats(levels: list[DataFrame]) -> DataFrame:
@@ -97,25 +101,27 @@ def _longest_repeats(levels: list[DataFrame]) -> DataFrame:
     repeats = kept(whole.where(_place() > F.col("earliest")).groupBy(_SUFFIX)
                    .agg(F.max(F.struct("height", "rank", "earliest")).alias("top"))
                    .select(*_SUFFIX, "top.*", F.col("top.height").alias("length")))
-    part = 2
-    while part < 1 << len(levels):
-        # Suffixes of one interval mostly ask for the same length, so few lengths are tried for each.
-        asked = repeats.where(F.col("height") >= part).withColumn("tried", (F.col("length") + F.col("height") / part).cast("int"))
-        lengths = kept(asked.select("height", "rank", "tried").distinct())
-        ends = whole.where(F.col("height") >= part).select(*_DOCUMENT, "height", F.col("line").alias("end"), F.col("rank").alias("last"))
-        longer = join_measured(whole.drop("earliest"), lengths, ["height", "rank"], broadcast_rows=BROADCAST_INTERVALS) \
-            .withColumn("end", F.col("line") + F.col("tried") - F.col("height")).join(ends, [*_DOCUMENT, "height", "end"])
+    part = 1
+    while part < 1 << (len(levels) - 1):  # the length is known but for height / part lines
+        tall = F.col("height") > part
+        step = F.greatest(F.lit(1), F.expr(f"height div {part * LENGTHS_AT_ONCE}"))
+        # Suffixes of one interval mostly ask for the same lengths, so few are tried for each.
+        most = F.least(F.col("length") + F.expr(f"height div {part}"), 2 * F.col("height")) - 1
+        lengths = repeats.where(tall & (F.col("length") < most)) \
+            .select("height", "rank", F.explode(F.sequence(F.col("length") + step, F.greatest(most, F.col("length") + step), step))
+                    .alias("tried")).where(F.col("tried") < 2 * F.col("height")).distinct()
+        ends = whole.where(tall).select(*_DOCUMENT, "height", F.col("line").alias("end"), F.col("rank").alias("last"))
+        longer = _join(whole.where(tall).drop("earliest"), lengths, ["height", "rank"]) \
+            .withColumn("end", F.col("line") + F.col("tried") - F.col("height"))
+        longer = _join(longer, ends, [*_DOCUMENT, "height", "end"])
         keys = ["height", "rank", "tried", "last"]
         shared = kept(_intervals(longer, keys).withColumnRenamed("earliest", "first"))
-        found = join_measured(longer, shared, keys, broadcast_rows=BROADCAST_INTERVALS).where(_place() > F.col("first")) \
-            .select(*_SUFFIX, F.col("tried").alias("found"), "first")
-        hit = F.col("found") == (F.col("length") + F.col("height") / part).cast("int")
-        # Other suffixes of the interval may have asked for other lengths; only a suffix's own question counts.
-        found = asked.select(*_SUFFIX, F.col("tried").alias("found")).join(found, [*_SUFFIX, "found"])
-        repeats = kept(repeats.join(found, _SUFFIX, "left").select(
-            *_SUFFIX, "height", "rank", F.when(hit, F.col("first")).otherwise(F.col("earliest")).alias("earliest"),
-            F.when(hit, F.col("found")).otherwise(F.col("length")).alias("length")))
-        part *= 2
+        found = _join(longer, shared, keys).where(_place() > F.col("first")).groupBy(_SUFFIX) \
+            .agg(F.max(F.struct(F.col("tried").alias("length"), F.col("first").alias("earliest"))).alias("found"))
+        better = F.coalesce(F.col("found.length") > F.col("length"), F.lit(False))
+        repeats = kept(_join(repeats, found, _SUFFIX, "left").select(
+            *_SUFFIX, "height", "rank", *[F.when(better, F.col("found")[c]).otherwise(F.col(c)).alias(c) for c in ("length", "earliest")]))
+        part *= LENGTHS_AT_ONCE
     return repeats.select(*_SUFFIX, "length", "earliest")
 
 
@@ -136,7 +142,7 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
         .withColumn("unnamed", F.col("id").isNull()).withColumn("id", F.coalesce("id", F.lit(0)))
     # A suffix's place in the array is the number of its interval.
     intervals = number_rows(_intervals(lines, ["digest"]), ["digest"], id_col="rank")
-    repeated = kept(join_measured(lines, intervals, "digest", broadcast_rows=BROADCAST_INTERVALS).drop("digest").distinct())
+    repeated = kept(_join(lines, intervals, ["digest"]).drop("digest").distinct())
     levels = [repeated.select(*_SUFFIX, "rank", "earliest")]
     while (longer := _double(levels[-1], 1 << (len(levels) - 1))) is not None:
         levels.append(longer)
@@ -147,7 +153,7 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
     # A run's first and last line are repeated lines themselves.
     first = repeated.select(*_SUFFIX, "start", "before")
     last = repeated.select(*_DOCUMENT, (F.col("line") + 1).alias("end"), "stop", "through")
-    runs = found.join(first, _SUFFIX).join(last, [*_DOCUMENT, "end"]).withColumn("n_words", F.col("through") - F.col("before"))
+    runs = _join(_join(found, first, _SUFFIX), last, [*_DOCUMENT, "end"]).withColumn("n_words", F.col("through") - F.col("before"))
     return runs.where(F.col("n_words") >= min_words).select(
         F.when(~F.col("unnamed"), F.col("id")).alias(key), "text_key", "start", (F.col("stop") + 1).alias("stop"),
         F.col("length").alias("n_lines"), "n_words", F.when(~F.col("earliest.unnamed"), F.col("earliest.id")).alias("first_key"))
