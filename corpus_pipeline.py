@@ -16,6 +16,9 @@ from shopledger.llm import byte_bpe, decontamination, line_runs, passages, simil
 from shopledger.llm.joins import join_measured, kept, text_key
 from shopledger.session import scratch_folder
 
+#: Workers still hold memory from the stages before encoding, so they remember fewer pieces than for encoding alone.
+REMEMBERED_PIECES = 150_000
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the documents (doc_id, text_key) of ``dropped``."""
@@ -67,7 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, ends): token ids of the remaining documents; none for NULL and empty texts."""
-    return byte_bpe.encode_column(docs, byte_bpe.read_ranks(spark, byte_bpe.rank_file()))
+    return byte_bpe.encode_column(docs, byte_bpe.read_ranks(spark, byte_bpe.rank_file()), remembered_pieces=REMEMBERED_PIECES)
 
 
 STAGES = [

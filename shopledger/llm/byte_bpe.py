@@ -256,13 +256,13 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
 _memories: dict[tuple, PieceMemory] = {}
 
 
-def _memory_for(tokens: list[bytes]) -> PieceMemory:
+def _memory_for(tokens: list[bytes], limit: int) -> PieceMemory:
     """One memory per worker process and vocabulary, kept between tasks."""
-    key = (len(tokens), hash(tuple(tokens)))
+    key = (len(tokens), hash(tuple(tokens)), limit)
     if key not in _memories:
         ranks = {t: i for i, t in enumerate(tokens) if t}
         _memories.clear()
-        _memories[key] = PieceMemory(lambda piece: merge_pairs(piece.encode(), ranks))
+        _memories[key] = PieceMemory(lambda piece: merge_pairs(piece.encode(), ranks), limit)
     return _memories[key]
 
 
@@ -271,19 +271,21 @@ def _list_column(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32, copy=False)))
 
 
-def encode_column(df: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_column(df: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text",
+                  remembered_pieces: int = REMEMBERED_PIECES) -> DataFrame:
     """(key, ids array<int>, ends array<int>): the token ids of every text.
 
     ``ends`` holds the byte offset in the UTF-8 text at which each token
     ends; ``decode_column`` uses it, also to decode a part of a text.  NULL
     and empty texts have no tokens.  Other columns of ``df`` are left out, and
-    repeated rows are encoded each.
+    repeated rows are encoded each.  A worker takes about 200 bytes for each of
+    the ``remembered_pieces``.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokens)
     kind = df.schema[key].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _memory_for(shared.value)
+        memory = _memory_for(shared.value, remembered_pieces)
         lengths = np.array([len(t) for t in shared.value], np.int64)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
