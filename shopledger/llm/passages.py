@@ -1,11 +1,15 @@
-"""Repeated passages, to the word.
-
-A passage is repeated where every run of ``min_words`` words in it occurred
-earlier, whatever the case, punctuation and line ends.  Comparing all such runs
-of a corpus would take a row for each word.  So runs of half the length are
-sampled first, by a rule that picks at least one in every ``min_words`` words and
-the same one wherever those words stand.  Only around samples that occur twice
-are all runs compared.
+"""Repeated passages, found by hashing lines and, where lines differ, by words.
+
+The unit is a line: its words without case and punctuation.  Digests of all lines
+are grouped over the corpus, the earliest occurrence stays, and neighbouring lines
+that were neighbours there too make one passage.
+
+What repeats within lines or across their ends is left to a comparison of words,
+which skips the passages that lines have settled.  A passage is repeated where
+every run of ``min_words`` words in it occurred earlier.  Comparing all such runs
+would take a row for each word.  So runs of half the length are sampled first, by
+a rule that picks one in every ``min_words`` words and the same one wherever those
+words stand.  Only runs whose sample occurs twice are compared.
 """
 
 from __future__ import annotations
@@ -20,34 +24,96 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.groups import map_groups
 from shopledger.llm.joins import join_measured, kept, text_key
-from shopledger.llm.words import hash_words, mix, ngrams, word_spans, words_of
+from shopledger.llm.words import hash_words, mix, word_spans, words_of
 from shopledger.session import scratch_folder
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LINES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32()), ("first", pa.int32()),
+                    ("stop", pa.int32()), ("digest", pa.int64())])
+_SPANS = "id bigint, text_key bigint, first int, stop int, first_key bigint"
 
 
-def samples(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of the sampled runs: the smallest digest among those within each ``min_words`` words."""
-    half = (min_words + 1) // 2
+def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Digests of all runs of ``n`` words, each from two shorter runs that may share words."""
+    held = 1
+    while held < n:
+        step = min(held, n - held)
+        hashes = mix((hashes[:-step] + _ODD) * _ODD + hashes[step:])
+        held += step
+    return hashes
+
+
+def _sampled(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, digests of the runs of half the length, and for each run of ``min_words`` words the one that stands for it."""
     hashes = hash_words(words_of(text))
     if len(hashes) < min_words:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    grams = ngrams(hashes, half)
+        return hashes, hashes, np.zeros(0, np.int64)
+    half = (min_words + 1) // 2
+    grams = _runs(hashes, half)
     near = np.lib.stride_tricks.sliding_window_view(grams, min_words - half + 1)
-    at = np.unique(near.argmin(1) + np.arange(len(near)))
+    return hashes, grams, near.argmin(1) + np.arange(len(near))
+
+
+def samples(text: str | None, settled: Iterable, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of the samples of all runs but those within the ``settled`` spans of words."""
+    _, grams, sample = _sampled(text, min_words)
+    is_open = np.ones(len(sample), bool)
+    for span in settled:
+        is_open[span["first"]:span["stop"] - min_words + 1] = False
+    at = np.unique(sample[is_open])
     return at.astype(np.int32), grams[at].view(np.int64)
 
 
-def runs_around(text: str, sampled: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of all runs of ``min_words`` words that hold one of the sampled runs."""
-    half = (min_words + 1) // 2
-    grams = ngrams(hash_words(words_of(text)), half)
-    rest = min_words - half
-    # Two halves, which may share a word, make a run.
-    whole = mix(mix(grams[:len(grams) - rest] + _ODD) * _ODD + grams[rest:])
-    at = np.unique(sampled[:, None] - np.arange(rest + 1)[None, :])
-    at = at[(at >= 0) & (at < len(whole))]
-    return at, whole[at].view(np.int64)
+def runs_of(text: str, sampled: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of all runs of ``min_words`` words whose sample is one of ``sampled``."""
+    hashes, _, sample = _sampled(text, min_words)
+    at = np.flatnonzero(np.isin(sample, sampled))
+    return at, _runs(hashes, min_words)[at].view(np.int64)
+
+
+def _cut_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 1000):
+            rows, lines = [], []
+            for doc, same, text in zip(*(c.to_pylist() for c in batch.slice(low, 1000).columns)):
+                at, number = 0, 0
+                for line in (text or "").split("\n"):
+                    if words := words_of(line):
+                        rows.append((doc, same, number, at, at + len(words)))
+                        lines.append(" ".join(words))
+                        at, number = at + len(words), number + 1
+            if rows:
+                columns = [*zip(*rows), hash_words(lines).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _LINES.types)], schema=_LINES)
+
+
+def _repeated_lines(texts: DataFrame, min_words: int) -> DataFrame:
+    """Spans of at least ``min_words`` words whose lines stand in the same order in an earlier place."""
+    path = scratch_folder(texts.sparkSession, "lines")
+    texts.mapInArrow(_cut_lines, "id bigint, text_key bigint, line int, first int, stop int, digest bigint").write.parquet(path)
+    lines = texts.sparkSession.read.parquet(path)
+    place = F.struct(F.col("id").isNull().alias("last"), F.coalesce("id", F.lit(0)).alias("id"), "text_key", "first", "line")
+    earliest = kept(lines.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+                    .where("earliest < latest").select("digest", "earliest"))
+    later = join_measured(lines, earliest, "digest").where(place > F.col("earliest")).select(
+        "id", "text_key", "line", "first", "stop", F.when(~F.col("earliest.last"), F.col("earliest.id")).alias("first_key"),
+        F.col("earliest.text_key").alias("source"), F.col("earliest.line").alias("source_line"))
+
+    def chain(rows: pa.RecordBatch) -> pa.RecordBatch | None:
+        _, at = np.unique(rows.column(2).to_numpy(), return_index=True)  # once, however often the document is repeated
+        rows = rows.take(pa.array(at))
+        line, first, stop, source, source_line = (rows.column(i).to_numpy() for i in (2, 3, 4, 6, 7))
+        ids = rows.column(5).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new = np.flatnonzero((np.diff(line) != 1) | (np.diff(source_line) != 1) | (source[1:] != source[:-1]) | (ids[1:] != ids[:-1])) + 1
+        low, high = np.append(0, new), np.append(new, len(line)) - 1
+        enough = stop[high] - first[low] >= min_words
+        low, high = low[enough], high[enough]
+        if not len(low):
+            return None
+        return pa.RecordBatch.from_arrays([*(rows.column(i).take(pa.array(low)) for i in (0, 1, 3)), pa.array(stop[high]),
+                                           rows.column(5).take(pa.array(low))], ["id", "text_key", "first", "stop", "first_key"])
+
+    return kept(map_groups(later, ["id", "text_key"], chain, _SPANS))
 
 
 def _numbered(found: DataFrame) -> tuple[DataFrame, int]:
@@ -60,37 +126,44 @@ def _numbered(found: DataFrame) -> tuple[DataFrame, int]:
     return ordered.select("id", "text_key", "words", number.alias("number")), (words or 0) + 1
 
 
-def _with_texts(texts: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
+def _with_texts(texts: DataFrame, found: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
     """``columns`` of the documents of ``found``, which ``kept`` returned, and their texts."""
     named = found.withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
-    return join_measured(texts, named, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key")]) \
+    return join_measured(texts, named, [F.col("id").eqNullSafe(F.col("_id")), F.col("text_key") == F.col("_text_key")], how) \
         .select(*columns, "text")
 
 
-def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
-    """Passages of at least ``min_words`` words that occurred earlier, in ascending order of key and position.
+def _spans_of(passages: DataFrame) -> DataFrame:
+    """One row per document with its passages in ``spans``."""
+    return kept(passages.groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "stop", "first_key")).alias("spans")))
 
-    Returns (key, text_key, start, stop, n_words, first_key): character
-    offsets in the original text, and the document that keeps the passage's
-    first ``min_words`` words.  Repeated passages that touch are one.  Texts
-    that are NULL or hold fewer words have none.  Rows that repeat key and
-    text are one document; NULL keys rank last.
-    """
+
+def _joined(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Spans (first, stop) of one document, with those that overlap or touch made one."""
+    rows = rows.take(pa.array(np.lexsort((-rows.column(3).to_numpy(), rows.column(2).to_numpy()))))
+    first, reached = rows.column(2).to_numpy(), np.maximum.accumulate(rows.column(3).to_numpy())
+    new = np.flatnonzero(first[1:] > reached[:-1]) + 1
+    low, high = pa.array(np.append(0, new)), np.append(new, len(first)) - 1
+    return pa.RecordBatch.from_arrays([*(rows.column(i).take(low) for i in range(3)), pa.array(reached[high]),
+                                       rows.column(4).take(low)], ["id", "text_key", "first", "stop", "first_key"])
+
+
+def _repeated_words(texts: DataFrame, settled: DataFrame, min_words: int) -> DataFrame:
+    """Spans in which every run of ``min_words`` words occurred earlier; ``settled`` spans need not be among them."""
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                found = [samples(value.as_py(), min_words) for value in part.column(2)]
+                found = [samples(value.as_py(), spans.as_py() or (), min_words) for spans, value in zip(part.column(2), part.column(3))]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 word, digest = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), word, digest],
                                                  ["id", "text_key", "word", "digest"])
 
-    spark = documents.sparkSession
-    texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
-                             F.col(text).cast("string").alias("text"))
+    spark = texts.sparkSession
     path = scratch_folder(spark, "samples")
-    texts.mapInArrow(sample, "id bigint, text_key bigint, word int, digest bigint").write.parquet(path)
+    _with_texts(texts, _spans_of(settled), ["id", "text_key", "spans"], "left") \
+        .mapInArrow(sample, "id bigint, text_key bigint, word int, digest bigint").write.parquet(path)
     sampled = spark.read.parquet(path)
     place = F.xxhash64("id", "text_key", "word")  # the same for rows that repeat a document
     twice = kept(sampled.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("digest"))
@@ -101,7 +174,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, words, value in zip(*batch.columns):
-                word, digest = runs_around(value.as_py(), words.values.to_numpy(), min_words)
+                word, digest = runs_of(value.as_py(), words.values.to_numpy(), min_words)
                 yield pa.RecordBatch.from_arrays([pa.array(number.as_py() * room + word), pa.array(digest)], ["place", "digest"])
 
     path = scratch_folder(spark, "runs")
@@ -121,10 +194,24 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
             [rows.column(0).take(pa.array(first)), pa.array(word[first]), pa.array((word[last] + min_words).astype(np.int32)),
              rows.column(2).take(pa.array(at[first]))], ["number", "first", "stop", "source"])
 
-    merged = kept(map_groups(later, ["number"], merge, "number bigint, first int, stop int, source bigint"))
+    merged = map_groups(later, ["number"], merge, "number bigint, first int, stop int, source bigint")
     sources = numbered.select(F.col("number").alias("source"), F.col("id").alias("first_key"))
-    spans = merged.join(sources, "source").groupBy("number").agg(F.collect_list(F.struct("first", "stop", "first_key")).alias("spans"))
-    found = kept(numbered.drop("words").join(spans, "number").drop("number"))
+    return merged.join(sources, "source").join(numbered.drop("words"), "number").select("id", "text_key", "first", "stop", "first_key")
+
+
+def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
+    """Passages of at least ``min_words`` words that occurred earlier, in ascending order of key and position.
+
+    Returns (key, text_key, start, stop, n_words, first_key): character
+    offsets in the original text, and an earlier document (or the same one)
+    that holds the passage's first ``min_words`` words.  Repeated passages
+    that touch are one.  Texts that are NULL or hold fewer words have none.
+    Rows that repeat key and text are one document; NULL keys rank last.
+    """
+    texts = documents.select(F.col(key).cast("bigint").alias("id"), text_key(F.col(text)).alias("text_key"),
+                             F.col(text).cast("string").alias("text"))
+    settled = _repeated_lines(texts, min_words)
+    found = _spans_of(map_groups(settled.union(_repeated_words(texts, settled, min_words)), ["id", "text_key"], _joined, _SPANS))
 
     def offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,14 +148,9 @@ def test_passages_within_lines_are_found(spark):
     assert len(cut[21]) < len(texts[21]) and all(cut[k] == texts[k] for k in texts if k != 21)
 
 
-def test_repeated_passages_match_brute_force(spark):
-    menu = "\n".join(sentence(300, 40).split())  # made-up list of one-word lines
-    texts = {**ODD_TEXTS, 20: f"{sentence(301, 30)}\n{menu}\n{sentence(302, 9)}", 21: f"{sentence(303, 20)}\n{menu}\n{sentence(304, 30)}",
-             22: "again " * 60}
-    for i in range(30):  # made-up copies of 20 to 34 words within a line
-        part = sentence(400 + i, 20 + i // 2)
-        texts[100 + i], texts[200 + i] = f"{sentence(500 + i, i)} {part} {sentence(600 + i, 9)}", f"{sentence(700 + i, 12)} {part.upper()}"
-    found = passages.repeated_passages(documents(spark, texts, repeated=21)).collect()
+def _compare_with_all_runs(spark, texts: dict, repeated: int) -> set:
+    """Compare the passages with all runs of 25 words; the documents that have any."""
+    found = passages.repeated_passages(documents(spark, texts, repeated=repeated)).collect()
     seen, expected = set(), {}
     for k in sorted(texts, key=lambda k: (k is None, k)):
         words = (texts[k] or "").lower().split()
@@ -169,7 +164,32 @@ def test_repeated_passages_match_brute_force(spark):
         first = len(texts[r.doc_id][:r.start].split())
         covered.setdefault(r.doc_id, set()).update(range(first, first + r.n_words))
         assert len(texts[r.doc_id][r.start:r.stop].split()) == r.n_words
-    assert covered == expected and {21, 22, 229} <= set(covered)
+    assert covered == expected
+    return set(covered)
+
+
+def test_repeated_passages_match_brute_force(spark):
+    menu = "\n".join(sentence(300, 40).split())  # made-up list of one-word lines
+    texts = {**ODD_TEXTS, 20: f"{sentence(301, 30)}\n{menu}\n{sentence(302, 9)}", 21: f"{sentence(303, 20)}\n{menu}\n{sentence(304, 30)}",
+             22: "again " * 60}
+    for i in range(30):  # made-up copies of 20 to 34 words within a line
+        part = sentence(400 + i, 20 + i // 2)
+        texts[100 + i], texts[200 + i] = f"{sentence(500 + i, i)} {part} {sentence(600 + i, 9)}", f"{sentence(700 + i, 12)} {part.upper()}"
+    assert {21, 22, 229} <= _compare_with_all_runs(spark, texts, repeated=21)
+
+
+def test_copied_lines_match_brute_force(spark):
+    draw = np.random.default_rng(5)
+    lines = [sentence(800 + i, 3 + 4 * (i % 9)) for i in range(40)]
+    texts = {}
+    for k in range(25):  # made-up documents that copy a few lines in order, some with a changed word
+        start = int(draw.integers(0, 34))
+        own = lines[start:start + int(draw.integers(1, 7))]
+        if k % 3 == 0:
+            own[-1] = f"new{k} " + own[-1]
+        texts[k] = f"{sentence(900 + k, k)}\n\n" + "\n".join(own)
+    texts |= {30: texts[4], 31: texts[4] + "\n" + texts[4].upper(), None: texts[5]}
+    assert {30, 31, None} <= _compare_with_all_runs(spark, texts, repeated=31)
 
 
 def test_empty_tables_have_no_duplicates(spark):
