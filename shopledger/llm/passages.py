@@ -15,10 +15,12 @@ words stand.  Only runs whose sample occurs twice are compared.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from shopledger.llm.words import hash_words, mix, word_spans, words_of
 from shopledger.session import scratch_folder
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Texts are cut into words in portions of so many bytes, which bounds a worker's memory.
+PORTION_BYTES = 2_000_000
 _LINES = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32()), ("first", pa.int32()),
                     ("stop", pa.int32()), ("digest", pa.int64())])
 _SPANS = "id bigint, text_key bigint, first int, stop int, first_key bigint"
@@ -43,32 +47,55 @@ def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return hashes
 
 
-def _sampled(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, digests of the runs of half the length, and for each run of ``min_words`` words the one that stands for it."""
-    hashes = hash_words(words_of(text))
-    if len(hashes) < min_words:
-        return hashes, hashes, np.zeros(0, np.int64)
-    half = (min_words + 1) // 2
-    grams = _runs(hashes, half)
-    near = np.lib.stride_tricks.sliding_window_view(grams, min_words - half + 1)
-    return hashes, grams, near.argmin(1) + np.arange(len(near))
-
-
-def samples(text: str | None, settled: Iterable, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of the samples of all runs but those within the ``settled`` spans of words."""
-    _, grams, sample = _sampled(text, min_words)
-    is_open = np.ones(len(sample), bool)
-    for span in settled:
-        is_open[span["first"]:span["stop"] - min_words + 1] = False
-    at = np.unique(sample[is_open])
-    return at.astype(np.int32), grams[at].view(np.int64)
-
-
-def runs_of(text: str, sampled: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of all runs of ``min_words`` words whose sample is one of ``sampled``."""
-    hashes, _, sample = _sampled(text, min_words)
-    at = np.flatnonzero(np.isin(sample, sampled))
-    return at, _runs(hashes, min_words)[at].view(np.int64)
+def _portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about ``PORTION_BYTES`` of text, or one longer text."""
+    read = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(read // PORTION_BYTES)) + 1).tolist(), batch.num_rows]
+    for low, high in zip(cuts, cuts[1:]):
+        if low < high:
+            yield batch.slice(low, high - low)
+
+
+class _Words:
+    """The words of several texts in one row, and which run of half the length stands for each run of ``min_words`` words."""
+
+    def __init__(self, texts: list[str | None], min_words: int):
+        words = [words_of(text) for text in texts]
+        sizes = np.array([len(w) for w in words], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        self.hashes = hash_words(list(chain.from_iterable(words)))
+        half = (min_words + 1) // 2
+        self.grams = _runs(self.hashes, half) if len(self.hashes) >= min_words else self.hashes[:0]
+        near = min_words - half + 1
+        self.sample = np.lib.stride_tricks.sliding_window_view(self.grams, near).argmin(1) if len(self.grams) else np.zeros(0, np.int64)
+        self.sample += np.arange(len(self.sample))
+        # Runs that would reach into the next text don't count.
+        self.whole = np.arange(len(self.sample)) + min_words <= np.repeat(self.starts + sizes, sizes)[:len(self.sample)]
+
+    def places(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(text, word in the text) of places in the row."""
+        text = np.searchsorted(self.starts, at, "right") - 1
+        return text, at - self.starts[text]
+
+
+def samples(texts: list[str | None], settled: list, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, digest) of the samples of all runs but those within the ``settled`` spans of words."""
+    words = _Words(texts, min_words)
+    for start, spans in zip(words.starts.tolist(), settled):
+        for span in spans or ():
+            words.whole[start + span["first"]:start + span["stop"] - min_words + 1] = False
+    at = np.unique(words.sample[words.whole])
+    return *words.places(at), words.grams[at].view(np.int64)
+
+
+def runs_of(texts: list[str], sampled: list, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, digest) of all runs of ``min_words`` words whose sample is one of ``sampled``, a list for each text."""
+    words = _Words(texts, min_words)
+    chosen = np.zeros(len(words.hashes), bool)
+    for start, own in zip(words.starts.tolist(), sampled):
+        chosen[start + np.asarray(own)] = True
+    at = np.flatnonzero(words.whole & chosen[words.sample])
+    return *words.places(at), _runs(words.hashes, min_words)[at].view(np.int64)
 
 
 def _cut_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +126,7 @@ def _repeated_lines(texts: DataFrame, min_words: int) -> DataFrame:
         "id", "text_key", "line", "first", "stop", F.when(~F.col("earliest.last"), F.col("earliest.id")).alias("first_key"),
         F.col("earliest.text_key").alias("source"), F.col("earliest.line").alias("source_line"))
 
-    def chain(rows: pa.RecordBatch) -> pa.RecordBatch | None:
+    def neighbours(rows: pa.RecordBatch) -> pa.RecordBatch | None:
         _, at = np.unique(rows.column(2).to_numpy(), return_index=True)  # once, however often the document is repeated
         rows = rows.take(pa.array(at))
         line, first, stop, source, source_line = (rows.column(i).to_numpy() for i in (2, 3, 4, 6, 7))
@@ -113,7 +140,7 @@ def _repeated_lines(texts: DataFrame, min_words: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([*(rows.column(i).take(pa.array(low)) for i in (0, 1, 3)), pa.array(stop[high]),
                                            rows.column(5).take(pa.array(low))], ["id", "text_key", "first", "stop", "first_key"])
 
-    return kept(map_groups(later, ["id", "text_key"], chain, _SPANS))
+    return kept(map_groups(later, ["id", "text_key"], neighbours, _SPANS))
 
 
 def _numbered(found: DataFrame) -> tuple[DataFrame, int]:
@@ -151,14 +178,11 @@ def _joined(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _repeated_words(texts: DataFrame, settled: DataFrame, min_words: int) -> DataFrame:
     """Spans in which every run of ``min_words`` words occurred earlier; ``settled`` spans need not be among them."""
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                found = [samples(value.as_py(), spans.as_py() or (), min_words) for spans, value in zip(part.column(2), part.column(3))]
-                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                word, digest = (pa.array(np.concatenate(c)) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), word, digest],
-                                                 ["id", "text_key", "word", "digest"])
+        for part in (portion for batch in batches for portion in _portions(batch, 3)):
+            text, word, digest = samples(part.column(3).to_pylist(), part.column(2).to_pylist(), min_words)
+            text = pa.array(text)
+            yield pa.RecordBatch.from_arrays([part.column(0).take(text), part.column(1).take(text), pa.array(word.astype(np.int32)),
+                                              pa.array(digest)], ["id", "text_key", "word", "digest"])
 
     spark = texts.sparkSession
     path = scratch_folder(spark, "samples")
@@ -172,10 +196,10 @@ def _repeated_words(texts: DataFrame, settled: DataFrame, min_words: int) -> Dat
     numbered = kept(numbered)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, words, value in zip(*batch.columns):
-                word, digest = runs_of(value.as_py(), words.values.to_numpy(), min_words)
-                yield pa.RecordBatch.from_arrays([pa.array(number.as_py() * room + word), pa.array(digest)], ["place", "digest"])
+        for part in (portion for batch in batches for portion in _portions(batch, 2)):
+            text, word, digest = runs_of(part.column(2).to_pylist(), part.column(1).to_pylist(), min_words)
+            yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[text] * room + word), pa.array(digest)],
+                                             ["place", "digest"])
 
     path = scratch_folder(spark, "runs")
     _with_texts(texts, numbered, ["number", "words"]).mapInArrow(compare, "place bigint, digest bigint").write.parquet(path)
