@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import quality
+from shopledger.operators import accounts, quality
 from shopledger.schemas import DEFAULT_CLOCK, FEEDS
 from shopledger.session import scratch_folder
 from shopledger.sources.tables import ShopData
@@ -130,3 +130,8 @@ def apply_defaults(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CLOC
     """Order requests with status and order date filled with their defaults."""
     d = ShopData(spark, data_dir)
     return quality.apply_defaults(d.feed("order_requests"), F.lit(clock).cast("timestamp_ntz"))
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who probably opened a second account soon after their first, for review."""
+    return accounts.duplicate_customers(ShopData(spark, data_dir).customers())

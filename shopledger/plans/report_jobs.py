@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import reports
+from shopledger.operators import accounts, reports
 from shopledger.schemas import DEFAULT_CLOCK
 from shopledger.sources.tables import ShopData
 
@@ -132,3 +132,9 @@ def time_to_second_order(spark: SparkSession, data_dir: str, clock: str = DEFAUL
     """How long new customers take to order again, counting those who still wait on the clock's day."""
     day = F.to_date(F.lit(clock).cast("timestamp_ntz"))
     return reports.time_to_second_order(ShopData(spark, data_dir).orders(where=F.col("order_date") <= day), day)
+
+
+def customer_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers ranked by revenue, with the few who bring most of it in class A."""
+    d = ShopData(spark, data_dir)
+    return accounts.customer_abc_classes(d.customers(), d.orders())
