@@ -260,3 +260,45 @@ def start_daily_revenue(spark: SparkSession, landing_dir: str, out: str, checkpo
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(DAILY).parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Order requests of customers who soon afterwards ask to be deleted
+# ---------------------------------------------------------------------------
+
+PAIRS = "request_seq bigint, deletion_seq bigint, customer_id bigint, amount double, received_at timestamp_ntz, requested_at timestamp_ntz"
+
+
+def requests_before_deletion(requests: DataFrame, deletions: DataFrame, days: int = 90, lag_days: int = 7) -> DataFrame:
+    """Each order request with each deletion request of its customer at the same time or up to ``days`` days later.
+
+    Works on streams and tables.  Either stream may run ahead: the watermark
+    follows the slower one.  A row that comes more than ``lag_days`` days
+    after newer ones of both streams may be left out.  A request is held until
+    no deletion can match it any more, redelivered copies as long as a copy
+    could still come.
+    """
+    asked = requests.where("customer_id IS NOT NULL") \
+        .select(F.col("seq").alias("request_seq"), "customer_id", "amount", "received_at", F.col("received_at").cast("timestamp").alias("asked")) \
+        .withWatermark("asked", f"{lag_days} days").dropDuplicates(["request_seq", "asked"])
+    left = deletions.where("customer_id IS NOT NULL") \
+        .select(F.col("seq").alias("deletion_seq"), F.col("customer_id").alias("leaver"), "requested_at",
+                F.col("requested_at").cast("timestamp").alias("left")).withWatermark("left", f"{lag_days} days")
+    # The exact limits are on wall-clock times; those on event times only bound the state, with room for a change of clocks.
+    return asked.join(left, F.expr(f"""customer_id = leaver AND received_at <= requested_at
+        AND received_at >= requested_at - INTERVAL {int(days) * 24} HOURS
+        AND asked <= left + INTERVAL 2 HOURS AND asked >= left - INTERVAL {int(days) * 24 + 2} HOURS""")) \
+        .select("request_seq", "deletion_seq", "customer_id", "amount", "received_at", "requested_at")
+
+
+def start_requests_before_deletion(spark: SparkSession, requests_dir: str, deletions_dir: str, out: str, checkpoint: str,
+                                   days: int = 90, lag_days: int = 7) -> StreamingQuery:
+    """Write each pair once to a Parquet sink, as soon as both its rows have landed."""
+    pairs = requests_before_deletion(_read_landing(spark, requests_dir, ORDER_REQUESTS),
+                                     _read_landing(spark, deletions_dir, CUSTOMER_DELETIONS), days, lag_days)
+    return (pairs.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def read_pairs(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(PAIRS).parquet(out)

@@ -160,3 +160,24 @@ def test_reports_catch_up_after_a_stop_between_load_and_report(spark, small_dir,
     assert_same_rows(rows_of_spark(job.status_table.read()), rows_of_spark(reports.status_report(store.orders())))
     assert_same_rows(rows_of_spark(job.city_table.read()),
                      rows_of_spark(reports.city_report(store.customers(), store.orders())))
+
+
+@pytest.mark.parametrize("ahead", ["requests", "deletions", None])
+def test_requests_before_deletion_match_whichever_stream_runs_ahead(spark, odd_dir, scratch, ahead):
+    d = ShopData(spark, odd_dir)
+    feeds = {"requests": (d.raw("order_requests"), "received_at"), "deletions": (d.raw("customer_deletions"), "requested_at")}
+    middle = F.lit("2026-07-01").cast("timestamp_ntz")
+    for step in range(3):
+        for name, (feed, time) in feeds.items():
+            # The stream that runs ahead lands whole at first; the first half comes once more at the end.
+            part = feed if name == ahead else feed.where(F.col(time) < middle) if step == 0 else feed.where(F.col(time) >= middle)
+            if step == 2:
+                part = feed.where(F.col(time) < middle) if name == "requests" else feed.limit(0)
+            if step == 0 or name != ahead or step == 2:
+                part.write.mode("append").parquet(f"{scratch}/{name}")
+        query = S.start_requests_before_deletion(spark, f"{scratch}/requests", f"{scratch}/deletions", f"{scratch}/pairs", f"{scratch}/ck")
+        query.processAllAvailable()
+        query.stop()
+    expected = S.requests_before_deletion(d.raw("order_requests"), d.raw("customer_deletions"))
+    assert expected.count() > 0
+    assert_same_rows(rows_of_spark(S.read_pairs(spark, f"{scratch}/pairs")), rows_of_spark(expected))
