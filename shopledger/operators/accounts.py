@@ -17,12 +17,13 @@ RANKING_BLOCK = 100_000
 def _piece_places(edits: int) -> list[tuple[int, int, int]]:
     """(piece, difference in length, shift) under which one of two names holds an unchanged piece of the other.
 
-    A name cut into edits + 1 pieces keeps one of them through ``edits``
-    changes.  A shift before the piece and the rest of the difference after it
-    each cost at least as many changes.
+    Of a name cut into edits + 1 pieces, the first that has fewer changes up
+    to its end than pieces is unchanged.  As many changes as pieces stand
+    before it, so no more than the others after it.  A shift before the piece
+    and the rest of the difference after it each cost at least as many changes.
     """
     return [(piece, longer, shift) for piece in range(edits + 1) for longer in range(-edits, edits + 1)
-            for shift in range(-edits, edits + 1) if abs(shift) + abs(longer - shift) <= edits]
+            for shift in range(-edits, edits + 1) if abs(shift) <= piece and abs(longer - shift) <= edits - piece]
 
 
 def _piece_key(length: Column, piece: Column, start: Column, size: Column, period: Column) -> Column:
@@ -56,7 +57,8 @@ def duplicate_customers(customers: DataFrame, days: int = 30, edits: int = 2) ->
     later = people.select("*", F.inline(places)).where((length >= 0) & (start >= 0) & (start + width <= size)) \
         .select("id", "created_at", "name", "city", _piece_key(length, piece, start, width, F.col("period")).alias("key"))
     before = (F.col("opened") < F.col("created_at")) | ((F.col("opened") == F.col("created_at")) & (F.col("duplicate_of") < F.col("id")))
-    pairs = later.join(earlier, "key").where(before & (F.col("city") == F.col("place"))
+    # Neither side is ever sent to all tasks: the files are small beside the rows that are made from them.
+    pairs = later.join(earlier.hint("merge"), "key").where(before & (F.col("city") == F.col("place"))
                                              & (F.col("opened") >= F.col("created_at") - F.expr(f"INTERVAL {int(days)} DAYS")))
     return pairs.withColumn("edits", F.levenshtein("name", "other", edits)).where("edits >= 0") \
         .groupBy("id").agg(F.min(F.struct("edits", "opened", "duplicate_of")).alias("best")) \

@@ -15,6 +15,7 @@ from shopledger.plans import report_jobs, sql_restatements
 from shopledger.sources.tables import ShopData
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.test_plans import plan_of
 
 CUSTOMERS = "id bigint, first_name string, middle_name string, last_name string, city string, created_at timestamp_ntz"
 
@@ -64,6 +65,11 @@ def test_every_way_to_misspell_a_name_is_found(spark):
     assert got[901] == (900, 0) and 902 not in got
 
 
+def test_name_pieces_are_joined_by_shuffle(spark, small_dir):
+    plan = plan_of(accounts.duplicate_customers(ShopData(spark, small_dir).customers()))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("block", [7, 100_000])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_revenue_classes_match_sql(spark, monkeypatch, scale, block):
