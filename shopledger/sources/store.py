@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from shopledger.schemas import CUSTOMERS, ORDERS
 from shopledger.session import numbered_folders, publish
+from shopledger.sources.tables import distinct_by, tasks_by_size
 
 TABLE_SCHEMAS = {"customers": CUSTOMERS, "orders": ORDERS}
 
@@ -119,8 +120,8 @@ class TableStore:
         if clean:
             parts.append(self.spark.read.schema(schema).parquet(*clean))
         if raw:
-            parts.append(self.spark.read.schema(schema).parquet(*[f for f in folders if f in raw])
-                         .dropDuplicates(["id"]))
+            paths = [f for f in folders if f in raw]
+            parts.append(distinct_by(self.spark.read.schema(schema).parquet(*paths), "id", tasks_by_size(self.spark, *paths)))
         if not parts:
             return self.spark.createDataFrame([], schema)
         table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

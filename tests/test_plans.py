@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import ingest, quality, reports
-from shopledger.plans import quality_jobs, report_jobs
+from shopledger.plans import quality_jobs, report_jobs, write_jobs
 from shopledger.schemas import NAME_COLUMNS
+from shopledger.sources import tables
 from shopledger.sources.tables import ShopData
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -134,3 +135,13 @@ def test_notices_split_a_busy_customer(spark, scratch, low_limits):
     found, plan = run_plan(ingest.new_order_notices(added, customers))
     assert len(found) == 200_000 and {r.display_name for r in found} == {"x x x"}
     assert "skew=true" in plan
+
+
+@pytest.mark.parametrize("table", ["customers", "orders"])
+def test_large_tables_are_dealt_by_size(spark, small_dir, monkeypatch, table):
+    monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 1000)
+    store = write_jobs.open_store(spark, small_dir)
+    for rows in (getattr(ShopData(spark, small_dir), table)(), getattr(store, table)()):
+        tasks = int(re.search(r"hashpartitioning\(id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))[1])
+        assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert rows.count() == rows.select("id").distinct().count()
