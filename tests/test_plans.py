@@ -145,3 +145,11 @@ def test_large_tables_are_dealt_by_size(spark, small_dir, monkeypatch, table):
         tasks = int(re.search(r"hashpartitioning\(id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))[1])
         assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert rows.count() == rows.select("id").distinct().count()
+
+
+def test_large_tables_are_dealt_by_size_for_key_checks(spark, small_dir, monkeypatch):
+    few = sorted(map(tuple, quality_jobs.check_primary_key(spark, small_dir).collect()))
+    monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 1000)
+    dealt = quality_jobs.check_primary_key(spark, small_dir)
+    assert plan_of(dealt).count("REPARTITION_BY_NUM") == 2
+    assert sorted(map(tuple, dealt.collect())) == few
