@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.operators import ingest, quality, reports
-from shopledger.plans import quality_jobs, report_jobs, write_jobs
+from shopledger.plans import analytics_jobs, quality_jobs, report_jobs, write_jobs
 from shopledger.schemas import NAME_COLUMNS
 from shopledger.sources import tables
 from shopledger.sources.tables import ShopData
@@ -153,3 +153,7 @@ def test_large_tables_are_dealt_by_size_for_key_checks(spark, small_dir, monkeyp
     dealt = quality_jobs.check_primary_key(spark, small_dir)
     assert plan_of(dealt).count("REPARTITION_BY_NUM") == 2
     assert sorted(map(tuple, dealt.collect())) == few
+
+
+def test_features_are_computed_once(spark, small_dir):
+    assert "FileScan" not in plan_of(analytics_jobs.cancellation_risk(spark, small_dir))
