@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import ingest, keys, quality
 from shopledger.schemas import DEFAULT_CLOCK, STATUS_LABELS, TABLES
-from shopledger.session import scratch_folder
+from shopledger.session import numbered_folders, scratch_folder
 from shopledger.sources.store import TableStore
 from shopledger.sources.tables import ShopData, check_file_schema, table_path
 
@@ -153,20 +153,34 @@ def restartable_order_load(spark: SparkSession, data_dir: str, store_root: str |
                            drops_per_commit: int = 64, stop_after_commits: int | None = None) -> DataFrame:
     """Load raw-order drops in batch_id order, a few drops per atomic commit.
 
-    A run may stop anywhere: data written without a commit stays invisible,
-    and a restart reads the log, skips committed drops and continues with
-    the same ids.  ``stop_after_commits`` stops early, as a stopped run would.
+    All pending drops are judged, numbered and written at once, in one folder
+    per commit; then the commits follow in order.  A run may stop anywhere:
+    data written without a commit stays invisible, and a restart reads the
+    log, skips committed drops and continues with the same ids.
+    ``stop_after_commits`` stops early, as a stopped run would.
     """
     store = open_store(spark, data_dir, store_root)
-    feed = ShopData(spark, data_dir).feed("order_batch")
-    pending = sorted(r["batch_id"] for r in
-                     _pending(feed, store, "order_batch").select("batch_id").distinct().collect())
-    commits = 0
-    for i in range(0, len(pending), drops_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        load_order_drops(spark, store, feed, batch_ids=pending[i:i + drops_per_commit])
-        commits += 1
+    snap = store.snapshot()
+    feed = _pending(ShopData(spark, data_dir).feed("order_batch"), store, "order_batch")
+    pending = _drop_ids(feed)
+    groups = [pending[i:i + drops_per_commit] for i in range(0, len(pending), drops_per_commit)][:stop_after_commits]
+    if groups:
+        turns = F.broadcast(spark.createDataFrame([(drop, turn) for turn, drops in enumerate(groups) for drop in drops],
+                                                  "batch_id bigint, turn int"))
+        result = ingest.load_orders(feed.join(turns.select("batch_id"), "batch_id", "left_semi"), store.customers(snap), snap.order_high)
+        folders, highs = {}, {}
+        for kind, rows in (("receipts/order_batch", result.accepted), ("rejected/order_batch", result.rejected)):
+            folders[kind] = f"{store.root}/{kind}/{uuid.uuid4().hex}"
+            # Sorted by commit, so that each task writes few files.
+            rows.join(turns, "batch_id").repartitionByRange("turn", "seq").write.partitionBy("turn").parquet(folders[kind])
+        result.release()
+        written = {kind: set(numbered_folders(spark, folder, "turn")) for kind, folder in folders.items()}
+        if written["receipts/order_batch"]:
+            highs = dict(spark.read.parquet(folders["receipts/order_batch"]).groupBy("turn").agg(F.max("id")).collect())
+        for turn, drops in enumerate(groups):
+            new = {kind: [f"{folder}/turn={turn}"] for kind, folder in folders.items() if turn in written[kind]}
+            snap = store.commit(append={"orders": new.get("receipts/order_batch", [])}, order_high=highs.get(turn),
+                                drops={"order_batch": drops}, sides=new, note="load orders", base=snap)
     return committed_receipts(store, "order_batch", ORDER_RECEIPT)
 
 

@@ -68,6 +68,14 @@ def test_restart_gives_the_uninterrupted_result(spark, small_dir, scratch):
     assert store.orders().count() == store.orders().select("id").distinct().count()
 
 
+def test_drops_are_judged_once_whatever_the_number_of_commits(spark, small_dir, scratch, monkeypatch):
+    judged, load = [], write_jobs.ingest.load_orders
+    monkeypatch.setattr(write_jobs.ingest, "load_orders", lambda *args: judged.append(1) or load(*args))
+    rows = write_jobs.restartable_order_load(spark, small_dir, f"{scratch}/store", drops_per_commit=40)
+    assert len(judged) == 1 and TableStore(spark, f"{scratch}/store").snapshot().version > 3
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, write_jobs.load_orders(spark, small_dir).collect()))
+
+
 def test_cascade_removes_orders_and_keeps_high_water(spark, small_dir, scratch):
     root = f"{scratch}/store"
     report = write_jobs.delete_customers_cascade(spark, small_dir, root)
