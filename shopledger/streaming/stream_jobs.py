@@ -206,19 +206,25 @@ def deletion_report(store: TableStore) -> DataFrame:
 # Redelivered requests, and daily revenue with a watermark
 # ---------------------------------------------------------------------------
 
+#: Consecutive drops whose requests are stored in one folder.
+DROPS_PER_FOLDER = 64
+
+
 def start_request_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> StreamingQuery:
     """Write each distinct order request once, as requests land, however late its copies come.
 
-    Copies share seq and drop number.  The output is partitioned by drop, so
-    new requests are only compared with what is stored of their own drops.
+    Copies share seq and drop number.  The output is partitioned by spans of
+    drops, so new requests are only compared with what is stored of their own
+    spans, and many small drops don't become as many small files.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.dropDuplicates(["seq"])
+        new = batch.dropDuplicates(["seq"]).withColumn("span", F.expr(f"batch_id div {DROPS_PER_FOLDER}"))
         if path_exists(spark, out):
-            drops = new.select("batch_id").distinct()
-            stored = read_requests(spark, out).join(drops, "batch_id", "left_semi").select("seq")
+            spans = new.select("span").distinct()
+            stored = spark.read.schema("seq bigint, span bigint").parquet(out).join(spans, "span", "left_semi").select("seq")
             new = new.join(stored, "seq", "left_anti")
-        new.select(*batch.columns).write.mode("append").partitionBy("batch_id").parquet(out)
+        # In the order of drops, so that each task writes to few folders.
+        new.select(*batch.columns, "span").repartitionByRange("batch_id", "seq").write.mode("append").partitionBy("span").parquet(out)
 
     return _start(_read_landing(spark, landing_dir, ORDER_REQUESTS), apply, checkpoint)
 

@@ -100,6 +100,14 @@ def test_request_dedup_keeps_each_seq_once(spark, odd_dir, scratch):
     assert_same_rows(rows_of_spark(S.read_requests(spark, out)), rows_of_spark(feed.distinct()))
 
 
+def test_request_dedup_stores_many_drops_in_few_folders(spark, small_dir, scratch):
+    out = f"{scratch}/out"
+    feed = ShopData(spark, small_dir).raw("order_requests")
+    deliver(spark, feed, "batch_id", lambda land, ck: S.start_request_dedup(spark, land, out, ck), scratch)
+    drops = {r.batch_id for r in feed.select("batch_id").distinct().collect()}
+    assert {f.name for f in os.scandir(out) if f.is_dir()} == {f"span={drop // 64}" for drop in drops}
+
+
 def test_signup_stream_numbers_in_drop_order(spark, odd_dir, scratch):
     store = write_jobs.open_store(spark, odd_dir, f"{scratch}/store")
     high_c, high_o = store.snapshot().customer_high, store.snapshot().order_high
