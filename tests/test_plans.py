@@ -157,3 +157,15 @@ def test_large_tables_are_dealt_by_size_for_key_checks(spark, small_dir, monkeyp
 
 def test_features_are_computed_once(spark, small_dir):
     assert "FileScan" not in plan_of(analytics_jobs.cancellation_risk(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["time_to_second_order"])
+def test_many_shuffle_partitions_do_not_leave_large_tables_to_few_tasks(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 10_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        plan = plan_of(getattr(report_jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"hashpartitioning\(id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
