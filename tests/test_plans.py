@@ -159,7 +159,7 @@ def test_features_are_computed_once(spark, small_dir):
     assert "FileScan" not in plan_of(analytics_jobs.cancellation_risk(spark, small_dir))
 
 
-@pytest.mark.parametrize("name", ["time_to_second_order", "customer_revenue", "repeat_purchase_interval"])
+@pytest.mark.parametrize("name", ["time_to_second_order", "customer_revenue", "repeat_purchase_interval", "daily_revenue"])
 def test_many_shuffle_partitions_do_not_leave_large_tables_to_few_tasks(spark, small_dir, monkeypatch, name):
     monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 10_000)
     before = spark.conf.get("spark.sql.shuffle.partitions")
