@@ -62,36 +62,42 @@ def _stored_names(df: DataFrame) -> list[Column]:
     return [P.stored_text(c).alias(c) for c in NAME_COLUMNS]
 
 
-def load_customers(customer_batch: DataFrame, start_after: int, clock: Column) -> LoadResult:
-    """Customers of drops whose every row passes, numbered after ``start_after`` in (batch_id, seq) order."""
+def load_customers(customer_batch: DataFrame, start_after: int, clock: Column,
+                   order_by: tuple[str, ...] = ("batch_id", "seq")) -> LoadResult:
+    """Customers of drops whose every row passes, numbered after ``start_after`` in ``order_by`` order."""
+    extra = [k for k in order_by if k not in ("batch_id", "seq")]
     ruled = _judged(Q.customer_batch_rules(customer_batch))
     good, bad = _accepted_drops(ruled)
-    rows = good.select("seq", "batch_id", *_stored_names(good), clock.cast("timestamp_ntz").alias("created_at"))
-    numbered = number_rows(rows, ["batch_id", "seq"], start_after)
-    accepted = numbered.select("seq", "batch_id", "id", *NAME_COLUMNS, "created_at")
+    rows = good.select("seq", "batch_id", *extra, *_stored_names(good), clock.cast("timestamp_ntz").alias("created_at"))
+    numbered = number_rows(rows, list(order_by), start_after)
+    accepted = numbered.select("seq", "batch_id", *extra, "id", *NAME_COLUMNS, "created_at")
     return LoadResult(accepted, bad.select("batch_id", "seq", "rules"), ruled)
 
 
-def load_orders(order_batch: DataFrame, customers: DataFrame, start_after: int) -> LoadResult:
-    """Raw orders of drops whose every row passes, typed and numbered in (batch_id, seq) order."""
+def load_orders(order_batch: DataFrame, customers: DataFrame, start_after: int,
+                order_by: tuple[str, ...] = ("batch_id", "seq")) -> LoadResult:
+    """Raw orders of drops whose every row passes, typed and numbered in ``order_by`` order."""
+    extra = [k for k in order_by if k not in ("batch_id", "seq")]
     ruled = _judged(Q.order_batch_rules(order_batch, customers))
     good, bad = _accepted_drops(ruled)
-    rows = good.select("seq", "batch_id", F.col("customer_key").alias("customer_id"),
+    rows = good.select("seq", "batch_id", *extra, F.col("customer_key").alias("customer_id"),
                        F.col("amount_value").alias("amount"), "status",
                        F.col("order_day").alias("order_date"))
-    numbered = number_rows(rows, ["batch_id", "seq"], start_after)
-    accepted = numbered.select("seq", "batch_id", "id", "customer_id", "amount", "status", "order_date")
+    numbered = number_rows(rows, list(order_by), start_after)
+    accepted = numbered.select("seq", "batch_id", *extra, "id", "customer_id", "amount", "status", "order_date")
     return LoadResult(accepted, bad.select("batch_id", "seq", "rules"), ruled)
 
 
-def add_orders(order_requests: DataFrame, customers: DataFrame, start_after: int, clock: Column) -> LoadResult:
-    """Pending orders dated on the clock's day; each request succeeds or fails alone."""
+def add_orders(order_requests: DataFrame, customers: DataFrame, start_after: int, clock: Column,
+               order_by: tuple[str, ...] = ("seq",)) -> LoadResult:
+    """Pending orders dated on the clock's day, numbered in ``order_by`` order; each request succeeds or fails alone."""
+    extra = [k for k in order_by if k != "seq"]
     ruled = _judged(Q.order_request_rules(order_requests, customers))
     good = ruled.where(F.size("rules") == 0)
-    rows = good.select("seq", "customer_id", F.col("amount_value").alias("amount"),
+    rows = good.select("seq", *extra, "customer_id", F.col("amount_value").alias("amount"),
                        F.lit(PENDING).alias("status"), F.to_date(clock).alias("order_date"))
-    numbered = number_rows(rows, ["seq"], start_after)
-    accepted = numbered.select("seq", "id", "customer_id", "amount", "status", "order_date")
+    numbered = number_rows(rows, list(order_by), start_after)
+    accepted = numbered.select("seq", *extra, "id", "customer_id", "amount", "status", "order_date")
     return LoadResult(accepted, ruled.where(F.size("rules") > 0).select("seq", "rules"), ruled)
 
 
@@ -122,9 +128,10 @@ def onboard_customers(signups: DataFrame, customer_after: int, order_after: int,
 
 
 def signup_tables(onboarded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split accepted sign-ups into new customer rows and new order rows."""
-    customers = onboarded.select(F.col("customer_id").alias("id"), *NAME_COLUMNS, "created_at")
-    orders = onboarded.select(F.col("order_id").alias("id"), "customer_id", "amount", "status", "order_date")
+    """Split accepted sign-ups into new customer rows and new order rows; both keep a ``day`` column."""
+    day = [c for c in onboarded.columns if c == "day"]
+    customers = onboarded.select(F.col("customer_id").alias("id"), *NAME_COLUMNS, "created_at", *day)
+    orders = onboarded.select(F.col("order_id").alias("id"), "customer_id", "amount", "status", "order_date", *day)
     return customers, orders
 
 
@@ -152,7 +159,13 @@ def delete_customers_cascade(deletions: DataFrame, customers: DataFrame, orders:
     non-NULL requested id; orders are removed whether or not their customer
     exists.  Orders are counted per customer map-side before they meet the
     request list.
+
+    If customers and orders carry the ``day`` they came on (NULL: before all
+    others), a request of one day reaches only what came on earlier days, and
+    report has one row per day and customer.
     """
+    if "day" in orders.columns:
+        return _delete_day_by_day(deletions, customers, orders)
     requested = deletions.where(F.col("customer_id").isNotNull()).select("customer_id")
     ids = requested.distinct()
     found = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("found"))
@@ -167,6 +180,26 @@ def delete_customers_cascade(deletions: DataFrame, customers: DataFrame, orders:
     return CascadeResult(report, kept_customers, kept_orders)
 
 
+def _delete_day_by_day(deletions: DataFrame, customers: DataFrame, orders: DataFrame) -> CascadeResult:
+    asked = materialised(deletions.where(F.col("customer_id").isNotNull())
+                         .select(F.col("customer_id").alias("_asked"), F.col("day").alias("_day")).distinct())
+
+    def reached(rows: DataFrame, key: str) -> Column:
+        return (rows[key] == asked["_asked"]) & (rows["day"].isNull() | (rows["day"] < asked["_day"]))
+
+    # What came on one day goes with the first request after it.
+    came = customers.select(F.col("id").alias("customer_id"), "day", F.lit(True).alias("found"), F.lit(0).cast("bigint").alias("n")) \
+        .unionByName(orders.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n")).withColumn("found", F.lit(False)))
+    gone = came.join(asked, reached(came, "customer_id")).groupBy("customer_id", "day", "found", "n") \
+        .agg(F.min("_day").alias("_day")) \
+        .groupBy(F.col("customer_id").alias("_asked"), "_day").agg(F.max("found").alias("found"), F.sum("n").alias("n"))
+    report = asked.join(gone, ["_asked", "_day"], "left").select(
+        F.col("_asked").alias("customer_id"), F.coalesce("found", F.lit(False)).alias("found"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("orders_deleted"))
+    return CascadeResult(report, customers.join(asked, reached(customers, "id"), "left_anti"),
+                         orders.join(asked, reached(orders, "customer_id"), "left_anti"))
+
+
 @dataclass
 class ResetResult:
     customers: DataFrame

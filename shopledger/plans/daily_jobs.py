@@ -2,63 +2,126 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.parsing import customer_id_from_text
-from shopledger.operators import reports
+from shopledger.operators import ingest, reports
 from shopledger.plans import write_jobs
 from shopledger.plans.report_jobs import DEFAULT_END, DEFAULT_START
 from shopledger.schemas import DEFAULT_CLOCK
 from shopledger.session import scratch_folder
+from shopledger.sources.store import TableStore
 from shopledger.sources.tables import ShopData
 
-FEED_ORDER = ("customer_deletions", "customer_batch", "order_batch", "order_requests", "signup_batch")
+#: Rows of a feed are numbered by day first.
+BY_DAY = ("day", "batch_id", "seq")
+
+
+def _pending_by_day(store: TableStore, feed: DataFrame, name: str) -> DataFrame:
+    """Rows of drops not yet committed, with the ``day`` their drop was delivered (its latest arrival)."""
+    new = feed.join(store.committed_drops(name), "batch_id", "left_anti")
+    return new.join(new.groupBy("batch_id").agg(F.max(F.to_date("received_at")).alias("day")), "batch_id")
 
 
-def _delivery_days(feed: DataFrame) -> dict[int, _dt.date]:
-    """Day each drop was delivered (its latest arrival), one entry per drop."""
-    rows = feed.groupBy("batch_id").agg(F.max(F.to_date("received_at")).alias("day")).collect()
-    return {r["batch_id"]: r["day"] for r in rows}
+def _drops(feed: DataFrame) -> list[int]:
+    """Distinct drops of a feed: one number per daily drop."""
+    return sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
 
 
-def _steps(deletions: DataFrame, feeds: dict[str, DataFrame], drop_days: dict[str, dict[int, _dt.date]],
-           customer_high: int) -> list[tuple[_dt.date, _dt.date]]:
-    """Spans of days that can be applied at once with the result of applying them day by day.
+def _numbered_together(parts: list[tuple[DataFrame, str]], high: int) -> tuple[list[DataFrame], int]:
+    """Give rows of several feeds common ids after ``high``: day by day, and within a day feed by feed.
 
-    A span's deletions are applied before its loads.  That matters only for a
-    customer who is named by an order, or only created, on an earlier day of
-    the span; the day of such a deletion starts a new span.
+    Each part is a feed's rows with a column of ids that count from 1 by day.
+    Returns the parts with new ids, and the last id.  One number per day and
+    feed reaches the driver.
     """
-    all_days = sorted({day for days in drop_days.values() for day in days.values()}
-                      | {r["day"] for r in deletions.select("day").distinct().collect() if r["day"] is not None})
-    if not all_days:
-        return []
-    named = feeds["order_batch"].select("batch_id", customer_id_from_text("customer_id").alias("customer_id")) \
-        .union(feeds["order_requests"].select("batch_id", "customer_id")).distinct()
-    days = [(drop, day) for name in ("order_batch", "order_requests") for drop, day in drop_days[name].items()]
-    ordered = named.join(F.broadcast(deletions.sparkSession.createDataFrame(days, "batch_id bigint, named_on date")), "batch_id")
-    # At most one row per day: the last earlier day on which a customer deleted that day was named.
-    clashes = deletions.where("customer_id IS NOT NULL").select("customer_id", "day").distinct() \
-        .join(ordered, "customer_id", "left").groupBy("day").agg(
-            F.max(F.when(F.col("named_on") < F.col("day"), F.col("named_on"))).alias("named_on"),
-            F.max("customer_id").alias("highest")).collect()
-    created = sorted({day for name in ("customer_batch", "signup_batch") for day in drop_days[name].values()})
-    last_clash = {}
-    for r in clashes:
-        earlier = [r["named_on"]] if r["named_on"] else []
-        if r["highest"] > customer_high:  # may be a customer that a load creates on the way
-            earlier += [day for day in created if day < r["day"]][-1:]
-        if earlier:
-            last_clash[r["day"]] = max(earlier)
-    starts = [all_days[0]]
-    for day in all_days:
-        if last_clash.get(day, _dt.date.min) >= starts[-1]:
-            starts.append(day)
-    return [(start, after - _dt.timedelta(days=1)) for start, after in
-            zip(starts, [*starts[1:], all_days[-1] + _dt.timedelta(days=1)])]
+    counts = [{r["day"]: r["count"] for r in rows.groupBy("day").count().collect()} for rows, _ in parts]
+    shifts, own = [[] for _ in parts], [0] * len(parts)
+    for day in sorted(set().union(*counts)):
+        for part, count in enumerate(counts):
+            if day in count:
+                shifts[part].append((day, high - own[part]))
+                own[part] += count[day]
+                high += count[day]
+    spark = parts[0][0].sparkSession
+    return [rows.join(F.broadcast(spark.createDataFrame(shift, "day date, _shift bigint")), "day")
+            .withColumn(column, F.col(column) + F.col("_shift")).drop("_shift")
+            for (rows, column), shift in zip(parts, shifts)], high
+
+
+def _known_periods(customers: DataFrame, deletions: DataFrame) -> DataFrame:
+    """(id, known_from, known_until): when each customer (id, day, known_from) can be named by orders.
+
+    A customer goes with the first deletion on a later day than the one they came on.
+    """
+    asked = deletions.where("customer_id IS NOT NULL").groupBy(F.col("customer_id").alias("_asked")).agg(
+        F.collect_set("day").alias("_days"))
+    later = F.filter("_days", lambda asked_on: F.col("day").isNull() | (asked_on > F.col("day")))
+    return customers.join(asked, customers["id"] == asked["_asked"], "left") \
+        .select("id", "known_from", F.array_min(later).alias("known_until"))
+
+
+def apply_feeds(spark: SparkSession, store: TableStore, data_dir: str, clock: str = DEFAULT_CLOCK) -> None:
+    """Apply all pending drops with the result of applying them day by day, in one commit.
+
+    Nothing decides whether a customer is created but their own drop or
+    sign-up, so new customers are numbered first.  Then it is known from when
+    to when each customer exists, and every order is judged by its own day.
+    """
+    snap, d, now = store.snapshot(), ShopData(spark, data_dir), write_jobs.clock_column(clock)
+    feeds = {name: _pending_by_day(store, d.feed(name), name)
+             for name in ("customer_batch", "order_batch", "order_requests", "signup_batch")}
+    # A day's deletions are one drop, numbered by the days since 1970.
+    deletions = d.raw("customer_deletions").withColumn("day", F.to_date("requested_at")).where("day IS NOT NULL") \
+        .withColumn("batch_id", F.unix_date("day").cast("bigint")) \
+        .join(store.committed_drops("customer_deletions"), "batch_id", "left_anti")
+    drops = {name: found for name, feed in [*feeds.items(), ("customer_deletions", deletions)] if (found := _drops(feed))}
+    if not drops:
+        return
+    sides: dict[str, list[str]] = {}
+
+    def written(kind: str, rows: DataFrame) -> DataFrame:
+        sides[kind] = [write_jobs.write_side(store, kind, rows)]
+        return spark.read.parquet(*sides[kind])
+
+    loaded = ingest.load_customers(feeds["customer_batch"], 0, now, BY_DAY)
+    signed = ingest.onboard_customers(feeds["signup_batch"], 0, 0, now, list(BY_DAY))
+    (new_customers, signups), customer_high = _numbered_together(
+        [(loaded.accepted, "id"), (signed.accepted, "customer_id")], snap.customer_high)
+    new_customers = written("receipts/customer_batch", new_customers)
+
+    no_day = F.lit(None).cast("date")
+    stored = store.customers(snap)
+    # Sign-ups are a day's last step, so orders can name those customers from the next day on.
+    periods = _known_periods(
+        stored.select("id", no_day.alias("day"), no_day.alias("known_from"))
+        .union(new_customers.select("id", "day", F.col("day").alias("known_from")))
+        .union(signups.select("customer_id", "day", F.date_add("day", 1))), deletions)
+    ordered = ingest.load_orders(feeds["order_batch"], periods, 0, BY_DAY)
+    requested = ingest.add_orders(feeds["order_requests"], periods, 0, now, BY_DAY)
+    (batch_orders, request_orders, signups), order_high = _numbered_together(
+        [(ordered.accepted, "id"), (requested.accepted, "id"), (signups, "order_id")], snap.order_high)
+    new_orders = [written("receipts/order_batch", batch_orders), written("receipts/order_requests", request_orders)]
+    signups = written("receipts/signup_batch", signups)
+    for name, result in (("customer_batch", loaded), ("order_batch", ordered), ("order_requests", requested), ("signup_batch", signed)):
+        written(f"rejected/{name}", result.rejected)
+        result.release()
+
+    signed_customers, signed_orders = ingest.signup_tables(signups)
+
+    def with_stored(table: DataFrame, new: list[DataFrame]) -> DataFrame:
+        rows = table.withColumn("day", no_day)
+        for part in new:
+            rows = rows.unionByName(part.select(*rows.columns))
+        return rows
+
+    left = ingest.delete_customers_cascade(deletions, with_stored(stored, [new_customers, signed_customers]),
+                                           with_stored(store.orders(snap), [*new_orders, signed_orders]))
+    written("receipts/customer_deletions", left.report)
+    store.commit(replace={"customers": [store.write_folder("customers", left.customers)],
+                          "orders": [store.write_folder("orders", left.orders)]},
+                 customer_high=customer_high, order_high=order_high, drops=drops, sides=sides, clear_deleted=True,
+                 note="daily drops", base=snap)
 
 
 def apply_daily_drops(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -68,40 +131,14 @@ def apply_daily_drops(spark: SparkSession, data_dir: str, store_root: str | None
 
     Each day's order is: deletions, customer loads, order loads, order
     requests, sign-ups; so orders may name customers loaded the same day.
-    Days whose deletions touch nothing that an earlier one of them brought are
-    applied together.  Every load commits with the drops it judged, and every
-    deletion with its days, so a stopped run can be started again and a second
-    run changes nothing.  The customer, city and status reports and the
-    date-range revenue are written under ``report_root``; the status report
-    is returned.
+    All pending days are committed together with their drops, so a stopped run
+    can be started again and a second run changes nothing.  The customer, city
+    and status reports and the date-range revenue are written under
+    ``report_root``; the status report is returned.
     """
     store = write_jobs.open_store(spark, data_dir, store_root)
     report_root = report_root or scratch_folder(spark, "daily-reports")
-    d = ShopData(spark, data_dir)
-    feeds = {name: d.feed(name) for name in FEED_ORDER[1:]}
-    deletions = d.raw("customer_deletions").withColumn("day", F.to_date("requested_at"))
-    drop_days = {name: _delivery_days(df) for name, df in feeds.items()}
-    # The spans follow from the state before the first load, also when a stopped run goes on.
-    for start, end in _steps(deletions, feeds, drop_days, store.snapshot(1).customer_high):
-        def todays(name: str) -> DataFrame | None:
-            done = {r["batch_id"] for r in store.committed_drops(name).collect()}
-            drops = [b for b, day in drop_days[name].items() if start <= day <= end and b not in done]
-            return feeds[name].where(F.col("batch_id").isin(*drops)) if drops else None
-
-        # A day's deletions are one drop, numbered by the days since 1970.
-        requests = deletions.where(F.col("day").between(F.lit(start), F.lit(end))) \
-            .withColumn("batch_id", F.unix_date("day").cast("bigint")) \
-            .join(store.committed_drops("customer_deletions"), "batch_id", "left_anti")
-        if not requests.isEmpty():
-            write_jobs.delete_customers(spark, store, requests, feed_name="customer_deletions")
-        if (rows := todays("customer_batch")) is not None:
-            write_jobs.load_customer_drops(spark, store, rows, clock)
-        if (rows := todays("order_batch")) is not None:
-            write_jobs.load_order_drops(spark, store, rows)
-        if (rows := todays("order_requests")) is not None:
-            write_jobs.add_order_requests(spark, store, rows, clock, feed_name="order_requests")
-        if (rows := todays("signup_batch")) is not None:
-            write_jobs.onboard_signups(spark, store, rows, clock, order_by=["batch_id", "seq"], feed_name="signup_batch")
+    apply_feeds(spark, store, data_dir, clock)
 
     customers, orders = store.customers(), store.orders()
     published = {

@@ -148,6 +148,50 @@ def test_daily_drops_follow_the_days(spark, scratch):
     assert again == first and TableStore(spark, f"{scratch}/store").snapshot().version == version
 
 
+def test_daily_drops_at_once_equal_day_by_day(spark, scratch):
+    from shopledger.plans import daily_jobs
+
+    # Made-up feeds: customers 4 to 7 come on the way, are named before and after that, and some are deleted again.
+    folder = small_shop(spark, f"{scratch}/old", [], [])
+    at = {day: dt.datetime(2026, 3, day) for day in range(1, 6)}
+    feeds = {
+        "shop_customers": spark.read.parquet(f"{folder}/shop_customers.parquet").collect(),
+        "shop_orders": [(i, customer, Decimal(i), "arrived", dt.date(2025, 1, 1)) for i, customer in enumerate((1, 2, 3, 5, 9), 1)],
+        "customer_batch": [(1, 2, at[2], "Bea", None, "Test4", "Ulm"), (2, 4, at[4], "Cem", None, "Test6", None),
+                           (3, 3, at[3], None, None, "Test", None)],
+        "signup_batch": [(1, 2, at[2], "Dan", None, "Test5", "Bonn", 3.5), (2, 1, at[1], "Eva", None, "Test", "Bonn", -1.0),
+                         (3, 4, at[4], "Fay", None, "Test7", "Bonn", 4.5)],
+        "order_batch": [(seq, day, at[day], str(customer), f"{seq}.50", "shipped", "2026-02-01")
+                        for seq, (day, customer) in enumerate([(1, 1), (1, 3), (2, 4), (3, 5), (3, 2), (4, 4), (4, 1), (5, 6), (5, 7)], 1)],
+        "order_requests": [(seq, day, at[day], customer, float(seq))
+                           for seq, (day, customer) in enumerate([(1, 4), (2, 5), (2, 4), (3, 5), (4, 5), (4, 1), (5, 7), (5, 1)], 1)],
+        "customer_deletions": [(seq, customer, at[day]) for seq, (day, customer) in enumerate(
+            [(2, 1), (2, 5), (3, 99), (4, 4), (4, 4), (5, 5), (5, 1), (5, 9), (5, None)], 1)],
+    }
+    folder = f"{scratch}/shop"
+    for name, rows in feeds.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    daily_jobs.apply_daily_drops(spark, folder, f"{scratch}/once")
+    once, plain, d = TableStore(spark, f"{scratch}/once"), write_jobs.open_store(spark, folder, f"{scratch}/plain"), ShopData(spark, folder)
+    for day in at:
+        drop = {name: d.feed(name).where(f"batch_id = {day}") for name in feeds if name.endswith(("batch", "requests"))}
+        write_jobs.delete_customers(spark, plain, d.raw("customer_deletions").where(f"day(requested_at) = {day}"))
+        write_jobs.load_customer_drops(spark, plain, drop["customer_batch"])
+        write_jobs.load_order_drops(spark, plain, drop["order_batch"])
+        write_jobs.add_order_requests(spark, plain, drop["order_requests"])
+        write_jobs.onboard_signups(spark, plain, drop["signup_batch"])
+    for table in ("customers", "orders"):
+        assert sorted(map(str, once.table(table).collect())) == sorted(map(str, plain.table(table).collect()))
+    report = "customer_id bigint, found boolean, orders_deleted bigint"
+    assert sorted(once.side("receipts/customer_deletions", report).collect()) \
+        == sorted(plain.side("receipts/customer_deletions", report).collect())
+    for feed in ("order_batch", "order_requests"):
+        assert sorted(once.side(f"rejected/{feed}", "seq bigint, rules array<string>").collect()) \
+            == sorted(plain.side(f"rejected/{feed}", "seq bigint, rules array<string>").collect())
+    last = once.snapshot(), plain.snapshot()
+    assert last[0].version == 2 and (last[0].customer_high, last[0].order_high) == (last[1].customer_high, last[1].order_high)
+
+
 def test_half_written_commits_do_not_block_the_next(spark, small_dir, scratch):
     store = write_jobs.open_store(spark, small_dir, f"{scratch}/store")
 
