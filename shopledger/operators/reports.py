@@ -318,7 +318,7 @@ def top_customers_by_city(customers: DataFrame, orders: DataFrame, k: int = 3, s
     return ranked.where(F.col("rank") <= k).select("city", F.col("rank").cast("int"), "id", "name", "revenue")
 
 
-def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+def repeat_purchase_interval(orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """(customer_id, orders, median_days): median days between a customer's consecutive orders.
 
     Orders are first reduced to (customer, order day, count) rows, so even a
@@ -326,14 +326,19 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     day when the window looks at the previous day.  A day with c orders
     contributes c - 1 gaps of 0 days and one gap to the previous order day;
     the exact median is taken over those gaps with their counts as weights.
-    Customers with a single order have no gap and no row.
+    Customers with a single order have no gap and no row.  A large table's
+    rows are grouped in ``tasks`` tasks.
     """
-    return _purchase_rhythm(orders).select("customer_id", "orders", "median_days")
+    return _purchase_rhythm(orders, tasks).select("customer_id", "orders", "median_days")
 
 
-def _purchase_rhythm(orders: DataFrame) -> DataFrame:
+def _purchase_rhythm(orders: DataFrame, tasks: int | None) -> DataFrame:
     """(customer_id, orders, median_days, last_order) of customers with two or more orders."""
-    days = orders.groupBy("customer_id", "order_date").agg(F.count("id").alias("n"))
+    # Dealt by customer and day first, so that a busy customer's orders don't meet in one task.
+    dealt = orders.repartition(tasks, "customer_id", "order_date") if tasks else orders
+    days = dealt.groupBy("customer_id", "order_date").agg(F.count("id").alias("n"))
+    if tasks:
+        days = days.repartition(tasks, "customer_id")
     prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("gap", F.datediff("order_date", prev))
     # Each day gives (gap to the previous order day, weight 1) and (0 days, n - 1): one pass.
@@ -347,13 +352,15 @@ def _purchase_rhythm(orders: DataFrame) -> DataFrame:
     return per
 
 
-def lapsed_customers(customers: DataFrame, orders: DataFrame, day: Column, factor: float = 3.0) -> DataFrame:
+def lapsed_customers(customers: DataFrame, orders: DataFrame, day: Column, factor: float = 3.0,
+                     tasks: int | None = None) -> DataFrame:
     """(customer_id, last_order, median_days, days_since): customers who have stopped ordering as of ``day``.
 
     Their last order is more than ``factor`` times their median interval ago.
-    Orders dated after ``day`` don't count; customers need two others.
+    Orders dated after ``day`` don't count; customers need two others.  A
+    large table's rows are grouped in ``tasks`` tasks.
     """
-    rhythm = _purchase_rhythm(orders.where(F.col("order_date") <= day)) \
+    rhythm = _purchase_rhythm(orders.where(F.col("order_date") <= day), tasks) \
         .withColumn("days_since", F.datediff(day, "last_order")) \
         .where(F.col("days_since") > factor * F.col("median_days"))
     return rhythm.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi") \

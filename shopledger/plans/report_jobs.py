@@ -125,7 +125,8 @@ def lapsed_customers(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CL
     """Customers whose last order is more than three times their median interval ago, on the clock's day."""
     d = ShopData(spark, data_dir)
     day = F.to_date(F.lit(clock).cast("timestamp_ntz"))
-    return reports.lapsed_customers(d.customers(), d.orders(where=F.col("order_date") <= day), day)
+    return reports.lapsed_customers(d.customers(), d.orders(where=F.col("order_date") <= day), day,
+                                    tasks=d.tasks("shop_orders"))
 
 
 def time_to_second_order(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CLOCK) -> DataFrame:
