@@ -118,7 +118,8 @@ def top_customers_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median days between consecutive orders of every customer with two or more orders."""
-    return reports.repeat_purchase_interval(ShopData(spark, data_dir).orders())
+    d = ShopData(spark, data_dir)
+    return reports.repeat_purchase_interval(d.orders(), d.tasks("shop_orders"))
 
 
 def lapsed_customers(spark: SparkSession, data_dir: str, clock: str = DEFAULT_CLOCK) -> DataFrame:

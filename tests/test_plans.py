@@ -171,7 +171,7 @@ def test_many_shuffle_partitions_do_not_leave_large_tables_to_few_tasks(spark, s
     assert re.search(r"hashpartitioning\(id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
 
 
-@pytest.mark.parametrize("name", ["lapsed_customers"])
+@pytest.mark.parametrize("name", ["repeat_purchase_interval", "lapsed_customers"])
 def test_large_tables_are_grouped_by_customer_in_tasks_by_size(spark, small_dir, monkeypatch, name):
     few = sorted(map(tuple, getattr(report_jobs, name)(spark, small_dir).collect()))
     monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 10_000)
