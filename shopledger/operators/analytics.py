@@ -60,7 +60,7 @@ START_CENTRES = [
 ]
 
 
-def _nearest(centres: list[tuple[float, float]]) -> Column:
+def _nearest(centres: list[tuple[float | Column, float | Column]]) -> Column:
     """Segment number (1-based) of the nearest centre; ties go to the lower segment."""
     d = [(F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2 for cx, cy in centres]
     best = F.least(*d) if len(d) > 1 else d[0]
@@ -94,11 +94,15 @@ def customer_segments(points: DataFrame, centres: list[tuple[float, float]] | No
     current = list(centres or START_CENTRES)
     previous: list[tuple[float, float]] | None = None
     rounds = 0
+    names = [[(f"{when}_x{i}", f"{when}_y{i}") for i in range(len(current))] for when in ("now", "before")]
+    seg, seg_before = (_nearest([(F.col(x), F.col(y)) for x, y in own]) for own in names)
+    fields = ", ".join(f"{c} double" for own in names for pair in own for c in pair)
     while rounds < max_rounds:
         rounds += 1
-        seg = _nearest(current)
-        moved = (seg != _nearest(previous)) if previous is not None else F.lit(True)
-        stats = (pts.select(seg.alias("segment"), "x", "y", moved.alias("moved"))
+        # Centres come as a row, not as literals: every round then runs the same compiled code.
+        row = [float(v) for own in (current, previous or current) for centre in own for v in centre]
+        both = pts.crossJoin(F.broadcast(pts.sparkSession.createDataFrame([row], fields)))
+        stats = (both.select(seg.alias("segment"), "x", "y", (seg != seg_before).alias("moved"))
                  .groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"),
                                          F.sum("y").alias("sy"), F.count_if("moved").alias("moved"))
                  .collect())

@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import ingest, quality, reports
+from shopledger.operators import analytics, ingest, quality, reports
 from shopledger.plans import analytics_jobs, quality_jobs, report_jobs, write_jobs
 from shopledger.schemas import NAME_COLUMNS
 from shopledger.sources import tables
@@ -180,3 +180,13 @@ def test_large_tables_are_grouped_by_customer_in_tasks_by_size(spark, small_dir,
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, order_date#\d+, \d+\), REPARTITION_BY_NUM", plan)
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
     assert few and sorted(map(tuple, dealt.collect())) == few
+
+
+def test_rounds_of_segments_share_compiled_code(spark, small_dir):
+    d = ShopData(spark, small_dir)
+    points = analytics.segment_points(d.customers(), d.orders()).checkpoint()
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    analytics.customer_segments(points, max_rounds=2)
+    before = compiled.getCount()
+    rounds = analytics.customer_segments(points, [(0.5, 3.0), (1.0, 5.0), (1.5, 6.0), (2.5, 8.0)], max_rounds=6)[2]
+    assert rounds > 3 and compiled.getCount() - before < rounds
